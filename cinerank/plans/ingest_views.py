@@ -1,0 +1,12 @@
+"""The loaded (typed, validated) tables of a raw folder, without storing them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cinerank.operators import ingest
+from cinerank.sources import raw
+
+
+def loaded_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings as loading keeps them: a score and a readable date; repeats kept."""
+    r, _ = ingest.load_ratings(raw.rating_log(spark, data_dir))
+    return r

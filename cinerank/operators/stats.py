@@ -57,11 +57,15 @@ def matching_labels(genres: Column, labels=GENRES) -> Column:
 
 def genre_matches(ratings: DataFrame, catalog: DataFrame, labels=GENRES) -> DataFrame:
     """``(genre, mid, name, avg)`` for each rated catalogued movie and label it matches."""
+    return genre_matches_of(movie_stats(ratings), catalog, labels)
+
+
+def genre_matches_of(per_movie: DataFrame, catalog: DataFrame, labels=GENRES) -> DataFrame:
+    """``genre_matches`` from an existing per-movie aggregate (``mid``, ``avg``)."""
     matches = catalog.select(
         "mid", "name", F.explode(matching_labels(F.col("genres"), labels)).alias("genre"),
     ).distinct()
-    stats = movie_stats(ratings).select("mid", "avg")
-    return matches.join(stats, "mid").select("genre", "mid", "name", "avg")
+    return matches.join(per_movie.select("mid", "avg"), "mid").select("genre", "mid", "name", "avg")
 
 
 def genre_top_by_name(ratings: DataFrame, catalog: DataFrame, k: int = 10,
@@ -71,7 +75,13 @@ def genre_top_by_name(ratings: DataFrame, catalog: DataFrame, k: int = 10,
     This is the order the original statistics job produces: its comparator
     reads the title, not the score.  Ties go to the smaller ``mid``.
     """
-    matches = genre_matches(ratings, catalog, labels).withColumnRenamed("avg", "score")
+    return genre_top_by_name_of(movie_stats(ratings), catalog, k, labels)
+
+
+def genre_top_by_name_of(per_movie: DataFrame, catalog: DataFrame, k: int = 10,
+                         labels=GENRES) -> DataFrame:
+    """``genre_top_by_name`` from an existing per-movie aggregate."""
+    matches = genre_matches_of(per_movie, catalog, labels).withColumnRenamed("avg", "score")
     return top_k_per_group(matches, ["genre"], [F.col("name").desc(), F.col("mid").asc()], k) \
         .select("genre", "rank", "mid", "name", "score")
 
@@ -79,7 +89,13 @@ def genre_top_by_name(ratings: DataFrame, catalog: DataFrame, k: int = 10,
 def genre_top_by_score(ratings: DataFrame, catalog: DataFrame, k: int = 10,
                        labels=GENRES) -> DataFrame:
     """Per label, the ``k`` rated movies with the highest mean; ties by mid, then name."""
-    matches = genre_matches(ratings, catalog, labels).withColumnRenamed("avg", "score")
+    return genre_top_by_score_of(movie_stats(ratings), catalog, k, labels)
+
+
+def genre_top_by_score_of(per_movie: DataFrame, catalog: DataFrame, k: int = 10,
+                          labels=GENRES) -> DataFrame:
+    """``genre_top_by_score`` from an existing per-movie aggregate."""
+    matches = genre_matches_of(per_movie, catalog, labels).withColumnRenamed("avg", "score")
     order = [F.col("score").desc(), F.col("mid").asc(), F.col("name").asc()]
     return top_k_per_group(matches, ["genre"], order, k) \
         .select("genre", "rank", "mid", "name", "score")
@@ -90,6 +106,22 @@ def genre_top_nested(ranked: DataFrame) -> DataFrame:
     return nest_ranked(ranked, "genre", ["mid", "name", "score"]).withColumnRenamed("genre", "genres")
 
 
+def statistics_tables(ratings: DataFrame, catalog: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """The three stored statistics tables from one per-movie aggregate.
+
+    ``rating_counts`` and ``average_scores`` share the aggregate and the title
+    join; ``genre_top`` is the nested title-ordered top list per label.  The
+    aggregate (one row per rated movie) is cached by the caller if wanted.
+    """
+    per_movie = movie_stats(ratings)
+    titled = with_titles(per_movie, catalog_names(catalog))
+    return {
+        "rating_counts": titled.select("mid", "name", "count"),
+        "average_scores": titled.select("mid", "name", "avg"),
+        "genre_top": genre_top_nested(genre_top_by_name_of(per_movie, catalog, k)),
+    }
+
+
 def top_n(df: DataFrame, order: list[Column], n: int = 100) -> DataFrame:
     """The first ``n`` rows in ``order`` with a 1-based ``rank``.
 

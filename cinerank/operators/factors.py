@@ -24,10 +24,12 @@ from cinerank.functions.vectors import dot
 from cinerank.operators.ranking import top_k_per_group
 
 # Rows per block on each side of the blocked product.  A task holds one block
-# of each side; scores are computed a slice of users at a time so the dense
-# score matrix stays near ``_SCORE_CELLS`` doubles.
-USER_BLOCK = 4096
-ITEM_BLOCK = 8192
+# of each side (16K x 32K ids: a few MB of factors even at rank 150); scores
+# are computed a slice of users at a time so the dense score matrix stays near
+# ``_SCORE_CELLS`` doubles.  Each user is shuffled once per movie block and each
+# movie once per user block, so larger blocks mean less replication.
+USER_BLOCK = 16384
+ITEM_BLOCK = 32768
 _SCORE_CELLS = 1 << 22
 # Up to this many movies per block a full vectorised sort of each row is
 # cheaper than selecting the k-th score first.

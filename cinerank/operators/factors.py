@@ -175,3 +175,14 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int = 20,
     return top_k_per_group(blocks.drop("rank"), ["uid"],
                            [F.col("score").desc(), F.col("mid").asc()], k) \
         .select("uid", "rank", "mid", "score")
+
+
+def positive_predictions(pred: DataFrame, column: str = "score", above: float = 0.0) -> DataFrame:
+    """Rows whose predicted score is strictly above ``above`` (NaN never passes)."""
+    c = F.col(column)
+    return pred.where((c > above) & ~F.isnan(c))
+
+
+def distinct_ids(ratings: DataFrame, column: str) -> DataFrame:
+    """The distinct user ids or movie ids among ratings."""
+    return ratings.select(column).distinct()

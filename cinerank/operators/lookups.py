@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.args import decimal_arg, int_arg
-from cinerank.operators.ranking import top_k_per_group
+from cinerank.operators.ranking import flatten_ranked, nest_ranked, top_k_per_group
 
 ROUTES = ("rate", "avg", "avg_score", "gtop", "user", "movie")
 INT_ROUTES = ("rate", "avg", "user", "movie")
@@ -103,3 +103,40 @@ def answer_requests(requests: DataFrame, sizes: DataFrame) -> DataFrame:
     return joined.select("req_id", "route", status.alias("status"),
                          F.when(F.col("key").isNull(), F.lit(0).cast("long"))
                          .otherwise(n).alias("n_results"))
+
+
+# -- single-key lookups ------------------------------------------------------------
+
+def count_for_movie(rating_counts: DataFrame, mid: int) -> DataFrame:
+    """The count row(s) of one movie; empty on a miss."""
+    return rating_counts.where(F.col("mid") == mid)
+
+
+def avg_for_movie(average_scores: DataFrame, mid: int) -> DataFrame:
+    return average_scores.where(F.col("mid") == mid)
+
+
+def movies_at_avg(average_scores: DataFrame, avg: float | None = None,
+                  n: int | None = AT_AVG_LIMIT) -> DataFrame:
+    """Movies whose mean equals ``avg`` exactly (all movies when ``avg`` is None)."""
+    hits = average_scores if avg is None else average_scores.where(F.col("avg") == F.lit(float(avg)))
+    ordered = hits.orderBy(F.col("mid").asc(), F.col("name").asc_nulls_first())
+    return ordered.limit(n) if n is not None else ordered
+
+
+def top_for_genre(genre_top: DataFrame, genre: str) -> DataFrame:
+    """One genre's stored list by exact, case-sensitive label."""
+    return genre_top.where(F.col("genres") == genre)
+
+
+def recs_for_user(user_recs: DataFrame, uid: int, titles: DataFrame | None = None) -> DataFrame:
+    """One user's stored list; with ``titles`` (mid, name) each element gets its title."""
+    row = user_recs.where(F.col("uid") == uid)
+    if titles is None:
+        return row
+    flat = flatten_ranked(row, "uid", ["mid", "score"]).join(titles, "mid", "left")
+    return nest_ranked(flat, "uid", ["name", "mid", "score"])
+
+
+def movie_by_id(movies: DataFrame, mid: int) -> DataFrame:
+    return movies.where(F.col("mid") == mid)

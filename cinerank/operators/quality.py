@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def repeated_rating_pairs(rating_log: DataFrame) -> DataFrame:
@@ -42,3 +43,27 @@ def unknown_movie_ratings(rating_log: DataFrame, tag_log: DataFrame,
         F.coalesce("n_ratings", F.lit(0)).cast("long").alias("n_ratings"),
         F.coalesce("n_raters", F.lit(0)).cast("long").alias("n_raters"),
         F.coalesce("n_tags", F.lit(0)).cast("long").alias("n_tags"))
+
+
+def validate_records(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Conform rows to a result record type and flag the ones a reader would reject.
+
+    Scalar fields are required: each is cast with ``try_cast`` and a missing
+    or unreadable value makes the row invalid.  A list field that is absent
+    or null becomes an empty list.  Every row is kept, with ``is_valid``.
+    """
+    present = set(df.columns)
+    cols, checks = [], []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.ArrayType):
+            c = F.col(f.name) if f.name in present else F.lit(None)
+            cols.append(F.coalesce(c.cast(f.dataType), F.array().cast(f.dataType)).alias(f.name))
+        else:
+            c = F.col(f.name).try_cast(f.dataType) if f.name in present else \
+                F.lit(None).cast(f.dataType)
+            cols.append(c.alias(f.name))
+            checks.append(c.isNotNull())
+    valid = F.lit(True)
+    for check in checks:
+        valid = valid & check
+    return df.select(*cols, valid.alias("is_valid"))

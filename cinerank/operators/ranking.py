@@ -37,3 +37,8 @@ def flatten_ranked(nested: DataFrame, key: str, fields: Sequence[str]) -> DataFr
     return exploded.select(
         key, (F.col("pos") + 1).cast("int").alias("rank"),
         *[F.col("rec")[f].alias(f) for f in fields])
+
+
+def list_results(df: DataFrame, keys: Sequence[str], n: int = 100) -> DataFrame:
+    """At most ``n`` rows of a result table in key order (nulls first)."""
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).limit(n)

@@ -31,9 +31,6 @@ from cinerank.operators.ranking import top_k_per_group
 USER_BLOCK = 16384
 ITEM_BLOCK = 32768
 _SCORE_CELLS = 1 << 22
-# Up to this many movies per block a full vectorised sort of each row is
-# cheaper than selecting the k-th score first.
-_FULL_SORT_WIDTH = 4096
 
 TOP_K_SCHEMA = "uid int, rank int, mid int, score double"
 
@@ -79,20 +76,23 @@ def _scores(u: np.ndarray, m: np.ndarray, exact_order: bool) -> np.ndarray:
 def _top_rows(scores: np.ndarray, k: int) -> np.ndarray:
     """Per row, the column indices of the ``k`` best scores, best first.
 
-    Columns are in ascending movie id, so a stable sort on the negated score
-    breaks ties by the smaller id.  Only rows' leading candidates are sorted:
-    ``argpartition`` finds each row's k-th score, and every column at least
-    that good (ties included) is kept for the exact sort.
+    Columns are in ascending movie id, so ties break by the smaller index.
+    ``argpartition`` picks each row's k best in linear time and only those k
+    are sorted; rows where the k-th score is tied with columns left out are
+    redone exactly from every column at least that good.
     """
     n = scores.shape[1]
-    if n <= _FULL_SORT_WIDTH:
-        return np.argsort(-scores, axis=1, kind="stable")[:, :k]
-    kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1:k]
-    out = np.empty((scores.shape[0], k), dtype=np.int64)
-    for r in range(scores.shape[0]):
-        cand = np.flatnonzero(scores[r] >= kth[r, 0])
-        order = np.argsort(-scores[r, cand], kind="stable")[:k]
-        out[r] = cand[order]
+    if n <= k:
+        return np.argsort(-scores, axis=1, kind="stable")
+    part = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    vals = np.take_along_axis(scores, part, axis=1)
+    order = np.lexsort((part, -vals), axis=1)
+    out = np.take_along_axis(part, order, axis=1)
+    kth = vals.min(axis=1)
+    tied = np.flatnonzero((scores >= kth[:, None]).sum(axis=1) > k)
+    for r in tied:
+        cand = np.flatnonzero(scores[r] >= kth[r])
+        out[r] = cand[np.lexsort((cand, -scores[r, cand]))[:k]]
     return out
 
 

@@ -5,6 +5,8 @@ ids with a factor and a scored rating.  A user's own rated movies are not
 excluded from its recommendations.
 """
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,18 @@ from cinerank.workspace import shared_root
 TOP_K = 20
 
 
-def scored_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(ratings, users, movies)``: the factor tables cut to rated ids."""
+def scored_model(spark: SparkSession, data_dir: str,
+                 only_users: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(ratings, users, movies)``: the factor tables cut to rated ids.
+
+    ``only_users`` (a one-column DataFrame of user ids) limits the users to
+    those ids; it changes no user's list, only which users are scored.
+    """
     r = ratings(spark, data_dir)
     users = raw.user_factors(spark, data_dir).join(
         r.select(F.col("uid").alias("id")).distinct(), "id", "left_semi")
+    if only_users is not None:
+        users = users.join(only_users.toDF("id").distinct(), "id", "left_semi")
     movies = raw.movie_factors(spark, data_dir).join(
         r.select(F.col("mid").alias("id")).distinct(), "id", "left_semi")
     return r, users, movies
@@ -63,9 +72,11 @@ def least_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog(spark, data_dir).groupBy("mid").agg(F.min("name").alias("name"))
 
 
-def titled_top_k(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+def titled_top_k(spark: SparkSession, data_dir: str, k: int = TOP_K,
+                 only_users: DataFrame | None = None) -> DataFrame:
     """Flat ``(uid, rank, mid, name, score)``: recommendations with titles, null if uncatalogued."""
-    flat = user_top_k_from_factors(spark, data_dir, k)
+    _, users, movies = scored_model(spark, data_dir, only_users)
+    flat = factors.top_k_by_dot(users, movies, k)
     return flat.join(least_titles(spark, data_dir), "mid", "left") \
         .select("uid", "rank", "mid", "name", "score")
 

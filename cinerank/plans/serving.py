@@ -32,23 +32,37 @@ def lookup_genre_top(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.lookup_genre_top(_requests(spark, data_dir), top)
 
 
+def requested_users(requests: DataFrame) -> DataFrame:
+    """Distinct user ids named by valid ``user`` requests: only these need scoring."""
+    return lookups.id_requests(requests, "user", "uid").select("uid").distinct()
+
+
 def lookup_user_recs(spark: SparkSession, data_dir: str) -> DataFrame:
-    titled = factor_model.titled_top_k(spark, data_dir)
-    return lookups.lookup_user_recs(_requests(spark, data_dir), titled)
+    requests = _requests(spark, data_dir)
+    titled = factor_model.titled_top_k(spark, data_dir, only_users=requested_users(requests))
+    return lookups.lookup_user_recs(requests, titled)
 
 
 def lookup_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.lookup_by_movie(_requests(spark, data_dir), "movie", catalog(spark, data_dir))
 
 
-def result_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows each route returns per key, from one pass of each result table."""
+def result_sizes(spark: SparkSession, data_dir: str,
+                 only_users: DataFrame | None = None) -> DataFrame:
+    """Rows each route returns per key, from one pass of each result table.
+
+    With ``only_users`` the user route covers just those ids (all users
+    otherwise, as a serving stream needs).
+    """
     r, c = ratings(spark, data_dir), catalog(spark, data_dir)
     both = stats.rating_statistics(r, c)
     return lookups.result_sizes(
         both.select("mid", "name", "count"), both.select("mid", "name", "avg"),
-        stats.genre_top_by_name(r, c), factor_model.titled_top_k(spark, data_dir), c)
+        stats.genre_top_by_name(r, c),
+        factor_model.titled_top_k(spark, data_dir, only_users=only_users), c)
 
 
 def answer_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookups.answer_requests(_requests(spark, data_dir), result_sizes(spark, data_dir))
+    requests = _requests(spark, data_dir)
+    sizes = result_sizes(spark, data_dir, only_users=requested_users(requests))
+    return lookups.answer_requests(requests, sizes)

@@ -19,14 +19,15 @@ _DATE_PREFIX = r"^([0-9]{4})([/-])([0-9]{1,2})\2([0-9]{1,2})(?: |\z)"
 
 
 def date_parts(col: Column) -> tuple[Column, Column, Column]:
-    """Year, month and day of the leading date, null when the text has none."""
-    text = trim_control(col)
-    matched = text.rlike(_DATE_PREFIX)
-
-    def part(i: int) -> Column:
-        return F.when(matched, F.regexp_extract(text, _DATE_PREFIX, i).try_cast("int"))
-
-    return part(1), part(3), part(4)
+    """Year, month and day of the leading date, null when the text has none.
+
+    One regular-expression match per row finds the date prefix (empty when
+    there is none); the three numbers are then split out with plain string
+    functions.
+    """
+    prefix = F.regexp_extract(trim_control(col), _DATE_PREFIX, 0)
+    fields = F.split(F.trim(F.translate(prefix, "/", "-")), "-")
+    return tuple(F.get(fields, i).try_cast("int") for i in range(3))
 
 
 def day_to_epoch_ms(col: Column, tz: str = DATE_ZONE) -> Column:

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import als, evaluate, factors
 from cinerank.operators.ranking import flatten_ranked, nest_ranked
-from cinerank.plans.ingest_views import loaded_ratings
-from cinerank.plans.inputs import catalog, ratings
+from cinerank.plans.inputs import catalog, loaded_ratings, ratings
 from cinerank.sources import raw
 from cinerank.workspace import shared_root
 

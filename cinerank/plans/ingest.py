@@ -61,13 +61,18 @@ def base_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     tags, tag_rejects = ingest.load_tags(raw.tag_log(spark, data_dir))
     return {
         "movies": movies,
-        "ratings_by_uid": ratings, "ratings_by_mid": ratings,
+        "ratings_by_uid": ratings, "ratings_by_mid": _copy_of("ratings_by_uid"),
         "ratings_quarantine": rating_rejects,
-        "tags_by_uid": tags, "tags_by_mid": tags,
+        "tags_by_uid": tags, "tags_by_mid": _copy_of("tags_by_uid"),
         "tags_quarantine": tag_rejects,
     }
 
 
+def _copy_of(name: str):
+    """Second layout of a table: re-read the staged first copy instead of re-parsing."""
+    return lambda staged: staged[name]
+
+
 def store_base_tables(spark: SparkSession, data_dir: str, store: TableStore) -> None:
     """Parse all three logs, then replace the stored base tables together."""
     tables = base_tables(spark, data_dir)
@@ -84,7 +89,7 @@ def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     store = open_store(spark, "load-ratings")
     ratings, rejects = ingest.load_ratings(raw.rating_log(spark, data_dir))
-    store.write_all({"ratings_by_uid": ratings, "ratings_by_mid": ratings,
+    store.write_all({"ratings_by_uid": ratings, "ratings_by_mid": _copy_of("ratings_by_uid"),
                      "ratings_quarantine": rejects}, RATINGS_LAYOUT)
     return store.read("ratings_by_uid", schemas.RATINGS)
 
@@ -92,7 +97,7 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     store = open_store(spark, "load-tags")
     tags, rejects = ingest.load_tags(raw.tag_log(spark, data_dir))
-    store.write_all({"tags_by_uid": tags, "tags_by_mid": tags,
+    store.write_all({"tags_by_uid": tags, "tags_by_mid": _copy_of("tags_by_uid"),
                      "tags_quarantine": rejects}, TAGS_LAYOUT)
     return store.read("tags_by_uid", schemas.TAGS)
 
@@ -101,7 +106,8 @@ def cluster_ratings_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the loaded ratings ordered by uid and by mid; return the uid copy."""
     store = open_store(spark, "cluster-ratings")
     ratings, _ = ingest.load_ratings(raw.rating_log(spark, data_dir))
-    store.write_all({"ratings_by_uid": ratings, "ratings_by_mid": ratings}, RATINGS_LAYOUT)
+    store.write_all({"ratings_by_uid": ratings, "ratings_by_mid": _copy_of("ratings_by_uid")},
+                    RATINGS_LAYOUT)
     return store.read("ratings_by_uid", schemas.RATINGS)
 
 

@@ -19,6 +19,12 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_rows(raw.movie_catalog(spark, data_dir))
 
 
+def loaded_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings as loading keeps them: a score and a readable date; repeats kept."""
+    loaded, _ = ingest.load_ratings(raw.rating_log(spark, data_dir))
+    return loaded
+
+
 def cohort_log(spark: SparkSession, data_dir: str, uid_below: int = COHORT_UID_BELOW) -> DataFrame:
     """The raw rating rows of the recommendation cohort.
 

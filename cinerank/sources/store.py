@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -97,19 +97,26 @@ class TableStore:
         self._write_to(df, path, cluster_by)
         return path
 
-    def write_all(self, tables: Mapping[str, DataFrame],
+    def write_all(self, tables: Mapping[str, DataFrame | Callable[[dict], DataFrame]],
                   cluster_by: Mapping[str, Sequence[str]] | None = None) -> dict[str, str]:
         """Write several tables, then publish them together.
 
         Nothing becomes current until every table has been written, so a
-        failure in any input leaves all stored tables as they were.
+        failure in any input leaves all stored tables as they were.  A value
+        may be a function of the tables staged before it (a dict of name to
+        DataFrame read from staging), so a second layout of the same rows is
+        derived from the first written copy instead of recomputed.
         """
         cluster_by = dict(cluster_by or {})
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        staged = {}
+        staged: dict[str, str] = {}
         for name, df in tables.items():
-            staged[name] = f"{staging}/{name}"
-            self._write_to(df, staged[name], cluster_by.get(name))
+            if callable(df):
+                df = df({n: self.spark.read.format(self.fmt).options(**self.options).load(p)
+                         for n, p in staged.items()})
+            path = f"{staging}/{name}"
+            self._write_to(df, path, cluster_by.get(name))
+            staged[name] = path
         published = {}
         for name, src in staged.items():
             dst = f"{self.table_dir(name)}/{_new_version()}"

@@ -18,26 +18,24 @@ from cinerank.schemas import DATE_ZONE
 _DATE_PREFIX = r"^([0-9]{4})([/-])([0-9]{1,2})\2([0-9]{1,2})(?: |\z)"
 
 
-def date_parts(col: Column) -> tuple[Column, Column, Column]:
-    """Year, month and day of the leading date, null when the text has none.
+def local_date(col: Column) -> Column:
+    """The leading calendar date as a DATE value; null if unreadable.
 
     One regular-expression match per row finds the date prefix (empty when
-    there is none); the three numbers are then split out with plain string
-    functions.
+    there is none); the prefix, with ``/`` turned into ``-``, is then parsed
+    strictly, so a day that does not exist (``2015/2/30``) gives null.  The
+    expression holds the match once, so a filter and a projection over it
+    evaluate it once each.
     """
     prefix = F.regexp_extract(trim_control(col), _DATE_PREFIX, 0)
-    fields = F.split(F.trim(F.translate(prefix, "/", "-")), "-")
-    return tuple(F.get(fields, i).try_cast("int") for i in range(3))
+    return F.try_to_date(F.trim(F.translate(prefix, "/", "-")), "yyyy-M-d")
 
 
 def day_to_epoch_ms(col: Column, tz: str = DATE_ZONE) -> Column:
-    """Epoch milliseconds of local midnight of the leading date; null if unreadable."""
-    y, m, d = date_parts(col)
-    midnight = F.try_make_timestamp(y, m, d, F.lit(0), F.lit(0), F.lit(0), F.lit(tz))
-    return F.unix_millis(midnight)
-
+    """Epoch milliseconds of local midnight of the leading date; null if unreadable.
 
-def local_date(col: Column) -> Column:
-    """The leading date as a DATE value; null if unreadable."""
-    y, m, d = date_parts(col)
-    return F.to_date(F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)))
+    Midnight UTC of the date is re-read as a wall-clock time in ``tz``
+    (``to_utc_timestamp``), which does not depend on the session time zone.
+    """
+    utc_midnight = F.timestamp_seconds(F.unix_date(local_date(col)).cast("long") * 86400)
+    return F.unix_millis(F.to_utc_timestamp(utc_midnight, tz))

@@ -13,12 +13,19 @@ solve runs in numpy, a batch of ids at a time.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The functions below run inside Python workers; ship them with the task so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def factor_rank(factors: DataFrame) -> int:
     """Length of the factor vectors (a one-number aggregate)."""

@@ -14,15 +14,21 @@ final merge per user sees at most ``k`` rows per movie block.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.vectors import dot
 from cinerank.operators.ranking import top_k_per_group
 
+# The functions below run inside Python workers; ship them with the task so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Rows per block on each side of the blocked product.  A task holds one block
 # of each side (16K x 32K ids: a few MB of factors even at rank 150); scores
 # are computed a slice of users at a time so the dense score matrix stays near

@@ -12,23 +12,25 @@ that day in a fixed zone, so results never depend on the session time zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cinerank.functions.text import trim_control
 from cinerank.schemas import DATE_ZONE
 
-_DATE_PREFIX = r"^([0-9]{4})([/-])([0-9]{1,2})\2([0-9]{1,2})(?: |\z)"
+# Leading characters up to U+0020 are skipped (the text is read trimmed); the
+# date is then followed by a space or by nothing but such characters.
+_DATE_PREFIX = (r"^[\x00-\x20]*(([0-9]{4})([/-])([0-9]{1,2})\3([0-9]{1,2}))"
+                r"(?: |[\x00-\x20]*\z)")
 
 
 def local_date(col: Column) -> Column:
     """The leading calendar date as a DATE value; null if unreadable.
 
-    One regular-expression match per row finds the date prefix (empty when
-    there is none); the prefix, with ``/`` turned into ``-``, is then parsed
-    strictly, so a day that does not exist (``2015/2/30``) gives null.  The
-    expression holds the match once, so a filter and a projection over it
-    evaluate it once each.
+    One regular-expression match per row finds the date (empty when there is
+    none); it is read with the trimming built into the pattern.  The date,
+    with ``/`` turned into ``-``, is then parsed strictly, so a day that does
+    not exist (``2015/2/30``) gives null.  The expression holds the match
+    once, so a filter and a projection over it evaluate it once each.
     """
-    prefix = F.regexp_extract(trim_control(col), _DATE_PREFIX, 0)
-    return F.try_to_date(F.trim(F.translate(prefix, "/", "-")), "yyyy-M-d")
+    found = F.regexp_extract(col, _DATE_PREFIX, 1)
+    return F.try_to_date(F.translate(found, "/", "-"), "yyyy-M-d")
 
 
 def day_to_epoch_ms(col: Column, tz: str = DATE_ZONE) -> Column:

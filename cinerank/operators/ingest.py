@@ -81,12 +81,20 @@ def parse_tags(tag_log: DataFrame, tz: str = DATE_ZONE) -> DataFrame:
     return tag_log.select("uid", "mid", "tag", "tagged_at", ts.alias("timestamp"))
 
 
-def load_tags(tag_log: DataFrame, tz: str = DATE_ZONE) -> tuple[DataFrame, DataFrame]:
-    """``(tags, quarantine)``: tag text normalised, unreadable dates set aside."""
-    parsed = parse_tags(tag_log, tz)
-    tags = parsed.where(F.col("timestamp").isNotNull()).select(
+def loaded_tags(parsed: DataFrame) -> DataFrame:
+    """The typed tags of a parsed log: normalised text, readable dates only."""
+    return parsed.where(F.col("timestamp").isNotNull()).select(
         F.col("uid").cast("int").alias("uid"), F.col("mid").cast("int").alias("mid"),
         tag_text(F.col("tag")).alias("tag"), "timestamp")
-    quarantine = parsed.where(F.col("timestamp").isNull()).select(
+
+
+def quarantined_tags(parsed: DataFrame) -> DataFrame:
+    """Tag rows with an unreadable date, unchanged, with the reason."""
+    return parsed.where(F.col("timestamp").isNull()).select(
         "uid", "mid", "tag", "tagged_at", F.lit("bad_date").alias("reason"))
-    return tags, quarantine
+
+
+def load_tags(tag_log: DataFrame, tz: str = DATE_ZONE) -> tuple[DataFrame, DataFrame]:
+    """``(tags, quarantine)``: tag text normalised, unreadable dates set aside."""
+    parsed = parse_tags(tag_log, tz)
+    return loaded_tags(parsed), quarantined_tags(parsed)

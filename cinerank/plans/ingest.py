@@ -54,29 +54,35 @@ def clean_tag_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- loading -----------------------------------------------------------------
 
-def base_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The typed base tables and quarantines of a folder of raw logs, not yet stored."""
-    movies = ingest.load_movies(raw.movie_catalog(spark, data_dir))
-    ratings, rating_rejects = ingest.load_ratings(raw.rating_log(spark, data_dir))
-    tags, tag_rejects = ingest.load_tags(raw.tag_log(spark, data_dir))
-    return {
-        "movies": movies,
-        "ratings_by_uid": ratings, "ratings_by_mid": _copy_of("ratings_by_uid"),
-        "ratings_quarantine": rating_rejects,
-        "tags_by_uid": tags, "tags_by_mid": _copy_of("tags_by_uid"),
-        "tags_quarantine": tag_rejects,
-    }
-
-
 def _copy_of(name: str):
-    """Second layout of a table: re-read the staged first copy instead of re-parsing."""
+    """Second layout of a table: re-read the staged first copy instead of recomputing."""
     return lambda staged: staged[name]
 
 
+def rating_tables(spark: SparkSession, data_dir: str, store: TableStore) -> dict:
+    """Stored ratings (two layouts) and quarantine, from one parse of the raw log."""
+    parsed = store.scratch(ingest.parse_ratings(raw.rating_log(spark, data_dir)), "ratings")
+    return {"ratings_by_uid": ingest.loaded_ratings(parsed),
+            "ratings_by_mid": _copy_of("ratings_by_uid"),
+            "ratings_quarantine": ingest.quarantined_ratings(parsed)}
+
+
+def tag_tables(spark: SparkSession, data_dir: str, store: TableStore) -> dict:
+    """Stored tags (two layouts) and quarantine, from one parse of the raw log."""
+    parsed = store.scratch(ingest.parse_tags(raw.tag_log(spark, data_dir)), "tags")
+    return {"tags_by_uid": ingest.loaded_tags(parsed),
+            "tags_by_mid": _copy_of("tags_by_uid"),
+            "tags_quarantine": ingest.quarantined_tags(parsed)}
+
+
 def store_base_tables(spark: SparkSession, data_dir: str, store: TableStore) -> None:
     """Parse all three logs, then replace the stored base tables together."""
-    tables = base_tables(spark, data_dir)
-    store.write_all(tables, {**MOVIES_LAYOUT, **RATINGS_LAYOUT, **TAGS_LAYOUT})
+    try:
+        tables = {"movies": ingest.load_movies(raw.movie_catalog(spark, data_dir)),
+                  **rating_tables(spark, data_dir, store), **tag_tables(spark, data_dir, store)}
+        store.write_all(tables, {**MOVIES_LAYOUT, **RATINGS_LAYOUT, **TAGS_LAYOUT})
+    finally:
+        store.drop_scratch()
 
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,17 +94,19 @@ def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     store = open_store(spark, "load-ratings")
-    ratings, rejects = ingest.load_ratings(raw.rating_log(spark, data_dir))
-    store.write_all({"ratings_by_uid": ratings, "ratings_by_mid": _copy_of("ratings_by_uid"),
-                     "ratings_quarantine": rejects}, RATINGS_LAYOUT)
+    try:
+        store.write_all(rating_tables(spark, data_dir, store), RATINGS_LAYOUT)
+    finally:
+        store.drop_scratch()
     return store.read("ratings_by_uid", schemas.RATINGS)
 
 
 def load_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     store = open_store(spark, "load-tags")
-    tags, rejects = ingest.load_tags(raw.tag_log(spark, data_dir))
-    store.write_all({"tags_by_uid": tags, "tags_by_mid": _copy_of("tags_by_uid"),
-                     "tags_quarantine": rejects}, TAGS_LAYOUT)
+    try:
+        store.write_all(tag_tables(spark, data_dir, store), TAGS_LAYOUT)
+    finally:
+        store.drop_scratch()
     return store.read("tags_by_uid", schemas.TAGS)
 
 

@@ -35,6 +35,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.options = dict(options or {})
+        self._scratch: list[str] = []
 
     # -- file system helpers (Hadoop FileSystem through the session) --------
 
@@ -124,6 +125,27 @@ class TableStore:
             published[name] = dst
         return published
 
+    # -- intermediate tables of one run ---------------------------------------
+
+    def scratch(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate table once and return it read back.
+
+        Used where several outputs derive from one costly step (parsing a raw
+        log): the step runs once, the outputs read its result.  The folder
+        lives under the store root, so it survives a lost executor.
+        """
+        path = f"{self.root}/_scratch/{uuid.uuid4().hex}/{name}"
+        df.write.parquet(path, mode="errorifexists")
+        self._scratch.append(path)
+        return self.spark.read.parquet(path)
+
+    def drop_scratch(self) -> None:
+        """Delete the intermediate tables this store object wrote, and nothing else."""
+        while self._scratch:
+            path = self._scratch.pop()
+            fs, p = self._fs_path(path)
+            fs.delete(p.getParent(), True)
+
     # -- reading -----------------------------------------------------------
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:

@@ -102,6 +102,8 @@ DATES = [
     (" 2013/2/12  7:14:24 AM\t", 1360645200000), ("2012/2/29", 1330491600000),
     ("2015/2/30", None), ("2011/2/29", None), ("2014/13/1", None), ("31/12/2009", None),
     ("2009/04-07", None), ("2009/4/7x", None), ("unknown", None), ("", None), (None, None),
+    ("2009/4/7\tX", None), (" 2009/4/7 \t", 1239076800000), ("\t2009/4/7  3:00 PM", 1239076800000),
+    ("2009/4/7\x01", 1239076800000), ("N/A", None), ("  ", None),
 ]
 
 

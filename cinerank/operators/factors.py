@@ -9,6 +9,11 @@ cogroup keyed by the two block numbers, and the task multiplies the two dense
 blocks with numpy and keeps only the ``k`` best movies per user.  No task holds
 more than one block of each side, no pair is ever emitted as a row, and the
 final merge per user sees at most ``k`` rows per movie block.
+
+Inside a block, movies are scored in groups of falling vector norm; a user
+stops once ``|u| * |m|`` of the next group cannot beat its current k-th score
+(Cauchy-Schwarz), which skips most of a large catalogue without changing the
+result.
 """
 
 from __future__ import annotations
@@ -37,6 +42,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 USER_BLOCK = 16384
 ITEM_BLOCK = 32768
 _SCORE_CELLS = 1 << 22
+# Movies per norm group inside a block: the unit at which users stop early.
+_GROUP_MOVIES = 2048
 
 TOP_K_SCHEMA = "uid int, rank int, mid int, score double"
 
@@ -102,40 +109,87 @@ def _top_rows(scores: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
+def _merge_top(best_s, best_m, new_s, new_m, k):
+    """Per row, the ``k`` best of two candidate lists, by score then smaller movie id."""
+    s = np.concatenate([best_s, new_s], axis=1)
+    m = np.concatenate([best_m, new_m], axis=1)
+    order = np.lexsort((m, -s), axis=1)[:, :k]
+    return np.take_along_axis(s, order, axis=1), np.take_along_axis(m, order, axis=1)
+
+
+def _pruned_top(ub: np.ndarray, groups, k: int, exact_order: bool, approx: bool):
+    """Top ``k`` (scores, movie ids) of each user row over movie groups of falling norm.
+
+    ``groups`` are (factors, ids, largest norm) with ids ascending inside a
+    group and groups in decreasing norm.  By Cauchy-Schwarz no movie of a
+    later group can score above ``|u| * norm``; once that bound is below a
+    user's current k-th score, the user skips the remaining groups.  The
+    bound is widened slightly so rounding never skips a movie that could
+    still enter the list, which keeps the result exact.
+    """
+    rows = ub.shape[0]
+    best_s = np.full((rows, 0), -np.inf)
+    best_m = np.zeros((rows, 0), dtype=np.int64)
+    unorm = np.linalg.norm(ub, axis=1)
+    active = np.arange(rows)
+    for mat, ids, top_norm in groups:
+        if best_s.shape[1] >= k:
+            bound = unorm[active] * top_norm * (1 + 1e-9) + 1e-300
+            active = active[bound >= best_s[active, k - 1]]
+            if active.size == 0:
+                break
+        u = ub[active]
+        kk = min(k, len(ids))
+        if approx:
+            rough = u.astype(np.float32) @ mat.astype(np.float32).T
+            pick = _top_rows(rough.astype(np.float64), min(len(ids), kk))
+            vals = np.zeros(pick.shape)
+            for j in range(u.shape[1]):
+                vals += u[:, j:j + 1] * mat[pick, j]
+        else:
+            sc = _scores(u, mat, exact_order)
+            pick = _top_rows(sc, kk)
+            vals = np.take_along_axis(sc, pick, axis=1)
+        new_s = np.full((rows, kk), -np.inf)
+        new_m = np.zeros((rows, kk), dtype=np.int64)
+        new_s[active] = vals
+        new_m[active] = ids[pick]
+        best_s, best_m = _merge_top(best_s, best_m, new_s, new_m, k)
+    return best_s, best_m
+
+
+def _norm_groups(m64: np.ndarray, mids: np.ndarray, size: int):
+    """Split movies into groups of ``size`` by falling norm, ids ascending inside each."""
+    norms = np.linalg.norm(m64, axis=1)
+    order = np.argsort(-norms, kind="stable")
+    groups = []
+    for start in range(0, len(order), size):
+        part = np.sort(order[start:start + size])  # ascending id within the group
+        part = part[np.argsort(mids[part], kind="stable")]
+        groups.append((m64[part], mids[part], float(norms[order[start]])))
+    return groups
+
+
 def _block_scorer(k: int, positive_only: bool, exact_order: bool, approx: bool):
     def score_block(_key, users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return pd.DataFrame({"uid": [], "rank": [], "mid": [], "score": []})
-        items = items.sort_values("id", kind="stable")
         m64 = np.vstack(items["features"].to_numpy()).astype(np.float64)
         mids = items["id"].to_numpy(dtype=np.int64)
         u64 = np.vstack(users["features"].to_numpy()).astype(np.float64)
         uids = users["id"].to_numpy(dtype=np.int64)
         kk = min(k, len(mids))
-        step = max(1, _SCORE_CELLS // len(mids))
+        groups = _norm_groups(m64, mids, _GROUP_MOVIES)
+        step = max(1, _SCORE_CELLS // min(len(mids), _GROUP_MOVIES))
         out_u, out_r, out_m, out_s = [], [], [], []
         for start in range(0, len(uids), step):
-            ub = u64[start:start + step]
-            if approx:
-                rough = ub.astype(np.float32) @ m64.astype(np.float32).T
-                pick = _top_rows(rough.astype(np.float64), kk)
-                # exact rescoring of the picked movies only
-                exact = np.zeros(pick.shape)
-                for j in range(ub.shape[1]):
-                    exact += ub[:, j:j + 1] * m64[pick, j]
-                keys = np.lexsort((mids[pick], -exact), axis=1)
-                pick = np.take_along_axis(pick, keys, axis=1)
-                best = np.take_along_axis(exact, keys, axis=1)
-            else:
-                s = _scores(ub, m64, exact_order)
-                pick = _top_rows(s, kk)
-                best = np.take_along_axis(s, pick, axis=1)
-            ranks = np.broadcast_to(np.arange(1, kk + 1), pick.shape)
+            best, picked = _pruned_top(u64[start:start + step], groups, kk, exact_order, approx)
+            ranks = np.broadcast_to(np.arange(1, kk + 1), best.shape)
             keep = best > 0 if positive_only else np.isfinite(best)
-            rows = np.broadcast_to(uids[start:start + step, None], pick.shape)
+            rows = np.broadcast_to(uids[start:start + step, None], best.shape)
             out_u.append(rows[keep])
             out_r.append(ranks[keep])
-            out_m.append(mids[pick][keep])
+            out_m.append(picked[keep])
             out_s.append(best[keep])
         return pd.DataFrame({
             "uid": np.concatenate(out_u).astype(np.int32),

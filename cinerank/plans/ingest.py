@@ -9,7 +9,6 @@ half-replaced store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinerank import schemas
 from cinerank.operators import ingest, quality

@@ -165,3 +165,24 @@ def test_als_learns_a_planted_matrix(spark):
     err = evaluate.rmse(model.transform(known)).first().rmse
     base = evaluate.global_mean_rmse(train, known).first().rmse
     assert err < 0.5 * base
+
+
+def test_norm_pruned_scoring_is_exact_across_groups(spark):
+    rng = np.random.default_rng(11)
+    uf = rng.normal(size=(200, 6)).astype(np.float32)
+    mf = (rng.normal(size=(5000, 6)) * rng.uniform(0.1, 3.0, size=(5000, 1))).astype(np.float32)
+    mf[4000] = mf[17]  # an exact tie across norm groups
+    mids = rng.permutation(5000) + 1000
+    u = spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(uf)], "id int, features array<float>")
+    m = spark.createDataFrame([(int(j), f.tolist()) for j, f in zip(mids, mf)],
+                              "id int, features array<float>")
+    got = sorted((x.uid, x["rank"], x.mid, x.score) for x in top_k_by_dot(u, m, k=20).collect())
+    scores = np.zeros((200, 5000))
+    for j in range(6):
+        scores += np.multiply.outer(uf[:, j].astype(np.float64), mf[:, j].astype(np.float64))
+    want = []
+    for i in range(200):
+        order = np.lexsort((mids, -scores[i]))
+        kept = [j for j in order if scores[i, j] > 0][:20]
+        want += [(i, r + 1, int(mids[j]), scores[i, j]) for r, j in enumerate(kept)]
+    assert got == sorted(want)

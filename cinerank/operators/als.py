@@ -124,8 +124,3 @@ def train_als(ratings: DataFrame, rank: int = 150, max_iter: int = 5, reg_param:
               coldStartStrategy="drop")
     als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
     return als.fit(ratings.select("uid", "mid", "score"))
-
-
-def model_factors(model: ALSModel) -> tuple[DataFrame, DataFrame]:
-    """``(users, movies)`` factor tables ``(id, features array<float>)`` of a model."""
-    return model.userFactors, model.itemFactors

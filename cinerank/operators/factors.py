@@ -48,11 +48,6 @@ _GROUP_MOVIES = 2048
 TOP_K_SCHEMA = "uid int, rank int, mid int, score double"
 
 
-def factor_table(df: DataFrame, id_col: str) -> DataFrame:
-    """Rename a factor table's id column to ``id``."""
-    return df.select(F.col(id_col).cast("int").alias("id"), "features")
-
-
 def predict_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """``pairs`` (with ``uid``, ``mid``) plus ``prediction``; pairs lacking a factor drop.
 

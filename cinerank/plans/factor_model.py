@@ -28,11 +28,11 @@ def scored_model(spark: SparkSession, data_dir: str,
     """
     r = ratings(spark, data_dir)
     users = raw.user_factors(spark, data_dir).join(
-        r.select(F.col("uid").alias("id")).distinct(), "id", "left_semi")
+        factors.distinct_ids(r, "uid").toDF("id"), "id", "left_semi")
     if only_users is not None:
         users = users.join(only_users.toDF("id").distinct(), "id", "left_semi")
     movies = raw.movie_factors(spark, data_dir).join(
-        r.select(F.col("mid").alias("id")).distinct(), "id", "left_semi")
+        factors.distinct_ids(r, "mid").toDF("id"), "id", "left_semi")
     return r, users, movies
 
 

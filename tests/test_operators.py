@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinerank import schemas
 from cinerank.operators import factors, lookups, quality, recommend
 from cinerank.operators.ranking import list_results
+from cinerank.sources.csv import read_csv_inferred, write_csv
 from cinerank.sources.text import read_movie_lines, read_rating_lines, read_tag_lines
 from cinerank.sources.views import sql_over_views
 
@@ -78,3 +79,16 @@ def test_listing_best_params_and_positive_predictions(spark):
     assert recommend.best_params(grid).first()["rank"] == 100
     pred = spark.createDataFrame([(1, 0.5), (2, 0.0), (3, float("nan")), (4, -1.0)], "mid int, score double")
     assert [r.mid for r in factors.positive_predictions(pred).collect()] == [1]
+
+
+def test_csv_round_trip_with_inferred_types(spark):
+    # made-up tag rows with commas, quotes, padding and non-ASCII text
+    rows = [(30000, 1, "a, b", "2015-03-15 22:59:30"), (30001, 2, ' "q" ', "x"),
+            (30002, 3, "Último,", None)]
+    df = spark.createDataFrame(rows, "userId int, movieId int, tag string, timestamp string")
+    path = os.path.join(tempfile.mkdtemp(prefix="cinerank-csv-"), "out")
+    write_csv(df, path)
+    back = read_csv_inferred(spark, path)
+    assert dict(back.dtypes)["userId"] == "int"
+    assert sorted(tuple(r) for r in back.select("userId", "movieId", "tag").collect()) == \
+        sorted((u, m, t) for u, m, t, _ in rows)

@@ -12,6 +12,7 @@ all of them were written.
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -22,6 +23,11 @@ from pyspark.sql import types as T
 from cinerank.sources.raw import conform
 
 
+# Target rows per file of a range-clustered table (tens of MB of Parquet for
+# narrow rows); there is at least one file per core.
+ROWS_PER_FILE = 2_000_000
+
+
 def _new_version() -> str:
     return f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
@@ -30,12 +36,14 @@ class TableStore:
     """Named tables under one root folder, in one file format."""
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
-                 options: Mapping[str, str] | None = None):
+                 options: Mapping[str, str] | None = None,
+                 rows_per_file: int = ROWS_PER_FILE):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.options = dict(options or {})
         self._scratch: list[str] = []
+        self.rows_per_file = rows_per_file
 
     # -- file system helpers (Hadoop FileSystem through the session) --------
 
@@ -82,7 +90,11 @@ class TableStore:
     def _write_to(self, df: DataFrame, path: str,
                   cluster_by: Sequence[str] | None) -> None:
         if cluster_by:
-            df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+            # An explicit file count: adaptive execution would otherwise merge
+            # small range partitions into one file, leaving nothing to skip.
+            cores = self.spark.sparkContext.defaultParallelism
+            files = max(cores, math.ceil(df.count() / self.rows_per_file))
+            df = df.repartitionByRange(files, *cluster_by).sortWithinPartitions(*cluster_by)
         df.write.format(self.fmt).options(**self.options).mode("errorifexists").save(path)
 
     def write(self, df: DataFrame, name: str,

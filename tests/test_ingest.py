@@ -18,3 +18,31 @@ def test_matches_reference_sql(spark, name, sf):
     d = sf_dir(sf)
     df = getattr(ingest, name)(spark, d)
     assert_same(df, d, reference_sql(name))
+
+
+def test_clustered_copies_let_a_key_lookup_skip_files(spark):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from cinerank.sources.store import TableStore
+    from cinerank.workspace import fresh_dir
+
+    store = TableStore(spark, fresh_dir(spark, "cluster-test"))
+    ingest.store_base_tables(spark, sf_dir("sf0.01"), store)
+    for table, key in (("ratings_by_uid", "uid"), ("ratings_by_mid", "mid")):
+        folder = store.current_path(table).removeprefix("file:")
+        files = sorted(glob.glob(os.path.join(folder, "*.parquet")))
+        assert len(files) > 1
+        ranges = []
+        for f in files:
+            meta = pq.ParquetFile(f).metadata
+            col = meta.schema.names.index(key)
+            stats = [meta.row_group(i).column(col).statistics for i in range(meta.num_row_groups)]
+            ranges.append((min(s.min for s in stats), max(s.max for s in stats)))
+        # any single key falls inside few files' min/max ranges
+        probe = sorted({lo for lo, _ in ranges} | {hi for _, hi in ranges})
+        for k in probe:
+            hits = sum(lo <= k <= hi for lo, hi in ranges)
+            assert hits <= max(2, len(files) // 2)

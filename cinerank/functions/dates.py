@@ -25,8 +25,8 @@ def local_date(col: Column) -> Column:
 
     One regular-expression match per row finds the date (empty when there is
     none); it is read with the trimming built into the pattern.  The date,
-    with ``/`` turned into ``-``, is then parsed strictly, so a day that does
-    not exist (``2015/2/30``) gives null.  The expression holds the match
+    with ``/`` turned into ``-``, is then parsed strictly (Spark's default,
+    non-legacy parser), so a day that does not exist (``2015/2/30``) gives null.  The expression holds the match
     once, so a filter and a projection over it evaluate it once each.
     """
     found = F.regexp_extract(col, _DATE_PREFIX, 1)

@@ -199,16 +199,18 @@ def _block_scorer(k: int, positive_only: bool, exact_order: bool, approx: bool):
 def top_k_by_dot(users: DataFrame, items: DataFrame, k: int = 20,
                  positive_only: bool = True, exact_order: bool = True,
                  approx: bool = False, user_block: int = USER_BLOCK,
-                 item_block: int = ITEM_BLOCK) -> DataFrame:
+                 item_block: int = ITEM_BLOCK,
+                 sizes: tuple[int, int] | None = None) -> DataFrame:
     """Per user, the ``k`` movies with the highest dot product, ranked 1..k.
 
     Ties go to the smaller movie id.  With ``positive_only`` only scores
     ``> 0`` are kept, so a user may get fewer than ``k`` rows or none.
     ``approx`` ranks with single-precision products and rescores only the
     picked movies exactly: faster, and a near-tie may swap one movie.
+    ``sizes`` gives upper bounds on the user and movie counts for sizing the
+    blocks; without it both sides are counted.
     """
-    n_users = users.count()
-    n_items = items.count()
+    n_users, n_items = sizes if sizes is not None else (users.count(), items.count())
     # At least one user block per core, as long as blocks keep 256+ users.
     cores = users.sparkSession.sparkContext.defaultParallelism
     nu = max(_block_count(n_users, user_block), min(cores, _block_count(n_users, 256)))

@@ -43,14 +43,24 @@ def predict_from_factors(spark: SparkSession, data_dir: str) -> DataFrame:
                                  raw.movie_factors(spark, data_dir))
 
 
+def factor_counts(spark: SparkSession, data_dir: str) -> tuple[int, int]:
+    """Row counts of the stored factor tables: upper bounds for block sizing.
+
+    A bare count of a Parquet table is answered from file footers, so this
+    is far cheaper than counting the rated subsets.
+    """
+    return raw.user_factors(spark, data_dir).count(), raw.movie_factors(spark, data_dir).count()
+
+
 def user_top_k_from_factors(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     _, users, movies = scored_model(spark, data_dir)
-    return factors.top_k_by_dot(users, movies, k)
+    return factors.top_k_by_dot(users, movies, k, sizes=factor_counts(spark, data_dir))
 
 
 def approx_user_recs(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     _, users, movies = scored_model(spark, data_dir)
-    return factors.top_k_by_dot(users, movies, k, approx=True)
+    return factors.top_k_by_dot(users, movies, k, approx=True,
+                                sizes=factor_counts(spark, data_dir))
 
 
 def user_recs_nested(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
@@ -75,7 +85,8 @@ def titled_top_k(spark: SparkSession, data_dir: str, k: int = TOP_K,
                  only_users: DataFrame | None = None) -> DataFrame:
     """Flat ``(uid, rank, mid, name, score)``: recommendations with titles, null if uncatalogued."""
     _, users, movies = scored_model(spark, data_dir, only_users)
-    flat = factors.top_k_by_dot(users, movies, k)
+    sizes = factor_counts(spark, data_dir) if only_users is None else None
+    flat = factors.top_k_by_dot(users, movies, k, sizes=sizes)
     return flat.join(least_titles(spark, data_dir), "mid", "left") \
         .select("uid", "rank", "mid", "name", "score")
 

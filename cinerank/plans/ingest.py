@@ -3,9 +3,10 @@
 Loading stores typed tables in a ``TableStore``: movies range-clustered by
 ``mid``; ratings and tags twice, clustered by ``uid`` and by ``mid`` (each
 followed by the other id, so a hot movie's rows still spread over several
-files); and the rejected rows in quarantine tables.  All tables of one load are
-written first and published together, so a failed parse never leaves a
-half-replaced store.
+files); and the rejected rows in quarantine tables.  Each raw log is parsed
+once into a scratch table that every output of it reads.  All tables of one
+load are written first and published together, so a failed parse never leaves
+a half-replaced store.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -186,3 +186,10 @@ def test_norm_pruned_scoring_is_exact_across_groups(spark):
         kept = [j for j in order if scores[i, j] > 0][:20]
         want += [(i, r + 1, int(mids[j]), scores[i, j]) for r, j in enumerate(kept)]
     assert got == sorted(want)
+
+
+def test_candidate_pairs_blocked_form_matches_listed_form(spark, tables):
+    _, r, _ = tables
+    listed = sorted(tuple(x) for x in recommend.candidate_pairs(r).collect())
+    blocked = sorted(tuple(x) for x in recommend.candidate_pairs(r, max_listed_users=1).collect())
+    assert listed == blocked and len(listed) == 3 * 5

@@ -46,3 +46,19 @@ def test_clustered_copies_let_a_key_lookup_skip_files(spark):
         for k in probe:
             hits = sum(lo <= k <= hi for lo, hi in ranges)
             assert hits <= max(2, len(files) // 2)
+
+
+def test_reload_twice_into_one_store_gives_the_same_tables(spark):
+    import tempfile
+
+    from cinerank.workspace import STORE_ROOT_CONF
+
+    root = tempfile.mkdtemp(prefix="cinerank-fixed-store-")
+    spark.conf.set(STORE_ROOT_CONF, root)
+    try:
+        d = sf_dir("odd")
+        first = sorted(ingest.reload_base_tables(spark, d).collect())
+        second = sorted(ingest.reload_base_tables(spark, d).collect())
+    finally:
+        spark.conf.unset(STORE_ROOT_CONF)
+    assert first == second

@@ -114,11 +114,13 @@ def train_als(ratings: DataFrame, rank: int = 150, max_iter: int = 5, reg_param:
     """Explicit-feedback ALS on ``(uid, mid, score)``; no biases, no sign constraint.
 
     The seed is always set, so refitting the same input gives the same model.
-    User and movie blocks default to the cluster's parallelism (at least ten),
-    so the solve stages use every core instead of staying at ten tasks.
+    User and movie blocks default to twice the cluster's parallelism (at
+    least ten, at most 1024): the solve stages then use every core with two
+    waves to even out uneven blocks, instead of staying at ten tasks.
     """
     if num_blocks is None:
-        num_blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
+        cores = ratings.sparkSession.sparkContext.defaultParallelism
+        num_blocks = min(max(10, 2 * cores), 1024)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, userCol="uid", itemCol="mid",
               ratingCol="score", implicitPrefs=False, nonnegative=False, seed=seed,
               coldStartStrategy="drop")

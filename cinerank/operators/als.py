@@ -22,6 +22,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.sources.store import TableStore
+
 # The functions below run inside Python workers; ship them with the task so
 # executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -81,28 +83,35 @@ def solve_side(ratings: DataFrame, fixed: DataFrame, solve_key: str, other_key:
 
 
 def refine_factors(ratings: DataFrame, movie_factors: DataFrame, rounds: int = 5,
-                   reg: float = 0.1, checkpoint: bool = True) -> DataFrame:
+                   reg: float = 0.1, store: TableStore | None = None) -> DataFrame:
     """Run ALS rounds from given movie factors: users first, then movies.
 
     An id with no usable rating keeps its previous factor (or has none);
-    movies without a factor join once a solved user rated them.  Each half
-    step is checkpointed, so the plan does not grow with the number of rounds
-    and a lost executor recomputes one step, not the whole history.
-    Returns ``(kind, id, features array<double>)``.
+    movies without a factor join once a solved user rated them.  With a
+    ``store``, each half step is written once as a scratch table and read
+    back, so the plan does not grow with the rounds and a lost executor
+    recomputes one step, not the history; earlier steps are deleted as the
+    rounds go.  Returns ``(kind, id, features array<double>)``.
     """
     rank = factor_rank(movie_factors)
     movies = movie_factors.select("id", F.col("features").cast("array<double>").alias("features"))
     users = None
-    for _ in range(rounds):
+
+    def settle(df: DataFrame, name: str) -> DataFrame:
+        return df if store is None else store.scratch(df, name)
+
+    for step in range(rounds):
         solved_u = solve_side(ratings, movies, "uid", "mid", reg, rank) \
             .withColumnRenamed("uid", "id")
         users = solved_u if users is None else \
             solved_u.unionByName(users.join(solved_u.select("id"), "id", "left_anti"))
-        users = users.checkpoint() if checkpoint else users
+        users = settle(users, f"users-{step}")
         solved_m = solve_side(ratings, users, "mid", "uid", reg, rank) \
             .withColumnRenamed("mid", "id")
         movies = solved_m.unionByName(movies.join(solved_m.select("id"), "id", "left_anti"))
-        movies = movies.checkpoint() if checkpoint else movies
+        movies = settle(movies, f"movies-{step}")
+        if store is not None:
+            store.drop_scratch(keep=(f"users-{step}", f"movies-{step}"))
     kinds = movies.select(F.lit("movie").alias("kind"), "id", "features")
     if users is not None:
         kinds = users.select(F.lit("user").alias("kind"), "id", "features").unionByName(kinds)

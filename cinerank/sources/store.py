@@ -42,7 +42,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.options = dict(options or {})
-        self._scratch: list[str] = []
+        self._scratch: dict[str, str] = {}
         self.rows_per_file = rows_per_file
 
     # -- file system helpers (Hadoop FileSystem through the session) --------
@@ -143,19 +143,21 @@ class TableStore:
         """Write an intermediate table once and return it read back.
 
         Used where several outputs derive from one costly step (parsing a raw
-        log): the step runs once, the outputs read its result.  The folder
-        lives under the store root, so it survives a lost executor.
+        log), and to cut the lineage of iterative jobs.  The folder lives
+        under the store root, so it survives a lost executor.
         """
         path = f"{self.root}/_scratch/{uuid.uuid4().hex}/{name}"
         df.write.parquet(path, mode="errorifexists")
-        self._scratch.append(path)
+        self._scratch[name] = path
         return self.spark.read.parquet(path)
 
-    def drop_scratch(self) -> None:
-        """Delete the intermediate tables this store object wrote, and nothing else."""
-        while self._scratch:
-            path = self._scratch.pop()
-            fs, p = self._fs_path(path)
+    def drop_scratch(self, keep: Sequence[str] = ()) -> None:
+        """Delete the intermediate tables this store object wrote, except ``keep``.
+
+        Only folders created by ``scratch`` on this object are removed.
+        """
+        for name in [n for n in self._scratch if n not in keep]:
+            fs, p = self._fs_path(self._scratch.pop(name))
             fs.delete(p.getParent(), True)
 
     # -- reading -----------------------------------------------------------

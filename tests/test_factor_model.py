@@ -66,3 +66,25 @@ def test_user_factor_solve_matches_brute_force(spark):
     assert set(got) == set(want)
     for u, x in want.items():
         np.testing.assert_allclose(got[u], x, rtol=1e-7, atol=1e-9)
+
+
+def test_als_iterations_match_brute_force(spark):
+    d = sf_dir("sf0.001")
+    got = {(r.kind, r.id): np.array(r.features)
+           for r in factor_model.als_iterations_from_given(spark, d).collect()}
+    loaded = factor_model.loaded_ratings(spark, d).select("uid", "mid", "score").collect()
+    _, mf = duck_rows(d, "SELECT mid, features FROM movie_factors")
+    movies = {m: np.asarray(f, dtype=np.float64) for m, f in mf}
+    by_user, by_movie = {}, {}
+    for u, m, s in loaded:
+        by_user.setdefault(u, []).append((m, s))
+        by_movie.setdefault(m, []).append((u, s))
+    users = {}
+    for _ in range(5):
+        users.update(brute_solve(by_user, movies, 0.1))
+        movies.update(brute_solve(by_movie, users, 0.1))
+    want = {("user", k): v for k, v in users.items()}
+    want.update({("movie", k): v for k, v in movies.items()})
+    assert set(got) == set(want)
+    for key, x in want.items():
+        np.testing.assert_allclose(got[key], x, rtol=1e-6, atol=1e-9)

@@ -72,8 +72,8 @@ def genre_top_by_name(ratings: DataFrame, catalog: DataFrame, k: int = 10,
                       labels=GENRES) -> DataFrame:
     """Per label, the ``k`` rated movies with the greatest titles (binary order).
 
-    This is the order the original statistics job produces: its comparator
-    reads the title, not the score.  Ties go to the smaller ``mid``.
+    This is the order of the stored genre table: the ranking reads the
+    title, not the score.  Ties go to the smaller ``mid``.
     """
     return genre_top_by_name_of(movie_stats(ratings), catalog, k, labels)
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import types as T
 
-# The twenty genre labels the statistics job ranks movies under, in the order
-# the original job lists them.  Movies match a label by case-insensitive
+# The twenty genre labels the statistics job ranks movies under, in their
+# listed order.  Movies match a label by case-insensitive
 # substring of their pipe-joined genres, so "Music" also matches "Musical" and
 # "Science" never matches "Sci-Fi".
 GENRES = (

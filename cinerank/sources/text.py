@@ -1,4 +1,4 @@
-"""Loaders for the original headerless text files (movies, ratings, tags).
+"""Loaders for headerless comma-separated text files (movies, ratings, tags).
 
 Each file has one record per line, fields separated by commas:
 ``mid,name,genres`` / ``uid,mid,score,date`` / ``uid,mid,tag,date``.  They are

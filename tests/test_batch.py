@@ -69,3 +69,34 @@ def test_most_rated_within_bounds(spark, sf):
         assert counts[r.mid] >= c100 - 0.002 * total
     must = set(counts[counts > c100 + 0.002 * total].index)
     assert must <= set(got.mid)
+
+
+def test_stored_tables_have_their_record_types(spark):
+    import tempfile
+
+    from cinerank import schemas
+    from cinerank.plans import recommend
+    from cinerank.sources.store import TableStore
+    from cinerank.workspace import STORE_ROOT_CONF
+
+    root = tempfile.mkdtemp(prefix="cinerank-types-")
+    spark.conf.set(STORE_ROOT_CONF, root)
+    try:
+        d = sf_dir("sf0.001")
+        batch.statistics_refresh(spark, d)
+        recommend.als_offline_recommend(spark, d)
+        recommend.train_als_factors(spark, d)
+    finally:
+        spark.conf.unset(STORE_ROOT_CONF)
+    store = TableStore(spark, root)
+    expected = {
+        "movies": schemas.MOVIES, "ratings_by_uid": schemas.RATINGS, "tags_by_mid": schemas.TAGS,
+        "rating_counts": schemas.RATING_COUNTS, "average_scores": schemas.AVERAGE_SCORES,
+        "genre_top": schemas.GENRE_TOP, "user_recs": schemas.USER_RECS,
+        "user_factors": schemas.FACTORS, "movie_factors": schemas.FACTORS,
+    }
+    for name, schema in expected.items():
+        stored = store.read(name)
+        got = [(f.name, f.dataType.simpleString()) for f in stored.schema.fields]
+        assert got == [(f.name, f.dataType.simpleString()) for f in schema.fields], name
+        assert stored.count() > 0, name

@@ -88,3 +88,13 @@ def test_als_iterations_match_brute_force(spark):
     assert set(got) == set(want)
     for key, x in want.items():
         np.testing.assert_allclose(got[key], x, rtol=1e-6, atol=1e-9)
+
+
+def test_nested_lists_have_their_record_types(spark):
+    from cinerank import schemas
+
+    d = sf_dir("sf0.001")
+    for df, schema in ((factor_model.user_recs_with_titles(spark, d), schemas.USER_RECS_WITH_TITLES),
+                       (factor_model.user_recs_nested(spark, d), schemas.USER_RECS)):
+        assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == \
+            [(f.name, f.dataType.simpleString()) for f in schema.fields]

@@ -1,13 +1,15 @@
 """A versioned table store on any Hadoop-compatible file system.
 
-A stored table is a folder of versions, ``<root>/<name>/v<millis>-<id>``.
-A version becomes current when Spark's writer commits it (the ``_SUCCESS``
-marker); readers take the newest committed version.  Replacing a table
-therefore never deletes the old contents first: a failed or stopped write
-leaves an uncommitted folder that readers ignore, and a rerun simply commits
-a newer version.  Several tables can be replaced together: they are first
-written to a staging folder and only published (one rename per table) after
-all of them were written.
+A stored table is a folder of versions, ``<root>/<name>/v<millis>-<batch>``.
+Every write belongs to a batch, and a version becomes current only when its
+batch is committed: Spark's writer finished it (the ``_SUCCESS`` marker) and
+the batch's marker ``<root>/_commits/<batch>`` exists.  Readers take the
+newest committed version.  Replacing a table therefore never deletes the old
+contents first: a failed or stopped write leaves an uncommitted folder that
+readers ignore, and a rerun simply commits a newer version.  Several tables
+are replaced together by writing them to a staging folder, moving each into
+place, and only then writing the one batch marker, so a crash at any point
+leaves every table on its previous version.
 """
 
 from __future__ import annotations
@@ -28,8 +30,12 @@ from cinerank.sources.raw import conform
 ROWS_PER_FILE = 2_000_000
 
 
-def _new_version() -> str:
-    return f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+def _new_batch() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+def _new_version(batch: str) -> str:
+    return f"v{int(time.time() * 1000):013d}-{batch}"
 
 
 class TableStore:
@@ -74,11 +80,19 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _commit(self, batch: str) -> None:
+        fs, p = self._fs_path(f"{self.root}/_commits/{batch}")
+        fs.create(p, False).close()
+
+    def _committed(self, version: str, path: str) -> bool:
+        batch = version.split("-", 1)[-1]
+        return self._exists(f"{path}/_SUCCESS") and self._exists(f"{self.root}/_commits/{batch}")
+
     def current_path(self, name: str) -> str | None:
         """Folder of the newest committed version of a table, or None."""
         base = self.table_dir(name)
         for version in reversed(self._children(base)):
-            if version.startswith("v") and self._exists(f"{base}/{version}/_SUCCESS"):
+            if version.startswith("v") and self._committed(version, f"{base}/{version}"):
                 return f"{base}/{version}"
         return None
 
@@ -106,8 +120,10 @@ class TableStore:
         key lookup skip the other files.  Put a second column after a key that
         may be hot, so one key's rows can still spread over several files.
         """
-        path = f"{self.table_dir(name)}/{_new_version()}"
+        batch = _new_batch()
+        path = f"{self.table_dir(name)}/{_new_version(batch)}"
         self._write_to(df, path, cluster_by)
+        self._commit(batch)
         return path
 
     def write_all(self, tables: Mapping[str, DataFrame | Callable[[dict], DataFrame]],
@@ -130,11 +146,13 @@ class TableStore:
             path = f"{staging}/{name}"
             self._write_to(df, path, cluster_by.get(name))
             staged[name] = path
+        batch = _new_batch()
         published = {}
         for name, src in staged.items():
-            dst = f"{self.table_dir(name)}/{_new_version()}"
+            dst = f"{self.table_dir(name)}/{_new_version(batch)}"
             self._rename(src, dst)
             published[name] = dst
+        self._commit(batch)
         return published
 
     # -- intermediate tables of one run ---------------------------------------

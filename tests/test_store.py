@@ -49,3 +49,24 @@ def test_scratch_is_removed_and_nothing_else(spark, store):
     store.drop_scratch()
     assert store.exists("movies")
     assert not any(os.scandir(os.path.join(store.root, "_scratch")))
+
+
+def test_crash_while_publishing_leaves_every_table_as_it_was(spark, store, monkeypatch):
+    store.write_all({"movies": spark.createDataFrame([(1, "a", "x")], schemas.MOVIES),
+                     "tags": spark.createDataFrame([(1, 1, "t", 0)], schemas.TAGS)})
+    before = {n: store.current_path(n) for n in ("movies", "tags")}
+    real_rename = store._rename
+    moved = []
+
+    def rename_then_crash(src, dst):
+        if moved:
+            raise OSError("driver lost while publishing")
+        real_rename(src, dst)
+        moved.append(dst)
+
+    monkeypatch.setattr(store, "_rename", rename_then_crash)
+    with pytest.raises(OSError):
+        store.write_all({"movies": spark.createDataFrame([(2, "b", "y")], schemas.MOVIES),
+                         "tags": spark.createDataFrame([(2, 2, "u", 0)], schemas.TAGS)})
+    assert moved  # one table's new version was already in place
+    assert {n: store.current_path(n) for n in ("movies", "tags")} == before

@@ -48,18 +48,31 @@ _GROUP_MOVIES = 2048
 TOP_K_SCHEMA = "uid int, rank int, mid int, score double"
 
 
+def vector_size(factors: DataFrame) -> int | None:
+    """The common length of a factor table's vectors (one small aggregate), or None.
+
+    None when the lengths differ or the table is empty; callers then use the
+    general array expression.
+    """
+    row = factors.agg(F.min(F.size("features")).alias("lo"),
+                      F.max(F.size("features")).alias("hi")).first()
+    return int(row["lo"]) if row["lo"] is not None and row["lo"] == row["hi"] else None
+
+
 def predict_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """``pairs`` (with ``uid``, ``mid``) plus ``prediction``; pairs lacking a factor drop.
 
     The dot product is summed left to right in double precision from the
-    stored values.  Both joins are equi-joins on one id; the movie side is one
-    row per movie, which Spark broadcasts when its size estimate allows.
+    stored values, written out per element so it is compiled with the rest of
+    the stage.  Both joins are equi-joins on one id; the movie side is one row
+    per movie, which Spark broadcasts when its size estimate allows.
     """
     u = users.select(F.col("id").alias("uid"), F.col("features").alias("uf"))
     i = items.select(F.col("id").alias("mid"), F.col("features").alias("mf"))
     joined = pairs.join(u, "uid").join(i, "mid")
-    cols = [c for c in pairs.columns]
-    return joined.select(*cols, dot(F.col("uf"), F.col("mf")).alias("prediction"))
+    size = vector_size(items)
+    return joined.select(*pairs.columns,
+                         dot(F.col("uf"), F.col("mf"), size).alias("prediction"))
 
 
 def _block_count(n: int, block: int) -> int:

@@ -45,12 +45,18 @@ def lookup_by_movie(requests: DataFrame, route: str, table: DataFrame) -> DataFr
 
 def lookup_movies_at_avg(requests: DataFrame, averages: DataFrame,
                          limit: int = AT_AVG_LIMIT) -> DataFrame:
-    """Movies whose mean equals the requested number exactly, first ``limit`` by key."""
+    """Movies whose mean equals the requested number exactly, first ``limit`` by key.
+
+    The cut to ``limit`` happens per requested value before requests are
+    joined, so many requests for a common mean never multiply into
+    requests x matching movies rows: each request joins at most ``limit``.
+    """
     req = requests.where(F.col("route") == "avg_score").select(
         "req_id", decimal_arg(F.col("arg")).alias("avg")).where(F.col("avg").isNotNull())
-    hits = req.join(averages, "avg").select("req_id", "mid", "name", "avg")
+    asked = averages.join(req.select("avg").distinct(), "avg", "left_semi")
     order = [F.col("mid").asc(), F.col("name").asc_nulls_first()]
-    return top_k_per_group(hits, ["req_id"], order, limit).select("req_id", "mid", "name", "avg")
+    first = top_k_per_group(asked, ["avg"], order, limit).select("avg", "mid", "name")
+    return req.join(first, "avg").select("req_id", "mid", "name", "avg")
 
 
 def lookup_genre_top(requests: DataFrame, genre_top: DataFrame) -> DataFrame:

@@ -100,6 +100,8 @@ def refine_factors(ratings: DataFrame, movie_factors: DataFrame, rounds: int = 5
     def settle(df: DataFrame, name: str) -> DataFrame:
         return df if store is None else store.scratch(df, name)
 
+    # every half step reads the ratings: type them once
+    ratings = settle(ratings.select("uid", "mid", "score"), "ratings")
     for step in range(rounds):
         solved_u = solve_side(ratings, movies, "uid", "mid", reg, rank) \
             .withColumnRenamed("uid", "id")
@@ -111,7 +113,8 @@ def refine_factors(ratings: DataFrame, movie_factors: DataFrame, rounds: int = 5
         movies = solved_m.unionByName(movies.join(solved_m.select("id"), "id", "left_anti"))
         movies = settle(movies, f"movies-{step}")
         if store is not None:
-            store.drop_scratch(keep=(f"users-{step}", f"movies-{step}"))
+            last = (f"users-{step}", f"movies-{step}")
+            store.drop_scratch(keep=last + (("ratings",) if step < rounds - 1 else ()))
     kinds = movies.select(F.lit("movie").alias("kind"), "id", "features")
     if users is not None:
         kinds = users.select(F.lit("user").alias("kind"), "id", "features").unionByName(kinds)

@@ -54,3 +54,18 @@ def test_statistics_aggregate_before_the_title_join(spark, data):
     # the join's left input is the per-movie aggregate, not the ratings
     join_at = o.find("Join LeftOuter")
     assert join_at >= 0 and "Aggregate" in o[join_at:]
+
+
+def test_mean_lookup_limits_before_joining_requests(spark, data):
+    from cinerank.plans import serving
+
+    p = plan(serving.lookup_movies_at_avg(spark, data))
+    assert "WindowGroupLimit" in p
+    # the only window is keyed by the requested mean, not by the request id
+    assert "Window [" not in p or "req_id" not in p.split("Window [", 1)[1].split("\n", 1)[0]
+
+
+def test_factor_top_k_scores_block_pairs_without_products(spark, data):
+    p = plan(factor_model.user_top_k_from_factors(spark, data))
+    assert "FlatMapCoGroupsInPandas" in p
+    assert "CartesianProduct" not in p and "NestedLoopJoin" not in p

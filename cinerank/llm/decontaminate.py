@@ -34,7 +34,7 @@ _FILTER_BITS = 23
 
 
 class TemplateWords(dict):
-    """For every raw word: template hash, hash if it is a name, value hash and flags."""
+    """For every raw word its template hash, with what kind of word it is in the last five bits."""
 
     units = frozenset(UNITS)
 
@@ -43,10 +43,10 @@ class TemplateWords(dict):
         plain = core.lower()
         kind = (_NUMBER_SLOT if _NUMBER.fullmatch(core) else
                 _UNIT_SLOT if plain in self.units else 0)
-        value = xxhash.xxh3_64_intdigest(plain)
         name = len(core) > 1 and core[0].isupper() and core[1:].islower() and not kind
         ends = word[-1] in ".!?:" or word[-1] in "\"')" and word[-2:-1] in (".", "!", "?")
-        found = (kind or value, value, kind | name << 2 | ends << 3 | (not core) << 4)
+        template = 0 if kind else xxhash.xxh3_64_intdigest(plain) >> 5 << 5
+        found = template | kind | name << 2 | ends << 3 | (not core) << 4
         if len(self) > 300_000:
             self.clear()
         self[word] = found
@@ -63,17 +63,17 @@ class Templates:
         return {"size": self.size, "literal": self.literal, "words": TemplateWords()}
 
     def windows(self, text: str):
-        """``(window hashes, usable, slot values)``.
+        """``(window hashes, usable, words, which words are slots)``.
 
-        A window is usable with at least ``literal`` real words among its
-        words; the slot value of a real word is zero.
+        A window is usable with at least ``literal`` real words among its words.
         """
-        found = list(map(self.words.__getitem__, text.split()))
-        n = len(found) - self.size + 1
+        words = text.split()
+        n = len(words) - self.size + 1
         if n <= 0:
-            return np.empty(0, np.uint64), np.empty(0, bool), np.empty(0, np.uint64)
-        template, value, flags = (np.fromiter(column, np.uint64, len(found)) for column in zip(*found))
-        flags = flags.astype(np.int64)
+            return np.empty(0, np.uint64), np.empty(0, bool), words, np.empty(0, bool)
+        found = np.fromiter(map(self.words.__getitem__, words), np.uint64, len(words))
+        flags = (found & np.uint64(31)).astype(np.int8)
+        template = np.where(flags & 3, found & np.uint64(3), found & ~np.uint64(31))
         starts = np.concatenate(([True], flags[:-1] & 8 > 0))
         names = (flags & 4 > 0) & ~starts  # a capital that opens a sentence names nobody
         template = np.where(names, np.uint64(_NAME_SLOT), template)
@@ -82,7 +82,13 @@ class Templates:
         total = np.zeros(n, np.uint64)
         for i in range(self.size):
             total = mixed(total + template[i:i + n])
-        return total, real[self.size:] - real[:-self.size] >= self.literal, np.where(slots, value, 0)
+        return total, real[self.size:] - real[:-self.size] >= self.literal, words, slots
+
+
+def slot_values(words: list[str], slots: np.ndarray) -> np.ndarray:
+    """What fills each slot, as a hash; zero for real words."""
+    return np.array([xxhash.xxh3_64_intdigest(_EDGES.sub("", word).lower()) if slot else 0
+                     for word, slot in zip(words, slots)], np.uint64)
 
 
 def template_windows(texts: DataFrame, key: str, size: int, literal: int,
@@ -94,7 +100,7 @@ def template_windows(texts: DataFrame, key: str, size: int, literal: int,
         for batch in batches:
             owners, places, windows, slots = [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                found, usable, values = maker.value.windows(text or "")
+                found, usable, words, is_slot = maker.value.windows(text or "")
                 if wanted is not None and len(found):
                     usable = usable & wanted.value[(found >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)]
                 at = np.flatnonzero(usable)
@@ -102,7 +108,7 @@ def template_windows(texts: DataFrame, key: str, size: int, literal: int,
                     owners.append(np.full(len(at), row, np.int32))
                     places.append(at)
                     windows.append(found[at])
-                    slots += [values[i:i + size] for i in at]
+                    slots += [slot_values(words[i:i + size], is_slot[i:i + size]) for i in at]
             owner = pa.array(np.concatenate(owners) if owners else np.empty(0, np.int32))
             yield pa.RecordBatch.from_pydict({
                 key: batch.column(key).take(owner),

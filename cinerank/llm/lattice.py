@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.tokens import byte_symbols
-from cinerank.llm.words import Shared, ascii_words, settle, utf8
+from cinerank.llm.words import Shared, ascii_words, settle, small, utf8
 
 # A word with at least this part of all tokens is frequent; there can be no
 # more frequent words than its inverse, so their scores fit a broadcast.
@@ -226,7 +226,7 @@ def score_documents(docs: DataFrame, tokenizer_json: str, held_out: str) -> Data
 
     def look_up(batches):
         """One row per document for its frequent words, and one per rarer word."""
-        for batch in batches:
+        for batch in small(batches):
             scores = known.value
             out: tuple = [], [], [], [], [], []
             owner = []  # position of the document each row belongs to

@@ -14,6 +14,7 @@ for another.
 
 from __future__ import annotations
 
+import json
 import zlib
 from array import array
 from collections import deque
@@ -22,15 +23,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerank.llm.tokens import PRETOKENS, byte_symbols
 from cinerank.llm.words import ChunkMemo, Shared, settle, spaced_chunks
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, source string")
 
 
+def rank_encoding(spec: dict):
+    """A byte-level vocabulary as merge ranks, the id of every rank, and the added tokens."""
+    from tiktoken import Encoding
+    byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+    ranks, ids = {}, []
+    merged = ("".join(m.split(" ") if isinstance(m, str) else m) for m in spec["model"]["merges"])
+    for symbol in (*byte_of, *merged):
+        if ranks.setdefault(bytes(byte_of[c] for c in symbol), len(ids)) == len(ids):
+            ids.append(spec["model"]["vocab"][symbol])
+    return (Encoding("byte-level", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={}), ids,
+            [token["content"] for token in spec["added_tokens"]])
+
+
 class ChunkEncoder:
     """Token ids of a text as packed little-endian integers of ``width`` bytes."""
 
+    # Letters up to here are classed alike by all Unicode versions.
+    LATIN = "\u0250"
+
     def __init__(self, tokenizer_json: str, end_id: int):
         self.tokenizer_json, self.end_id = tokenizer_json, end_id
         self.tokenizer = None
@@ -45,11 +63,16 @@ class ChunkEncoder:
             self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
             self.tokenizer.no_truncation()
             self.tokenizer.no_padding()
+            self.fast, self.ids, self.added = rank_encoding(json.loads(self.tokenizer_json))
             self.memo = ChunkMemo(self.encode_chunk)
             self.end = array(self.code, [self.end_id]).tobytes()
         return b"".join([*map(self.memo.__getitem__, spaced_chunks(text)), self.end])
 
     def encode_chunk(self, chunk: str) -> bytes:
+        """Plain Latin chunks take the faster encoder of the same vocabulary."""
+        if max(chunk, default="") < self.LATIN and not any(token in chunk for token in self.added):
+            ids = self.ids
+            return array(self.code, [ids[r] for r in self.fast.encode_ordinary(chunk)]).tobytes()
         return array(self.code, self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
 

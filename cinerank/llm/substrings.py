@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.similar import mixed
-from cinerank.llm.words import settle, utf8
+from cinerank.llm.words import settle, small, utf8
 
 _WORD_AND_GAP = re.compile(rb"[ \t-\r]*[^ \t-\r]+")
 
@@ -65,22 +65,20 @@ def _windows(candidates: DataFrame, span: int, length: int) -> DataFrame:
     means that every stretch is alive.
     """
     def run(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                found = []
-                for text, alive, before in zip(utf8(part.column("text")), part.column("alive"),
-                                               part.column("before").to_pylist()):
-                    words = text.split()
-                    marks = stretch_marks(words, span, length)
-                    if alive.is_valid and len(marks):
-                        alive = alive.values.to_numpy().view(np.uint64)
-                        marks = marks[np.isin(stretch_marks(words, before, length), alive)]
-                    found.append(np.unique(marks))
-                owner = np.repeat(np.arange(len(found), dtype=np.int32), [len(x) for x in found])
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column("doc_id").take(pa.array(owner)),
-                    "window": pa.array(np.concatenate(found).view(np.int64))})
+        for batch in small(batches):
+            found = []
+            for text, alive, before in zip(utf8(batch.column("text")), batch.column("alive"),
+                                           batch.column("before").to_pylist()):
+                words = text.split()
+                marks = stretch_marks(words, span, length)
+                if alive.is_valid and len(marks):
+                    alive = alive.values.to_numpy().view(np.uint64)
+                    marks = marks[np.isin(stretch_marks(words, before, length), alive)]
+                found.append(np.unique(marks))
+            owner = np.repeat(np.arange(len(found), dtype=np.int32), [len(x) for x in found])
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id").take(pa.array(owner)),
+                "window": pa.array(np.concatenate(found).view(np.int64))})
 
     return candidates.select("doc_id", "text", "alive", "before").mapInArrow(
         run, "doc_id long, window long")
@@ -122,7 +120,7 @@ def passage_repeats(docs: DataFrame, length: int = 50, levels: int = 2) -> DataF
                 .groupBy("doc_id").agg(F.collect_set("window").alias("repeated")))
 
     def cut(batches):
-        for batch in batches:
+        for batch in small(batches):
             texts, removed = [], []
             for text, repeated, copy in zip(utf8(batch.column("text")), batch.column("repeated"),
                                             batch.column("copy").to_pylist()):
@@ -168,7 +166,7 @@ def removal_digest(docs: DataFrame, length: int = 50) -> DataFrame:
         from hashlib import sha256
 
         def run(batches):
-            for batch in batches:
+            for batch in small(batches):
                 words = [text.split() for text in utf8(batch.column("text"))]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id"), "version": batch.column("version"),

@@ -23,7 +23,7 @@ _HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|noscript|template|head|svg
 _BREAK = re.compile(r"(?i)<(?:/?(?:p|div|br|hr|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer"
                     r"|main|aside|blockquote|pre|title|figure|form|dt|dd|dl|td|th))\b[^>]*>")
 _TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
-_GAPS = re.compile(r"[ \t\r\f\v]+")
+_GAPS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n[ \n]*")
 _TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title")
 _LANG = re.compile(r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([\w-]+)")

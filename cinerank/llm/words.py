@@ -31,6 +31,13 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(batches, rows: int = 500):
+    """Record batches cut to a few rows, so that worker memory doesn't follow the batch size."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """A string column's texts as UTF-8 bytes; null becomes empty."""
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]

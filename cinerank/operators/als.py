@@ -1,33 +1,58 @@
 """Alternating least squares: regularised least-squares solves and model fitting.
 
-``solve_side`` is one half step of ALS with weighted regularisation (each
-id's penalty grows with its number of ratings): for every id on one side it
-finds the vector ``x`` minimising
-``sum (score - x.v)^2 + reg * n * |x|^2`` over its ratings, where ``v`` are
-the fixed factors of the other side.  The normal equations are accumulated by
-a plain Spark aggregate (one column per entry of the upper triangle of
-``sum v v^T`` and of ``sum score * v``), so a user or movie with a huge number
-of ratings is folded map-side like any other key; only the final small dense
-solve runs in numpy, a batch of ids at a time.
+One half step finds, for every id on one side, the vector ``x`` minimising
+``sum (score - x.v)^2 + reg * n * |x|^2`` over its ``n`` ratings, where ``v`` are the
+fixed factors of the other side.  An id with fewer ratings than factors is
+solved through its ratings x ratings system, which has the same solution as the
+factors x factors one and is far smaller for most ids.
+
+Ratings are collected once into lists per id and lists into blocks of about
+equal size.  A block receives each factor it needs once, so factors travel per
+block, not per rating.  The lists of much-rated ids are cut into parts that lie
+in different blocks; each part adds up its share of the factors x factors system
+and a last small step sums the shares and solves.
+
+Several settings (rank and regularisation) can be trained side by side: they
+share the lists and the jobs, and only their factors differ.  Starting factors
+depend on the seed and the id alone, and blocks on the ratings alone, so a model
+does not depend on the size of the cluster.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.sources.store import TableStore
+from cinerank.workspace import fresh_dir
 
 # The functions below run inside Python workers; ship them with the task so
 # executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Ratings of one id that one task solves; more are cut into parts of about this size.
+PART_RATINGS = 20_000
+# Ratings per block of lists.
+BLOCK_RATINGS = 50_000
+# Numbers gathered at once while solving a batch of ids.
+_BATCH_CELLS = 1 << 22
+
+FACTORS = "setting int, id int, features array<double>"
+_SOLVED = FACTORS + ", n long, gram array<double>, moment array<double>"
+
+
+class Factors(NamedTuple):
+    """A model's two tables, ``(id, features array<double>)`` each."""
+
+    users: DataFrame
+    movies: DataFrame
+
 
 def factor_rank(factors: DataFrame) -> int:
     """Length of the factor vectors (a one-number aggregate)."""
@@ -37,104 +62,182 @@ def factor_rank(factors: DataFrame) -> int:
     return int(rank)
 
 
-def _solver(key: str, rank: int, reg: float):
-    iu = np.triu_indices(rank)
-
-    def solve(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            n = pdf["n"].to_numpy(dtype=np.float64)
-            gram = np.zeros((len(pdf), rank, rank))
-            upper = np.column_stack([pdf[f"g{i}_{j}"].to_numpy(dtype=np.float64)
-                                     for i, j in zip(*iu)])
-            gram[:, iu[0], iu[1]] = upper
-            gram[:, iu[1], iu[0]] = upper
-            gram[:, np.arange(rank), np.arange(rank)] += (reg * n)[:, None]
-            rhs = np.column_stack([pdf[f"b{i}"].to_numpy(dtype=np.float64)
-                                   for i in range(rank)])
-            x = np.linalg.solve(gram, rhs[:, :, None])[:, :, 0]
-            yield pd.DataFrame({key: pdf[key].to_numpy(dtype=np.int32), "features": list(x)})
+def rating_lists(ratings: DataFrame, key: str, other: str) -> DataFrame:
+    """``(block, id, part, parts, others, scores)``: every id's ratings, long lists in parts."""
+    rows = ratings.select(F.col(key).cast("int").alias("id"), F.col(other).cast("int").alias("other"),
+                          F.col("score").cast("double").alias("score"))
+    sizes = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    blocks = total // BLOCK_RATINGS + 1
+    parts = (F.floor(F.col("n") / PART_RATINGS) + 1).cast("int")
+    lists = (rows.join(sizes.select("id", parts.alias("parts")), "id")
+             .withColumn("part", F.pmod(F.xxhash64("other", "score"), F.col("parts")).cast("int"))
+             .groupBy("id", "part", "parts")
+             .agg(F.sort_array(F.collect_list(F.struct("other", "score"))).alias("rated")))
+    return lists.select(F.pmod(F.xxhash64("id", "part"), F.lit(blocks)).cast("int").alias("block"),
+                        "id", "parts", F.col("rated.other").alias("others"),
+                        F.col("rated.score").alias("scores"))
+
+
+def solve_batch(v: np.ndarray, y: np.ndarray, reg: float) -> np.ndarray:
+    """Solutions for ids with equally many ratings; ``v`` is ids x ratings x rank."""
+    n, rank = v.shape[1:]
+    if n < rank:
+        system = v @ v.transpose(0, 2, 1)
+        system[:, np.arange(n), np.arange(n)] += reg * n
+        weights = np.linalg.solve(system, y[:, :, None])
+        return (v.transpose(0, 2, 1) @ weights)[:, :, 0]
+    system = v.transpose(0, 2, 1) @ v
+    system[:, np.arange(rank), np.arange(rank)] += reg * n
+    return np.linalg.solve(system, v.transpose(0, 2, 1) @ y[:, :, None])[:, :, 0]
+
+
+def _solve_block(regs: Sequence[float]):
+    def solve(lists: pd.DataFrame, factors: pd.DataFrame) -> pd.DataFrame:
+        out: dict[str, list] = {name: [] for name in
+                                ("setting", "id", "features", "n", "gram", "moment")}
+
+        def put(*values):
+            for column, value in zip(out.values(), values):
+                column.append(value)
+
+        if len(lists) and len(factors):
+            setting = int(factors["setting"].iloc[0])
+            factors = factors.sort_values("id")
+            known = factors["id"].to_numpy()
+            fixed = np.stack(factors["features"].to_numpy()).astype(np.float64)
+            rank = fixed.shape[1]
+            by_length: dict[int, list] = {}
+            for row in lists.itertuples():
+                places = np.searchsorted(known, row.others)
+                usable = places < len(known)
+                usable[usable] = known[places[usable]] == np.asarray(row.others)[usable]
+                places, scores = places[usable], np.asarray(row.scores)[usable]
+                if row.parts > 1:
+                    v = fixed[places]
+                    put(setting, row.id, None, len(places), (v.T @ v).ravel(), v.T @ scores)
+                elif len(places):
+                    by_length.setdefault(len(places), []).append((row.id, places, scores))
+            for n, group in by_length.items():
+                step = max(1, _BATCH_CELLS // (n * rank + min(n, rank) ** 2))
+                for at in range(0, len(group), step):
+                    ids, places, scores = zip(*group[at:at + step])
+                    solved = solve_batch(fixed[np.stack(places)], np.stack(scores), regs[setting])
+                    for one, x in zip(ids, solved):
+                        put(setting, one, x, n, None, None)
+        return pd.DataFrame(out)
 
     return solve
 
 
+def _sum_parts(regs: Sequence[float]):
+    def merge(parts: pd.DataFrame) -> pd.DataFrame:
+        setting, one, n = int(parts["setting"].iloc[0]), parts["id"].iloc[0], parts["n"].sum()
+        moment = np.sum(np.stack(parts["moment"].to_numpy()), axis=0)
+        gram = np.sum(np.stack(parts["gram"].to_numpy()), axis=0).reshape(len(moment), -1)
+        gram[np.diag_indices(len(moment))] += regs[setting] * n
+        found = [np.linalg.solve(gram, moment)] if n else []
+        return pd.DataFrame({"setting": [setting] * len(found), "id": [one] * len(found), "features": found})
+
+    return merge
+
+
+def solve_lists(lists: DataFrame, fixed: DataFrame, regs: Sequence[float]) -> DataFrame:
+    """One half step for every setting: ``(setting, id, features)``.
+
+    ``fixed`` holds the other side's factors, ``(setting, id, features)``; ratings
+    whose other side has none are ignored.
+    """
+    spark = lists.sparkSession
+    needed = lists.select(F.col("block").alias("to"), F.explode("others").alias("id")).distinct()
+    sent = fixed.join(needed, "id").select("setting", "to", "id", "features")
+    asked = lists.withColumn("setting", F.explode(F.lit(list(range(len(regs))))))
+    path = fresh_dir(spark, "als-step")
+    (asked.groupBy("setting", "block").cogroup(sent.groupBy("setting", "to"))
+     .applyInPandas(_solve_block(regs), _SOLVED).write.parquet(path))
+    solved = spark.read.schema(_SOLVED).parquet(path)
+    merged = (solved.where("gram is not null").select("setting", "id", "n", "gram", "moment")
+              .groupBy("setting", "id").applyInPandas(_sum_parts(regs), FACTORS))
+    return solved.where("gram is null").select("setting", "id", "features").unionByName(merged)
+
+
 def solve_side(ratings: DataFrame, fixed: DataFrame, solve_key: str, other_key: str,
-               reg: float, rank: int | None = None) -> DataFrame:
+               reg: float) -> DataFrame:
     """``(solve_key, features array<double>)`` for every id with a usable rating.
 
     ``ratings`` has ``solve_key``, ``other_key`` and ``score``; ``fixed`` is the
     other side's factor table ``(id, features)``.  Ratings whose other side has
     no factor are ignored; repeated ratings count each time.
     """
-    if rank is None:
-        rank = factor_rank(fixed)
-    f = fixed.select(F.col("id").alias(other_key), F.col("features").alias("v"))
-    joined = ratings.select(solve_key, other_key, "score").join(f, other_key)
-    v = [F.col("v")[i].cast("double") for i in range(rank)]
-    terms = [(v[i] * v[j]).alias(f"g{i}_{j}") for i in range(rank) for j in range(i, rank)]
-    terms += [(v[i] * F.col("score")).alias(f"b{i}") for i in range(rank)]
-    names = [f"g{i}_{j}" for i in range(rank) for j in range(i, rank)] + \
-            [f"b{i}" for i in range(rank)]
-    sums = joined.select(solve_key, *terms).groupBy(solve_key).agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in names])
-    return sums.mapInPandas(_solver(solve_key, rank, reg),
-                            f"{solve_key} int, features array<double>")
+    solved = solve_lists(rating_lists(ratings, solve_key, other_key),
+                         fixed.select(F.lit(0).alias("setting"), "id", "features"), [reg])
+    return solved.select(F.col("id").alias(solve_key), "features")
+
+
+def alternate(ratings: DataFrame, movies: DataFrame, regs: Sequence[float], rounds: int) -> Factors:
+    """Alternate half steps from given movie factors ``(setting, id, features)``, users first.
+
+    An id without a usable rating keeps its previous factor.  Each step is
+    written once to the shared folder, so the plan does not grow and a lost
+    executor repeats one step, not the history.
+    """
+    spark = ratings.sparkSession
+
+    def settle(df: DataFrame, what: str) -> DataFrame:
+        path = fresh_dir(spark, f"als-{what}")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    users = None
+    by_user = settle(rating_lists(ratings, "uid", "mid"), "user-lists")
+    by_movie = settle(rating_lists(ratings, "mid", "uid"), "movie-lists")
+    for _ in range(rounds):
+        solved = settle(solve_lists(by_user, movies, regs), "users")
+        users = solved if users is None else solved.unionByName(
+            users.join(solved.select("setting", "id"), ["setting", "id"], "left_anti"))
+        solved = settle(solve_lists(by_movie, users, regs), "movies")
+        movies = solved.unionByName(
+            movies.join(solved.select("setting", "id"), ["setting", "id"], "left_anti"))
+    return Factors(users if users is not None else movies.limit(0), movies)
 
 
 def refine_factors(ratings: DataFrame, movie_factors: DataFrame, rounds: int = 5,
-                   reg: float = 0.1, store: TableStore | None = None) -> DataFrame:
+                   reg: float = 0.1) -> DataFrame:
     """Run ALS rounds from given movie factors: users first, then movies.
 
-    An id with no usable rating keeps its previous factor (or has none);
-    movies without a factor join once a solved user rated them.  With a
-    ``store``, each half step is written once as a scratch table and read
-    back, so the plan does not grow with the rounds and a lost executor
-    recomputes one step, not the history; earlier steps are deleted as the
-    rounds go.  Returns ``(kind, id, features array<double>)``.
+    Movies without a factor join once a solved user rated them.  Returns
+    ``(kind, id, features array<double>)``.
     """
-    rank = factor_rank(movie_factors)
-    movies = movie_factors.select("id", F.col("features").cast("array<double>").alias("features"))
-    users = None
+    start = movie_factors.select(F.lit(0).alias("setting"), "id",
+                                 F.col("features").cast("array<double>").alias("features"))
+    model = alternate(ratings, start, [reg], rounds)
+    return model.users.select(F.lit("user").alias("kind"), "id", "features").unionByName(
+        model.movies.select(F.lit("movie").alias("kind"), "id", "features"))
 
-    def settle(df: DataFrame, name: str) -> DataFrame:
-        return df if store is None else store.scratch(df, name)
-
-    # every half step reads the ratings: type them once
-    ratings = settle(ratings.select("uid", "mid", "score"), "ratings")
-    for step in range(rounds):
-        solved_u = solve_side(ratings, movies, "uid", "mid", reg, rank) \
-            .withColumnRenamed("uid", "id")
-        users = solved_u if users is None else \
-            solved_u.unionByName(users.join(solved_u.select("id"), "id", "left_anti"))
-        users = settle(users, f"users-{step}")
-        solved_m = solve_side(ratings, users, "mid", "uid", reg, rank) \
-            .withColumnRenamed("mid", "id")
-        movies = solved_m.unionByName(movies.join(solved_m.select("id"), "id", "left_anti"))
-        movies = settle(movies, f"movies-{step}")
-        if store is not None:
-            last = (f"users-{step}", f"movies-{step}")
-            store.drop_scratch(keep=last + (("ratings",) if step < rounds - 1 else ()))
-    kinds = movies.select(F.lit("movie").alias("kind"), "id", "features")
-    if users is not None:
-        kinds = users.select(F.lit("user").alias("kind"), "id", "features").unionByName(kinds)
-    return kinds
 
+def starting_factors(ratings: DataFrame, ranks: Sequence[int], seed: int) -> DataFrame:
+    """Random unit vectors per setting and movie that depend on the seed and the id only."""
+    def draw(batches):
+        for batch in batches:
+            rows = []
+            for one in batch["id"]:
+                drawn = np.abs(np.random.default_rng([seed, int(one) & 0xFFFFFFFF]).normal(size=max(ranks)))
+                rows += [(s, one, drawn[:rank] / np.linalg.norm(drawn[:rank]))
+                         for s, rank in enumerate(ranks)]
+            yield pd.DataFrame(rows, columns=["setting", "id", "features"])
 
-def train_als(ratings: DataFrame, rank: int = 150, max_iter: int = 5, reg_param: float = 0.1,
-              seed: int = 42, num_blocks: int | None = None) -> ALSModel:
-    """Explicit-feedback ALS on ``(uid, mid, score)``; no biases, no sign constraint.
+    return ratings.select(F.col("mid").cast("int").alias("id")).distinct().mapInPandas(draw, FACTORS)
 
-    The seed is always set, so refitting the same input gives the same model.
-    User and movie blocks default to twice the cluster's parallelism (at
-    least ten, at most 1024): the solve stages then use every core with two
-    waves to even out uneven blocks, instead of staying at ten tasks.
-    """
-    if num_blocks is None:
-        cores = ratings.sparkSession.sparkContext.defaultParallelism
-        num_blocks = min(max(10, 2 * cores), 1024)
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, userCol="uid", itemCol="mid",
-              ratingCol="score", implicitPrefs=False, nonnegative=False, seed=seed,
-              coldStartStrategy="drop")
-    als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
-    return als.fit(ratings.select("uid", "mid", "score"))
+
+def train_grid(ratings: DataFrame, settings: Sequence[tuple[int, float]], max_iter: int = 5,
+               seed: int = 42) -> Factors:
+    """Train every ``(rank, reg)`` setting; the tables have a ``setting`` column with its position."""
+    ranks, regs = zip(*settings)
+    return alternate(ratings, starting_factors(ratings, ranks, seed), regs, max_iter)
+
+
+def train_als(ratings: DataFrame, rank: int = 150, max_iter: int = 5, reg_param: float = 0.1,
+              seed: int = 42) -> Factors:
+    """Explicit-feedback ALS on ``(uid, mid, score)``; no biases, no sign constraint."""
+    model = train_grid(ratings, [(rank, reg_param)], max_iter, seed)
+    return Factors(model.users.drop("setting"), model.movies.drop("setting"))

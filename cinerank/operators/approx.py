@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation for distinct raters (1%: 16K
-# registers per movie at most; small counts stay exact in the sparse form).
-DISTINCT_RSD = 0.01
+# Size of a distinct-rater sketch, as a power of two; small counts take little room.
+DISTINCT_LG_SIZE = 14
 # Quantile sketch accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_raters(rating_log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_raters(rating_log: DataFrame, lg_size: int = DISTINCT_LG_SIZE) -> DataFrame:
     """``(mid, raters_estimate)``: estimated distinct users per movie.
 
     Each task keeps one sketch per movie and sketches merge in the shuffle, so
@@ -18,7 +17,7 @@ def approx_distinct_raters(rating_log: DataFrame, rsd: float = DISTINCT_RSD) ->
     Repeated rows never raise the estimate.
     """
     return rating_log.groupBy("mid").agg(
-        F.approx_count_distinct("uid", rsd).cast("double").alias("raters_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("uid", lg_size)).cast("double").alias("raters_estimate"))
 
 
 def approx_score_quantiles(rating_log: DataFrame,

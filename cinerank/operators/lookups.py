@@ -24,11 +24,11 @@ def route_key(route: Column, arg: Column) -> Column:
     """The argument of a request in canonical text form, or null when it is bad.
 
     Id routes keep ``-?digits`` within int range, written back as a plain
-    number; ``avg_score`` keeps a trimmed decimal number, written as its double;
+    number; ``avg_score`` keeps a trimmed decimal number, written as its double (minus zero as zero);
     ``gtop`` keeps any non-null label as is.
     """
     return (F.when(route.isin(*INT_ROUTES), int_arg(arg).cast("string"))
-            .when(route == "avg_score", decimal_arg(arg).cast("string"))
+            .when(route == "avg_score", (decimal_arg(arg) + F.lit(0.0)).cast("string"))
             .when(route == "gtop", arg))
 
 

@@ -14,8 +14,6 @@ from cinerank.operators import als, evaluate, factors
 from cinerank.operators.ranking import flatten_ranked, nest_ranked
 from cinerank.plans.inputs import catalog, loaded_ratings, ratings
 from cinerank.sources import raw
-from cinerank.sources.store import TableStore
-from cinerank.workspace import fresh_dir
 
 TOP_K = 20
 
@@ -129,9 +127,7 @@ def als_iterations_from_given(spark: SparkSession, data_dir: str, rounds: int =
                               reg: float = 0.1) -> DataFrame:
     """Five ALS rounds over the loaded ratings, starting from the stored movie factors.
 
-    Each half step is written once under the shared folder; the final factors
-    are read from the last two steps' tables.
+    Each half step is written once under the shared folder.
     """
-    store = TableStore(spark, fresh_dir(spark, "als-rounds"))
     return als.refine_factors(loaded_ratings(spark, data_dir),
-                              raw.movie_factors(spark, data_dir), rounds, reg, store)
+                              raw.movie_factors(spark, data_dir), rounds, reg)

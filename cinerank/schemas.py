@@ -33,6 +33,8 @@ RAW_RATING_LOG = T.StructType([
     T.StructField("rated_at", T.StringType()),
 ])
 
+RAW_PREMIERE_RATINGS = T.StructType(RAW_RATING_LOG.fields[:3])
+
 RAW_TAG_LOG = T.StructType([
     T.StructField("uid", T.LongType()),
     T.StructField("mid", T.LongType()),
@@ -60,6 +62,7 @@ RAW_MOVIE_FACTORS = T.StructType([
 RAW_TABLES = {
     "movie_catalog": RAW_MOVIE_CATALOG,
     "rating_log": RAW_RATING_LOG,
+    "premiere_ratings": RAW_PREMIERE_RATINGS,
     "tag_log": RAW_TAG_LOG,
     "api_requests": RAW_API_REQUESTS,
     "user_factors": RAW_USER_FACTORS,

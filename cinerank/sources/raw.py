@@ -40,6 +40,10 @@ def rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "rating_log")
 
 
+def premiere_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, "premiere_ratings")
+
+
 def tag_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "tag_log")
 

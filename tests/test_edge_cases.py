@@ -162,7 +162,7 @@ def test_als_learns_a_planted_matrix(spark):
     train, test = evaluate.train_test(df)
     model = train_als(train, rank=3, max_iter=10, reg_param=0.01)
     known = evaluate.known_pairs(test, train)
-    err = evaluate.rmse(model.transform(known)).first().rmse
+    err = evaluate.rmse(evaluate.actual_vs_predicted(known, model.users, model.movies)).first().rmse
     base = evaluate.global_mean_rmse(train, known).first().rmse
     assert err < 0.5 * base
 
@@ -188,8 +188,8 @@ def test_norm_pruned_scoring_is_exact_across_groups(spark):
     assert got == sorted(want)
 
 
-def test_candidate_pairs_blocked_form_matches_listed_form(spark, tables):
+def test_candidate_pairs_do_not_depend_on_the_blocks(spark, tables):
     _, r, _ = tables
-    listed = sorted(tuple(x) for x in recommend.candidate_pairs(r).collect())
-    blocked = sorted(tuple(x) for x in recommend.candidate_pairs(r, max_listed_users=1).collect())
-    assert listed == blocked and len(listed) == 3 * 5
+    one = sorted(tuple(x) for x in recommend.candidate_pairs(r).collect())
+    many = sorted(tuple(x) for x in recommend.candidate_pairs(r, users_per_block=1).collect())
+    assert one == many and len(one) == 3 * 5

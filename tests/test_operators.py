@@ -92,3 +92,10 @@ def test_csv_round_trip_with_inferred_types(spark):
     assert dict(back.dtypes)["userId"] == "int"
     assert sorted(tuple(r) for r in back.select("userId", "movieId", "tag").collect()) == \
         sorted((u, m, t) for u, m, t, _ in rows)
+
+
+def test_few_distinct_raters_are_estimated_within_two(spark):
+    from cinerank.operators.approx import approx_distinct_raters
+    log = spark.range(20_000 * 95).selectExpr("id div 95 as mid", "xxhash64(id) as uid")
+    worst = approx_distinct_raters(log).selectExpr("max(abs(raters_estimate - 95))").first()[0]
+    assert worst <= 2

@@ -21,7 +21,7 @@ def planted(spark):
 
 def test_tuning_grid_has_one_best_row(planted):
     train, test = evaluate.train_test(planted)
-    grid = recommend.tune_als(train, test, ranks=(2, 3), reg_params=(1.0, 0.01), parallelism=2)
+    grid = recommend.tune_als(train, test, ranks=(2, 3), reg_params=(1.0, 0.01))
     rows = grid.collect()
     assert [(r["rank"], r.reg_param) for r in rows] == [(2, 1.0), (2, 0.01), (3, 1.0), (3, 0.01)]
     assert all(r.rmse is not None and r.rmse >= 0 for r in rows)
@@ -43,3 +43,36 @@ def test_recommendations_keep_their_laws(spark):
     rated = spark.read.parquet(f"{d}/rating_log.parquet").where(
         (F.col("uid") < 30800) & F.col("score").isNotNull()).select("mid").distinct().toPandas()
     assert set(flat.mid) <= set(rated.mid)
+
+
+def test_hot_movie_is_solved_in_parts(spark, monkeypatch):
+    """A movie with a third of all ratings, cut into parts: same optimum, whatever the partitioning."""
+    from cinerank.operators import als
+    monkeypatch.setattr(als, "PART_RATINGS", 50)
+    monkeypatch.setattr(als, "BLOCK_RATINGS", 100)
+    rng = np.random.default_rng(2)
+    cells = [(u, 356 if rng.random() < 0.34 else int(rng.integers(40)), float(rng.integers(1, 11)) / 2)
+             for u in rng.integers(300, size=1200).tolist()]
+    ratings = spark.createDataFrame(cells, "uid int, mid int, score double")
+    model = als.train_als(ratings, rank=8, max_iter=2)
+    users = {r.id: np.array(r.features) for r in model.users.collect()}
+    movies = {r.id: np.array(r.features) for r in model.movies.collect()}
+    assert set(users) == {u for u, _, _ in cells} and set(movies) == {m for _, m, _ in cells}
+    for mid, found in movies.items():
+        x = np.array([users[u] for u, m, _ in cells if m == mid])
+        y = np.array([s for _, m, s in cells if m == mid])
+        best = np.linalg.solve(x.T @ x + 0.1 * len(y) * np.eye(8), x.T @ y)
+        np.testing.assert_allclose(found, best, rtol=1e-8, atol=1e-10)
+    again = als.train_als(ratings.repartition(13).orderBy("score"), rank=8, max_iter=2)
+    for r in again.movies.collect():
+        np.testing.assert_allclose(r.features, movies[r.id], rtol=1e-9, atol=1e-12)
+
+
+def test_holdout_counts_are_exact(spark):
+    d = sf_dir("sf0.001")
+    found = recommend_jobs.als_holdout_evaluation(spark, d).first()
+    train, test = evaluate.train_test(recommend_jobs.loaded_ratings(spark, d))
+    known = evaluate.known_pairs(test, train)
+    expected = evaluate.global_mean_rmse(train, known).first()
+    assert found.n == expected.n > 0
+    assert found.baseline_rmse == pytest.approx(expected.rmse) and found.rmse > 0

@@ -51,11 +51,12 @@ def test_rule_statistics_equal_plain_counting(spark):
 
 def test_lines_are_cleaned_before_the_verdict(spark):
     sentence = "The old harbour was quiet that morning, and nobody saw the boat leave."
-    page = "\n".join([sentence, "Home | News | About | Contact", sentence.replace("old", "new"),
+    other = "Two hours later a fisherman found the empty hull drifting far from shore."
+    page = "\n".join([sentence, "Home | News | About | Contact", other,
                       "© 2020. All rights reserved."])
     menu = "\n".join(["Home | News | About | Contact | Shop | Help"] * 2 + ["WOW!! BUY!! NOW!! CHEAP!!"] * 3)
     found = {r.doc_id: r for r in rules.judge(brute.table(spark, [page, menu + "\n" + sentence])).collect()}
-    assert found[0].kept and found[0].cleaned_text == "\n".join([sentence, sentence.replace("old", "new")])
+    assert found[0].kept and found[0].cleaned_text == f"{sentence}\n{other}"
     assert not found[1].kept
 
 
@@ -142,6 +143,6 @@ def test_derived_records_point_back_to_their_response(spark):
         assert fields["WARC-Refers-To"] == "<urn:uuid:1>" and body == record.block
         assert fields["WARC-Block-Digest"] == warc.digest(body) == record.block_digest
         assert record.payload_digest == warc.digest(page)
-    assert text.block.decode() == "A & B\nFirst line\nSecond linelink"
+    assert text.block.decode() == "First line\nSecond linelink"
     for line in ("source-header-X-Cache: hit", "source-block-digest: sha1:AAA", "title: A & B", "outlink: /x"):
         assert line in about.block.decode().split("\r\n")

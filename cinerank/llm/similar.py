@@ -22,7 +22,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.components import connected_components
@@ -121,8 +121,8 @@ def sketch(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 def leaders(keys: DataFrame) -> DataFrame:
     """``(leader, doc)`` for every list of two or more sets, from ``(key, doc)`` rows."""
-    sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    lists = settle(keys.join(sizes, "key"), "lists")
+    size = F.count(F.lit(1)).over(Window.partitionBy("key"))
+    lists = settle(keys.withColumn("n", size).where("n > 1"), "lists")
     shared = lists.groupBy("doc").agg(F.sum("n").alias("shared"))
     ranked = lists.join(shared, "doc")
     best = ranked.groupBy("key").agg(F.max_by("doc", F.struct("shared", -F.col("doc"))).alias("leader"))
@@ -224,7 +224,7 @@ def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     one_each = classes.select("set_digest", "doc")
     keys = (sets.where("size(keys) > 0").withColumnRenamed("doc_id", "doc")
             .join(one_each, ["set_digest", "doc"], "left_semi")
-            .select("doc", F.explode("keys").alias("key")).distinct())
+            .select("doc", F.explode("keys").alias("key")))
     groups = connected_components(similar_links(docs, keys, size, percent))
     known = (classes.join(groups, classes["doc"] == groups["node"], "left")
              .where("copies > 1 or component is not null")

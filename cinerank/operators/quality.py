@@ -11,7 +11,8 @@ def repeated_rating_pairs(rating_log: DataFrame) -> DataFrame:
     Whole rows are deduplicated first (``groupBy`` treats nulls as equal), then
     folded per pair, so ``n_exact`` = rows minus distinct whole rows.
     """
-    whole = rating_log.groupBy("uid", "mid", "score", "rated_at").agg(F.count(F.lit(1)).alias("n"))
+    # dealt out by the pair once, both groupings need no further shuffle
+    whole = rating_log.repartition("uid", "mid").groupBy("uid", "mid", "score", "rated_at").agg(F.count(F.lit(1)).alias("n"))
     pairs = whole.groupBy("uid", "mid").agg(
         F.sum("n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),

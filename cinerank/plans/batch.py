@@ -11,9 +11,9 @@ from cinerank.operators.base import catalog_rows, movie_stats
 from cinerank.operators.ranking import nest_ranked
 from cinerank.plans.ingest import CLEAN_UID_AT_MOST, open_store, store_base_tables
 from cinerank.sources import raw
-from cinerank.sources.csv import write_csv
+from cinerank.sources.csv import read_csv_inferred, write_csv
 from cinerank.sources.store import TableStore
-from cinerank.workspace import fresh_dir
+from cinerank.workspace import fresh_dir, source_root
 
 # Ratings dated before this day form the stored state of the incremental
 # merge example; every other rating is the new batch.
@@ -65,8 +65,8 @@ def full_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = store.read("ratings_by_uid", schemas.RATINGS)
     flat = recommend.recommend_for_users(loaded)
     store.write(nest_ranked(flat, "uid", ["mid", "score"]), "user_recs")
-    steps = [("clean", "rating_file", spark.read.csv(clean_ratings, header=True).count()),
-             ("clean", "tag_file", spark.read.csv(clean_tags, header=True, multiLine=True).count())]
+    steps = [("clean", "rating_file", read_csv_inferred(spark, clean_ratings).count()),
+             ("clean", "tag_file", read_csv_inferred(spark, clean_tags).count())]
     for name in ["movies", "ratings_by_uid", "ratings_by_mid", "ratings_quarantine",
                  "tags_by_uid", "tags_by_mid", "tags_quarantine"]:
         steps.append(("load", name, store.read(name).count()))
@@ -82,7 +82,7 @@ def incremental_statistics_merge(spark: SparkSession, data_dir: str) -> DataFram
     The later batch is offered twice; the ledger makes the second merge a
     no-op, so the result equals totals over all scored ratings.
     """
-    store = open_store(spark, "incremental-merge")
+    store = TableStore(spark, source_root(spark, "incremental-merge", data_dir))
     log = raw.rating_log(spark, data_dir).where(F.col("score").isNotNull())
     early = F.coalesce(local_date(F.col("rated_at")) < F.lit(MERGE_SPLIT_DAY).cast("date"),
                        F.lit(False))

@@ -6,6 +6,7 @@ Only a local session without that setting gets a fresh folder of its own,
 which keeps tests and single-machine runs self-contained.
 """
 
+import hashlib
 import tempfile
 import uuid
 
@@ -40,3 +41,8 @@ def store_root(spark: SparkSession, job: str) -> str:
     """The table store a job writes to: the configured one, else a fresh folder."""
     configured = spark.conf.get(STORE_ROOT_CONF, None)
     return configured.rstrip("/") if configured else fresh_dir(spark, f"store-{job}")
+
+
+def source_root(spark: SparkSession, job: str, source: str) -> str:
+    """A job's store for one source, so that progress over one log never meets another's."""
+    return f"{store_root(spark, job)}/source-{hashlib.sha1(source.encode()).hexdigest()[:12]}"

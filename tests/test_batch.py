@@ -100,3 +100,14 @@ def test_stored_tables_have_their_record_types(spark):
         got = [(f.name, f.dataType.simpleString()) for f in stored.schema.fields]
         assert got == [(f.name, f.dataType.simpleString()) for f in schema.fields], name
         assert stored.count() > 0, name
+
+
+def test_merging_two_logs_in_one_store_keeps_them_apart(spark, tmp_path):
+    spark.conf.set("spark.cinerank.store.root", str(tmp_path))
+    try:
+        for sf in ("sf0.001", "sf0.01"):
+            merged = batch.incremental_statistics_merge(spark, sf_dir(sf)).agg({"count": "sum"}).first()[0]
+            log = spark.read.parquet(f"{sf_dir(sf)}/rating_log.parquet")
+            assert merged == log.where("score is not null").count()
+    finally:
+        spark.conf.unset("spark.cinerank.store.root")

@@ -89,11 +89,11 @@ def test_movies_at_avg_and_genre_lookup_are_exact(spark, tables):
     assert [(x.req_id, x.mid) for x in top.collect()] == [(3, 2)]
 
 
-def test_reference_parity_cases(spark):
-    pairs = spark.createDataFrame([(1, 1), (2, 2), (2, 1), (3, 4), (4, 2), (4, 3)], "uid int, mid int")
-    assert ingest.filter_id_at_most(pairs, 2).count() == 3
-    text = spark.createDataFrame([(1, 1, "a,b,c,d")], "uid int, mid int, str string")
-    assert ingest.replace_commas_in(text, 2).first().str == "a b c d"
+def test_cleaning_keeps_the_bound_and_replaces_every_comma(spark):
+    pairs = spark.createDataFrame([(-5, 9), (7, 1), (None, 3), (8, 2), (7, 7)], "uid int, mid int")
+    assert sorted(r.uid for r in ingest.filter_id_at_most(pairs, 7).collect()) == [-5, 7, 7]
+    text = spark.createDataFrame([(4, 6, ",slow,, but good,")], "uid int, mid int, str string")
+    assert ingest.replace_commas_in(text, 2).first().str == " slow   but good "
 
 
 DATES = [

@@ -31,12 +31,12 @@ def test_text_loaders_keep_quoted_commas(spark):
 
 
 def test_text_loaders_type_ratings_and_tags(spark):
-    r = read_rating_lines(spark, write_text(["30000,10,3.0,1996/5/31  12:56:00 AM", "30001,x,4.0,"]))
+    r = read_rating_lines(spark, write_text(["41007,77,4.5,2003/11/2  8:15:09 PM", "41008,x,4.0,"]))
     got = r.orderBy("uid").collect()
-    assert got[0].asDict() == {"uid": 30000, "mid": 10, "score": 3.0, "rated_at": "1996/5/31  12:56:00 AM"}
+    assert got[0].asDict() == {"uid": 41007, "mid": 77, "score": 4.5, "rated_at": "2003/11/2  8:15:09 PM"}
     assert got[1].mid is None and got[1].rated_at is None
-    t = read_tag_lines(spark, write_text(['18,4141,"Mark Waters, again",2009/4/24  6:19:40 PM']))
-    assert t.first().tag == "Mark Waters, again"
+    t = read_tag_lines(spark, write_text(['52,903,"slow start, great end",2011/7/3  9:02:11 AM']))
+    assert t.first().tag == "slow start, great end"
     assert r.schema == schemas.RAW_RATING_LOG
 
 

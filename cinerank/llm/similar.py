@@ -4,9 +4,10 @@ Two documents link when the Jaccard similarity of their shingle sets reaches
 a threshold.  Three relations between sets keep the join exact and small:
 
 * **Skipping by position.**  Shingles are ordered by hash and the order is cut
-  into more position blocks than two linked sets can differ in shingles, so
-  linked sets agree in at least one whole block.  The index lists sets by block
-  content; all lists a set shares nothing with are skipped.
+  into half as many position blocks again as two linked sets can differ in
+  shingles, so linked sets agree in at least a third of the blocks.  The index
+  lists sets by block content.  All lists a set shares nothing with are
+  skipped, and so are its most frequent ones, up to that third.
 * **Answers from a similar set.**  Members of a list are compared with one
   leader only, the set found in the most lists.  What a member adds to and
   lacks from the leader decides its link with the leader, and two members are
@@ -31,6 +32,8 @@ from cinerank.llm.words import ascii_words, settle, utf8
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
+PARTS = pa.list_(pa.struct({"skip": pa.int32(), "keys": pa.list_(pa.int64())}))
+
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a multiply-and-shift finaliser)."""
@@ -68,28 +71,33 @@ class BlockIndex:
         """How many shingles a linked set can differ in from a set not larger than it."""
         return size * (100 - self.percent) // self.percent
 
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
+    def keys(self, shingles: np.ndarray) -> list[dict]:
+        """``{"skip": s, "keys": [...]}`` per block count.
+
+        Linked sets share so many of the keys that they still share one when
+        each set leaves out its ``skip`` most frequent keys.
+        """
         size = len(shingles)
         if not self.most_different(size):
-            return np.empty(0, np.int64)  # only equal sets can link
+            return []  # only equal sets can link
         smallest = -(-size * self.percent // 100)
         first = int(np.searchsorted(self.edges, smallest, "right")) - 1
         last = int(np.searchsorted(self.edges, size, "right")) - 1
         out = []
         for level in range(first, last + 1):
             most = self.most_different(self.edges[level + 1] - 1)
-            spare = most // 64
-            blocks = most + 1 + spare
+            blocks = most + 1 + most // 2
             block = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
             starts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
             content = np.add.reduceat(mixed(shingles + _ODD[0]), starts)
-            out.append(mixed(content + (block[starts] + np.uint64(1)) * _ODD[1]) + np.uint64(level))
-            if blocks - len(starts) > spare:
+            keys = mixed(content + (block[starts] + np.uint64(1)) * _ODD[1]) + np.uint64(level)
+            out.append({"skip": max(len(starts) - most - 1, 0), "keys": keys.view(np.int64)})
+            if len(starts) <= most:
                 # So many empty blocks that a linked set might agree in these
                 # alone; it then has as many, and both share a rare prefix.
-                prefix = shingles[:size - smallest + 1]
-                out.append(mixed(prefix ^ _ODD[2]) + np.uint64(level))
-        return np.unique(np.concatenate(out)).view(np.int64)
+                prefix = mixed(shingles[:size - smallest + 1] ^ _ODD[2]) + np.uint64(level)
+                out.append({"skip": 0, "keys": prefix.view(np.int64)})
+        return out
 
 
 def list_column(arrays: list[np.ndarray]) -> pa.Array:
@@ -100,7 +108,7 @@ def list_column(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def sketch(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(doc_id, n_shingles, set_digest, keys)``; the digest is null for an empty set."""
+    """``(doc_id, n_shingles, set_digest, parts)``; the digest is null for an empty set."""
     index = BlockIndex(percent)
 
     def run(batches):
@@ -113,16 +121,24 @@ def sketch(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     "n_shingles": pa.array(map(len, sets), pa.int64()),
                     "set_digest": pa.array([xxhash.xxh3_128_digest(s) if len(s) else None
                                             for s in sets], pa.binary()),
-                    "keys": list_column([index.keys(s) for s in sets])})
+                    "parts": pa.array([index.keys(s) for s in sets], PARTS)})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_digest binary, keys array<long>")
+        run, "doc_id long, n_shingles long, set_digest binary, "
+             "parts array<struct<skip: int, keys: array<long>>>")
 
 
 def leaders(keys: DataFrame) -> DataFrame:
-    """``(leader, doc)`` for every list of two or more sets, from ``(key, doc)`` rows."""
+    """``(leader, doc)`` for every list of two or more sets, from ``(doc, part, skip, key)`` rows.
+
+    Every set leaves its most frequent lists, such as those of a passage that
+    many documents hold; a set alone in most of its lists leaves all others.
+    """
     size = F.count(F.lit(1)).over(Window.partitionBy("key"))
-    lists = settle(keys.withColumn("n", size).where("n > 1"), "lists")
+    place = F.row_number().over(Window.partitionBy("doc", "part").orderBy(F.desc("n"), "key"))
+    kept = (keys.withColumn("n", size).where("n > 1")
+            .withColumn("place", place).where("place > skip").select("key", "doc"))
+    lists = settle(kept.withColumn("n", size).where("n > 1"), "lists")
     shared = lists.groupBy("doc").agg(F.sum("n").alias("shared"))
     ranked = lists.join(shared, "doc")
     best = ranked.groupBy("key").agg(F.max_by("doc", F.struct("shared", -F.col("doc"))).alias("leader"))
@@ -222,9 +238,10 @@ def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     classes = settle(sets.where("set_digest is not null and doc_id is not null").groupBy("set_digest")
                      .agg(F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("copies")), "set-classes")
     one_each = classes.select("set_digest", "doc")
-    keys = (sets.where("size(keys) > 0").withColumnRenamed("doc_id", "doc")
+    keys = (sets.where("size(parts) > 0").withColumnRenamed("doc_id", "doc")
             .join(one_each, ["set_digest", "doc"], "left_semi")
-            .select("doc", F.explode("keys").alias("key")))
+            .select("doc", F.posexplode("parts").alias("part", "keys"))
+            .select("doc", "part", "keys.skip", F.explode("keys.keys").alias("key")))
     groups = connected_components(similar_links(docs, keys, size, percent))
     known = (classes.join(groups, classes["doc"] == groups["node"], "left")
              .where("copies > 1 or component is not null")

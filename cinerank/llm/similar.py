@@ -9,11 +9,11 @@ a threshold.  Three relations between sets keep the join exact and small:
   lists sets by block content.  All lists a set shares nothing with are
   skipped, and so are its most frequent ones, up to that third.
 * **Answers from a similar set.**  Members of a list are compared with one
-  leader only, the set found in the most lists.  What a member adds to and
+  leader only, the set that shares the most lists with others.  What a member adds to and
   lacks from the leader decides its link with the leader, and two members are
   compared through these small differences instead of their whole sets.
-* **Known answers.**  Members that both link with the leader are in one group
-  already and are not compared again.
+* **Known answers.**  Links with leaders are joined into groups first; members
+  of one group are not compared again.
 
 Sets that are equal are one class from the start, so copies cost one row each.
 """
@@ -100,6 +100,15 @@ class BlockIndex:
         return out
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """256 bits: whether a set holds an odd number of shingles at each of 256 places.
+
+    Two sets differ in at least as many shingles as these bits differ.
+    """
+    odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def list_column(arrays: list[np.ndarray]) -> pa.Array:
     """Arrays of 64-bit values as one column of signed integers."""
     offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
@@ -135,20 +144,20 @@ def leaders(keys: DataFrame) -> DataFrame:
     many documents hold; a set alone in most of its lists leaves all others.
     """
     size = F.count(F.lit(1)).over(Window.partitionBy("key"))
+    shared = F.sum("n").over(Window.partitionBy("doc"))
     place = F.row_number().over(Window.partitionBy("doc", "part").orderBy(F.desc("n"), "key"))
-    kept = (keys.withColumn("n", size).where("n > 1")
-            .withColumn("place", place).where("place > skip").select("key", "doc"))
-    lists = settle(kept.withColumn("n", size).where("n > 1"), "lists")
-    shared = lists.groupBy("doc").agg(F.sum("n").alias("shared"))
-    ranked = lists.join(shared, "doc")
-    best = ranked.groupBy("key").agg(F.max_by("doc", F.struct("shared", -F.col("doc"))).alias("leader"))
+    kept = (keys.withColumn("n", size).where("n > 1").withColumn("shared", shared)
+            .withColumn("place", place).where("place > skip"))
+    lists = settle(kept.select("key", "doc", "shared", F.count(F.lit(1)).over(Window.partitionBy("key"))
+                               .alias("n")).where("n > 1").drop("n"), "lists")
+    best = lists.groupBy("key").agg(F.max_by("doc", F.struct("shared", -F.col("doc"))).alias("leader"))
     return settle(lists.join(best, "key").select("leader", "doc").distinct(), "leaders")
 
 
 def differences(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """What each member adds to its leader's set and what it lacks.
 
-    ``(leader, doc, n, n_leader, added, missing)``, from the texts of the
+    ``(leader, doc, n, n_leader, added, missing, parity)``, from the texts of the
     documents named in ``pairs`` only.
     """
     members = pairs.groupBy("doc").agg(F.collect_set("leader").alias("leaders"))
@@ -170,20 +179,22 @@ def differences(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
 
     def compare(batches):
         for batch in batches:
-            added, missing = [], []
+            added, missing, bits = [], [], []
             for own, whole in zip(batch.column("shingles"), batch.column("whole")):
-                own, whole = own.values.to_numpy(), whole.values.to_numpy()
+                own, whole = (x.values.to_numpy().view(np.uint64) for x in (own, whole))
                 added.append(np.setdiff1d(own, whole, assume_unique=True))
                 missing.append(np.setdiff1d(whole, own, assume_unique=True))
+                bits.append(parity(np.concatenate((added[-1], missing[-1]))))
             yield pa.RecordBatch.from_pydict({
                 "leader": batch.column("leader"), "doc": batch.column("doc"),
                 "n": pa.array([len(x) for x in batch.column("shingles")], pa.int64()),
                 "n_leader": pa.array([len(x) for x in batch.column("whole")], pa.int64()),
-                "added": list_column(added), "missing": list_column(missing)})
+                "added": list_column(added), "missing": list_column(missing),
+                "parity": list_column(bits)})
 
     return settle(rows.where("leader <> doc").join(led, "leader").mapInArrow(
         compare, "leader long, doc long, n long, n_leader long, "
-                 "added array<long>, missing array<long>"), "differences")
+                 "added array<long>, missing array<long>, parity array<long>"), "differences")
 
 
 def similar_links(docs: DataFrame, keys: DataFrame, size: int, percent: int) -> DataFrame:
@@ -196,22 +207,31 @@ def similar_links(docs: DataFrame, keys: DataFrame, size: int, percent: int) ->
         "linked", F.expr(links("(size(added) + size(missing))", "n + n_leader")))
     direct = found.where("linked").select(F.col("leader").alias("a"), F.col("doc").alias("b"))
 
-    # Two members of which one at least doesn't link with the leader: if they
-    # link, their differences overlap so much that they share an entry among
-    # the first few, what they add coming before what they lack.
-    open_lists = found.where("not linked").select("leader").distinct()
+    # Members of one group so far need no comparison.  Of two members of
+    # different groups one at least doesn't link with the leader: if they link,
+    # their differences overlap so much that they share an entry among the
+    # first few, what they add coming before what they lack.
+    groups = settle(connected_components(direct), "groups")
+    group = F.coalesce("component", "doc").alias("group")
+    members = (found.select("leader", "doc").join(groups, F.col("doc") == F.col("node"), "left")
+               .select("leader", "doc", group))
+    open_lists = (members.groupBy("leader").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                  .where("low < high").select("leader"))
     reach = F.expr(f"cast(n * {100 - percent} div {percent} as int) + 1")
     entries = (found.join(open_lists, "leader", "left_semi")
-               .select("leader", "doc", "n", "linked", F.size("added").alias("more"),
+               .join(groups, F.col("doc") == F.col("node"), "left")
+               .select("leader", "doc", "n", "parity", group, F.size("added").alias("more"),
                        F.size("missing").alias("less"),
                        F.posexplode(F.slice(F.concat("added", "missing"), F.lit(1), reach))
                        .alias("place", "entry"))
                .withColumn("is_added", F.expr("place < more")).drop("place"))
     a, b = entries.alias("a"), entries.alias("b")
     close = links("(a.more + b.more + abs(a.less - b.less))", "a.n + b.n")
+    near = links("(" + " + ".join(f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(4)) + ")",
+                  "a.n + b.n")
     pairs = (a.join(b, F.expr(
         "a.leader = b.leader and a.entry = b.entry and a.doc < b.doc "
-        f"and not (a.linked and b.linked) and (a.is_added or {close})"))
+        f"and a.group <> b.group and {near} and (a.is_added or {close})"))
         .select("a.leader", F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct())
     one = found.select("leader", F.col("doc").alias("a"), F.col("n").alias("na"),
                        F.concat("added", "missing").alias("da"))
@@ -220,7 +240,7 @@ def similar_links(docs: DataFrame, keys: DataFrame, size: int, percent: int) ->
     derived = (pairs.join(one, ["leader", "a"]).join(two, ["leader", "b"])
                .where(links("(size(da) + size(db) - 2 * size(array_intersect(da, db)))", "na + nb"))
                .select("a", "b"))
-    return direct.unionByName(derived)
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(derived)
 
 
 def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,16 +26,35 @@ def test_large_group_of_edited_copies(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute.similar_groups(rows)
 
 
-def test_block_index_keys_meet_for_every_linked_pair():
-    rng, index = random.Random(9), similar.BlockIndex(90)
-    for n in (9, 11, 20, 60, 150, 700, 3000):
-        for _ in range(30):
+def left_over(parts, frequency):
+    """Keys of a set without its most frequent ones, under any common order."""
+    return {key for part in parts
+            for key in sorted(part["keys"].tolist(), key=frequency, reverse=True)[part["skip"]:]}
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_meet_without_their_most_frequent_keys(percent):
+    rng, index, linked = random.Random(9), similar.BlockIndex(percent), 0
+    for n in (5, 9, 11, 20, 60, 150, 700, 3000):
+        for trial in range(30):
             text = brute.prose(rng, n + 2, 10 ** 6)
-            near = brute.edited(rng, text, rng.randrange(1, max(2, n // 50)))
+            near = brute.edited(rng, text, rng.randrange(1, max(2, n // 30)))
             one, two = (similar.shingle_set(t.encode(), 3) for t in (text, near))
             both = len(set(one) & set(two))
-            if 100 * both >= 90 * (len(one) + len(two) - both):
-                assert set(index.keys(one)) & set(index.keys(two)) or list(one) == list(two)
+            if 100 * both >= percent * (len(one) + len(two) - both) and list(one) != list(two):
+                linked += 1
+                for salt in range(5):
+                    left = [left_over(index.keys(x), lambda key: hash((key, salt))) for x in (one, two)]
+                    assert left[0] & left[1]
+    assert linked > 50
+
+
+def test_parity_bits_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(4)
+    for n in (0, 3, 40, 2000):
+        one, two = (np.unique(rng.integers(0, 3 * n + 1, n).astype(np.uint64)) for _ in range(2))
+        bits = similar.parity(one) ^ similar.parity(two)
+        assert sum(int(x).bit_count() for x in bits.view(np.uint64)) <= len(np.setxor1d(one, two))
 
 
 def test_components_of_a_long_chain(spark):

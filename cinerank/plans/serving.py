@@ -12,13 +12,19 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.api_requests(spark, data_dir)
 
 
+def requested_ratings(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
+    """Ratings of the movies that valid requests of a route name: only these need aggregating."""
+    asked = lookups.id_requests(_requests(spark, data_dir), route, "mid").select("mid").distinct()
+    return ratings(spark, data_dir).join(asked, "mid", "left_semi")
+
+
 def lookup_rating_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = stats.rating_counts(ratings(spark, data_dir), catalog(spark, data_dir))
+    counts = stats.rating_counts(requested_ratings(spark, data_dir, "rate"), catalog(spark, data_dir))
     return lookups.lookup_by_movie(_requests(spark, data_dir), "rate", counts)
 
 
 def lookup_average_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    means = stats.average_scores(ratings(spark, data_dir), catalog(spark, data_dir))
+    means = stats.average_scores(requested_ratings(spark, data_dir, "avg"), catalog(spark, data_dir))
     return lookups.lookup_by_movie(_requests(spark, data_dir), "avg", means)
 
 

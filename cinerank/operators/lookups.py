@@ -73,7 +73,7 @@ def lookup_user_recs(requests: DataFrame, titled_recs: DataFrame) -> DataFrame:
 
 
 def result_sizes(counts: DataFrame, averages: DataFrame, genre_top: DataFrame,
-                 titled_recs: DataFrame, catalog: DataFrame,
+                 user_recs: DataFrame, catalog: DataFrame,
                  at_avg_limit: int = AT_AVG_LIMIT) -> DataFrame:
     """``(route, key, n)``: how many rows each route returns for each key it can hit.
 
@@ -91,7 +91,7 @@ def result_sizes(counts: DataFrame, averages: DataFrame, genre_top: DataFrame,
             .unionByName(sizes("avg", averages, F.col("mid").cast("string")))
             .unionByName(at_avg)
             .unionByName(sizes("gtop", genre_top, F.col("genre")))
-            .unionByName(sizes("user", titled_recs, F.col("uid").cast("string")))
+            .unionByName(sizes("user", user_recs, F.col("uid").cast("string")))
             .unionByName(sizes("movie", catalog, F.col("mid").cast("string"))))
 
 

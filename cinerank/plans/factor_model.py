@@ -51,9 +51,11 @@ def factor_counts(spark: SparkSession, data_dir: str) -> tuple[int, int]:
     return raw.user_factors(spark, data_dir).count(), raw.movie_factors(spark, data_dir).count()
 
 
-def user_top_k_from_factors(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    _, users, movies = scored_model(spark, data_dir)
-    return factors.top_k_by_dot(users, movies, k, sizes=factor_counts(spark, data_dir))
+def user_top_k_from_factors(spark: SparkSession, data_dir: str, k: int = TOP_K,
+                            only_users: DataFrame | None = None) -> DataFrame:
+    _, users, movies = scored_model(spark, data_dir, only_users)
+    sizes = factor_counts(spark, data_dir) if only_users is None else None
+    return factors.top_k_by_dot(users, movies, k, sizes=sizes)
 
 
 def approx_user_recs(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
@@ -71,8 +73,21 @@ def flatten_user_recs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_user_recs(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """The first ``n`` users by id with their lists."""
-    return user_recs_nested(spark, data_dir).orderBy("uid").limit(n)
+    """The first ``n`` users by id with their lists.
+
+    Users are scored in id order until ``n`` of them have a list; a user
+    without any positive score has none.
+    """
+    n_users, n_movies = factor_counts(spark, data_dir)
+    _, users, movies = scored_model(spark, data_dir)
+    scored = n
+    while True:
+        scored *= 2
+        first = users.orderBy("id").limit(scored)
+        flat = factors.top_k_by_dot(first, movies, TOP_K, sizes=(scored, n_movies))
+        lists = nest_ranked(flat, "uid", ["mid", "score"])
+        if scored >= n_users or lists.count() >= n:
+            return lists.orderBy("uid").limit(n)
 
 
 def least_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +98,7 @@ def least_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def titled_top_k(spark: SparkSession, data_dir: str, k: int = TOP_K,
                  only_users: DataFrame | None = None) -> DataFrame:
     """Flat ``(uid, rank, mid, name, score)``: recommendations with titles, null if uncatalogued."""
-    _, users, movies = scored_model(spark, data_dir, only_users)
-    sizes = factor_counts(spark, data_dir) if only_users is None else None
-    flat = factors.top_k_by_dot(users, movies, k, sizes=sizes)
+    flat = user_top_k_from_factors(spark, data_dir, k, only_users)
     return flat.join(least_titles(spark, data_dir), "mid", "left") \
         .select("uid", "rank", "mid", "name", "score")
 

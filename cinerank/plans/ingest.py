@@ -10,6 +10,7 @@ a half-replaced store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinerank import schemas
 from cinerank.operators import ingest, quality
@@ -59,32 +60,38 @@ def _copy_of(name: str):
     return lambda staged: staged[name]
 
 
-def rating_tables(spark: SparkSession, data_dir: str, store: TableStore) -> dict:
+def rating_tables(rating_log: DataFrame, store: TableStore) -> dict:
     """Stored ratings (two layouts) and quarantine, from one parse of the raw log."""
-    parsed = store.scratch(ingest.parse_ratings(raw.rating_log(spark, data_dir)), "ratings")
+    parsed = store.scratch(ingest.parse_ratings(rating_log), "ratings")
     return {"ratings_by_uid": ingest.loaded_ratings(parsed),
             "ratings_by_mid": _copy_of("ratings_by_uid"),
             "ratings_quarantine": ingest.quarantined_ratings(parsed)}
 
 
-def tag_tables(spark: SparkSession, data_dir: str, store: TableStore) -> dict:
+def tag_tables(tag_log: DataFrame, store: TableStore) -> dict:
     """Stored tags (two layouts) and quarantine, from one parse of the raw log."""
-    parsed = store.scratch(ingest.parse_tags(raw.tag_log(spark, data_dir)), "tags")
+    parsed = store.scratch(ingest.parse_tags(tag_log), "tags")
     return {"tags_by_uid": ingest.loaded_tags(parsed),
             "tags_by_mid": _copy_of("tags_by_uid"),
             "tags_quarantine": ingest.quarantined_tags(parsed)}
 
 
-def store_base_tables(spark: SparkSession, data_dir: str, store: TableStore) -> None:
+def replace_base_tables(store: TableStore, movie_catalog: DataFrame, rating_log: DataFrame,
+                        tag_log: DataFrame) -> None:
     """Parse all three logs, then replace the stored base tables together."""
     try:
-        tables = {"movies": ingest.load_movies(raw.movie_catalog(spark, data_dir)),
-                  **rating_tables(spark, data_dir, store), **tag_tables(spark, data_dir, store)}
+        tables = {"movies": ingest.load_movies(movie_catalog),
+                  **rating_tables(rating_log, store), **tag_tables(tag_log, store)}
         store.write_all(tables, {**MOVIES_LAYOUT, **RATINGS_LAYOUT, **TAGS_LAYOUT})
     finally:
         store.drop_scratch()
 
 
+def store_base_tables(spark: SparkSession, data_dir: str, store: TableStore) -> None:
+    replace_base_tables(store, raw.movie_catalog(spark, data_dir), raw.rating_log(spark, data_dir),
+                        raw.tag_log(spark, data_dir))
+
+
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     store = open_store(spark, "load-movies")
     movies = ingest.load_movies(raw.movie_catalog(spark, data_dir))
@@ -95,7 +102,7 @@ def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     store = open_store(spark, "load-ratings")
     try:
-        store.write_all(rating_tables(spark, data_dir, store), RATINGS_LAYOUT)
+        store.write_all(rating_tables(raw.rating_log(spark, data_dir), store), RATINGS_LAYOUT)
     finally:
         store.drop_scratch()
     return store.read("ratings_by_uid", schemas.RATINGS)
@@ -104,7 +111,7 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     store = open_store(spark, "load-tags")
     try:
-        store.write_all(tag_tables(spark, data_dir, store), TAGS_LAYOUT)
+        store.write_all(tag_tables(raw.tag_log(spark, data_dir), store), TAGS_LAYOUT)
     finally:
         store.drop_scratch()
     return store.read("tags_by_uid", schemas.TAGS)
@@ -113,9 +120,11 @@ def load_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_ratings_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the loaded ratings ordered by uid and by mid; return the uid copy."""
     store = open_store(spark, "cluster-ratings")
-    ratings, _ = ingest.load_ratings(raw.rating_log(spark, data_dir))
-    store.write_all({"ratings_by_uid": ratings, "ratings_by_mid": _copy_of("ratings_by_uid")},
-                    RATINGS_LAYOUT)
+    try:
+        tables = rating_tables(raw.rating_log(spark, data_dir), store)
+        store.write_all({name: tables[name] for name in RATINGS_LAYOUT}, RATINGS_LAYOUT)
+    finally:
+        store.drop_scratch()
     return store.read("ratings_by_uid", schemas.RATINGS)
 
 
@@ -137,6 +146,37 @@ def reload_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_counts(spark, store)
 
 
+def write_text_files(movie_catalog: DataFrame, rating_log: DataFrame, tag_log: DataFrame,
+                     folder: str) -> None:
+    """The three logs as CSV folders: movies without a header, tags without inner commas."""
+    write_csv(movie_catalog, f"{folder}/movies", header=False)
+    write_csv(rating_log, f"{folder}/ratings")
+    write_csv(ingest.replace_commas_in(tag_log, "tag", " "), f"{folder}/tags")
+
+
+def load_text_folder(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Replace the stored base tables by what the CSV folders of ``folder`` hold.
+
+    Returns every stored record with its ``source``; columns a source lacks are null.
+    """
+    replace_base_tables(store, read_csv(spark, f"{folder}/movies", schemas.RAW_MOVIE_CATALOG, header=False),
+                        read_csv(spark, f"{folder}/ratings", schemas.RAW_RATING_LOG),
+                        read_csv(spark, f"{folder}/tags", schemas.RAW_TAG_LOG))
+    stored = [store.read(table, schema).withColumn("source", F.lit(source)) for source, table, schema in (
+        ("movies", "movies", schemas.MOVIES), ("ratings", "ratings_by_uid", schemas.RATINGS),
+        ("tags", "tags_by_uid", schemas.TAGS))]
+    records = stored[0].unionByName(stored[1], True).unionByName(stored[2], True)
+    return records.select("source", "uid", "mid", "name", "genres", "tag", "score", "timestamp")
+
+
+def load_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw logs as text, then load the stored tables from that text alone."""
+    folder = fresh_dir(spark, "text-files")
+    write_text_files(raw.movie_catalog(spark, data_dir), raw.rating_log(spark, data_dir),
+                     raw.tag_log(spark, data_dir), folder)
+    return load_text_folder(spark, folder, open_store(spark, "load-text-files"))
+
+
 # -- reports -----------------------------------------------------------------
 
 def validate_rating_records(spark: SparkSession, data_dir: str) -> DataFrame:

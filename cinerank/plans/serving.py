@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators import lookups, stats
+from cinerank.operators.base import catalog_names, movie_stats, with_titles
 from cinerank.plans import factor_model
+from cinerank.plans.ingest import open_store
 from cinerank.plans.inputs import catalog, ratings
 from cinerank.sources import raw
 
@@ -55,17 +57,20 @@ def lookup_movie(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_sizes(spark: SparkSession, data_dir: str,
                  only_users: DataFrame | None = None) -> DataFrame:
-    """Rows each route returns per key, from one pass of each result table.
+    """Rows each route returns per key.
 
+    Counts, means and genre lists come from one per-movie aggregate, which is
+    written once; titles of user lists change no size and are not joined.
     With ``only_users`` the user route covers just those ids (all users
     otherwise, as a serving stream needs).
     """
-    r, c = ratings(spark, data_dir), catalog(spark, data_dir)
-    both = stats.rating_statistics(r, c)
+    c = catalog(spark, data_dir)
+    per_movie = open_store(spark, "result-sizes").scratch(movie_stats(ratings(spark, data_dir)), "movie-stats")
+    both = with_titles(per_movie, catalog_names(c))
     return lookups.result_sizes(
         both.select("mid", "name", "count"), both.select("mid", "name", "avg"),
-        stats.genre_top_by_name(r, c),
-        factor_model.titled_top_k(spark, data_dir, only_users=only_users), c)
+        stats.genre_top_by_name_of(per_movie, c),
+        factor_model.user_top_k_from_factors(spark, data_dir, only_users=only_users), c)
 
 
 def answer_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""CSV folders with a header, written so that every text value reads back unchanged."""
+"""CSV folders, written so that every text value reads back unchanged."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -14,14 +14,16 @@ _READ = {"header": "true", "ignoreLeadingWhiteSpace": "false",
          "mode": "FAILFAST", "nullValue": "\u0000", "emptyValue": ""}
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
-    """Write a folder of CSV parts with a header; an existing folder is an error."""
-    df.write.options(**_WRITE).option("sep", sep).mode(mode).csv(path)
+def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists",
+              header: bool = True) -> None:
+    """Write a folder of CSV parts, by default with a header; an existing folder is an error."""
+    df.write.options(**_WRITE).option("sep", sep).option("header", header).mode(mode).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
-    """Read a CSV folder with a header against a declared schema, quote-aware."""
-    return spark.read.options(**_READ).option("sep", sep).schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
+             header: bool = True) -> DataFrame:
+    """Read a CSV folder against a declared schema, quote-aware; by default it has a header."""
+    return spark.read.options(**_READ).option("sep", sep).option("header", header).schema(schema).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

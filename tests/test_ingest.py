@@ -8,7 +8,7 @@ from tests.oracle import assert_same
 QUERIES = [
     "load_movies", "load_ratings", "load_tags", "validate_rating_records",
     "clean_rating_file", "clean_tag_file", "cluster_ratings_by_key",
-    "reload_base_tables", "repeated_rating_pairs", "unknown_movie_ratings",
+    "reload_base_tables", "load_text_files", "repeated_rating_pairs", "unknown_movie_ratings",
 ]
 
 
@@ -62,3 +62,34 @@ def test_reload_twice_into_one_store_gives_the_same_tables(spark):
     finally:
         spark.conf.unset(STORE_ROOT_CONF)
     assert first == second
+
+
+def test_text_files_keep_every_field(spark, tmp_path):
+    from cinerank import schemas
+    from cinerank.sources.store import TableStore
+
+    # made-up names with everything that text files find hard
+    names = ['a "quoted, title"', "back\\slash\\", "line\nbreak", "carriage\r\nreturn", "old\rmac", "",
+             None, "Émile Žižek", '"', ",,", "null", "mid"]
+    movies = spark.createDataFrame([(i, name, genres) for i, name in enumerate(names)
+                                    for genres in (None, "", "Drama|War")], schemas.RAW_MOVIE_CATALOG)
+    ratings = spark.createDataFrame([(30001, 1, 0.1 + 0.2, "2013/7/4"), (30001, 1, None, "2013/7/4"),
+                                     (30002, 2, 3.5, "2015/2/30")], schemas.RAW_RATING_LOG)
+    tags = spark.createDataFrame([(30001, 1, "one,two,,three", "2013/7/4"), (30001, 1, 'say "x\\"', "2013/7/4"),
+                                  (30001, 1, "", "2013/7/4"), (30001, 2, "late", None)], schemas.RAW_TAG_LOG)
+    ingest.write_text_files(movies, ratings, tags, str(tmp_path / "text"))
+    loaded = ingest.load_text_folder(spark, str(tmp_path / "text"), TableStore(spark, str(tmp_path / "store")))
+    rows = {source: sorted((tuple(row)[1:] for row in loaded.where(f"source = '{source}'").collect()), key=repr)
+            for source in ("movies", "ratings", "tags")}
+    assert rows["movies"] == sorted(((None, i, name, genres, None, None, None) for i, name in enumerate(names)
+                                     for genres in (None, "", "Drama|War")), key=repr)
+    assert [row[:6] for row in rows["ratings"]] == [(30001, 1, None, None, None, 0.1 + 0.2)]
+    assert [row[4] for row in rows["tags"]] == ["", "one two  three", 'say "x\\"']
+
+
+def test_clustering_parses_the_log_once(spark, monkeypatch):
+    parsed = []
+    scratch = ingest.TableStore.scratch
+    monkeypatch.setattr(ingest.TableStore, "scratch", lambda *args: parsed.append(args[2]) or scratch(*args))
+    ingest.cluster_ratings_by_key(spark, sf_dir("sf0.001"))
+    assert parsed == ["ratings"]

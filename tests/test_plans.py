@@ -69,3 +69,10 @@ def test_factor_top_k_scores_block_pairs_without_products(spark, data):
     p = plan(factor_model.user_top_k_from_factors(spark, data))
     assert "FlatMapCoGroupsInPandas" in p
     assert "CartesianProduct" not in p and "NestedLoopJoin" not in p
+
+
+def test_answering_requests_scans_the_ratings_at_most_three_times(spark, data):
+    from cinerank.plans import serving
+
+    p = plan(serving.answer_api_requests(spark, data))
+    assert p.count("rating_log.parquet") <= 2  # and once for the per-movie aggregate

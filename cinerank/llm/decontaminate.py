@@ -5,7 +5,12 @@ all other words are lower-cased and stripped of punctuation.  Windows of
 template words shared with a benchmark item are joined by hash, and windows at
 the same distance form one match.  A match counts only if its placeholders were
 filled consistently: one value of the item always became the same value of the
-document.
+document.  It also needs enough real words, or placeholders that all kept their
+value.
+
+A capital that opens a sentence may belong to a name or to any word, and what
+comes before a question differs from text to text.  So every text has two
+readings, one for each case, and a match in either counts.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.similar import list_column, mixed
-from cinerank.llm.words import Shared
+from cinerank.llm.words import Shared, settle
 
 # Units of measure that a question may swap without changing its template.
 UNITS = """mm cm m km kilometers kilometres meters metres inch inches foot feet yard yards mile miles
@@ -54,87 +59,112 @@ class TemplateWords(dict):
 
 
 class Templates:
-    """Hashes of all windows of ``size`` template words in a text."""
+    """Hashes of the windows of template words in a text."""
 
-    def __init__(self, size: int, literal: int):
-        self.size, self.literal, self.words = size, literal, TemplateWords()
+    def __init__(self, size: int, shorter: tuple[int, ...] = ()):
+        self.size, self.sizes, self.words = size, {size, *shorter}, TemplateWords()
+        self.weights = np.array([xxhash.xxh3_64_intdigest(str(i)) | 1 for i in range(size)], np.uint64)
 
     def __getstate__(self):
-        return {"size": self.size, "literal": self.literal, "words": TemplateWords()}
-
-    def windows(self, text: str):
-        """``(window hashes, usable, words, which words are slots)``.
+        return self.__dict__ | {"words": TemplateWords()}
 
-        A window is usable with at least ``literal`` real words among its words.
-        """
-        words = text.split()
-        n = len(words) - self.size + 1
-        if n <= 0:
-            return np.empty(0, np.uint64), np.empty(0, bool), words, np.empty(0, bool)
-        found = np.fromiter(map(self.words.__getitem__, words), np.uint64, len(words))
+    def windows(self, words: list[str], sizes):
+        """``(hashes by window size, slots, flags)``; hashes and slots have a row per reading."""
+        n = len(words)
+        found = np.fromiter(map(self.words.__getitem__, words), np.uint64, n)
         flags = (found & np.uint64(31)).astype(np.int8)
+        names = flags & 4 > 0
+        opening = np.concatenate(([True], flags[:-1] & 8 > 0))
+        names = np.stack([names & ~opening, names])
         template = np.where(flags & 3, found & np.uint64(3), found & ~np.uint64(31))
-        starts = np.concatenate(([True], flags[:-1] & 8 > 0))
-        names = (flags & 4 > 0) & ~starts  # a capital that opens a sentence names nobody
         template = np.where(names, np.uint64(_NAME_SLOT), template)
-        slots = names | (flags & 3 > 0)
-        real = np.cumsum(np.concatenate(([0], ~slots & (flags & 16 == 0))))
-        total = np.zeros(n, np.uint64)
-        for i in range(self.size):
-            total = mixed(total + template[i:i + n])
-        return total, real[self.size:] - real[:-self.size] >= self.literal, words, slots
-
-
-def slot_values(words: list[str], slots: np.ndarray) -> np.ndarray:
-    """What fills each slot, as a hash; zero for real words."""
-    return np.array([xxhash.xxh3_64_intdigest(_EDGES.sub("", word).lower()) if slot else 0
-                     for word, slot in zip(words, slots)], np.uint64)
-
-
-def template_windows(texts: DataFrame, key: str, size: int, literal: int,
-                     wanted=None) -> DataFrame:
-    """``(key, place, window, slots)``; with ``wanted`` only windows its filter lets pass."""
-    maker = Shared(texts.sparkSession, Templates(size, literal))
+        hashes, total = {}, np.zeros((2, n), np.uint64)
+        for i in range(min(max(sizes), n)):
+            total[:, :n - i] += template[:, i:] * self.weights[i]
+            if i + 1 in sizes:
+                hashes[i + 1] = mixed(total[:, :n - i] + np.uint64(i))
+        return hashes, names | (flags & 3 > 0), flags
+
+    def slot_values(self, words: list[str], slots: np.ndarray, flags: np.ndarray) -> np.ndarray:
+        """What fills each slot, as a hash, odd for numbers; zero for real words, one for bare punctuation."""
+        values = np.zeros(len(words), np.uint64)
+        for i, word in enumerate(words):
+            if flags[i] & 16:
+                values[i] = 1
+            elif slots[i]:
+                value = xxhash.xxh3_64_intdigest(_EDGES.sub("", word).lower())
+                values[i] = value | 3 if flags[i] & 3 == _NUMBER_SLOT else value >> 1 << 1 | 2
+        return values
+
+    def shared(self, text: str, wanted: np.ndarray | None):
+        """``(reading, words, place, window, slots)`` of the windows the filter lets pass.
+
+        Without a filter the text is a benchmark item: if it is shorter than a
+        window, all of it is one.  Windows without any real word are hashed with
+        their values, so that tables of numbers do not all look alike.
+        """
+        words = text.split()
+        if not words:
+            return
+        sizes = self.sizes if wanted is not None else {min(self.size, len(words))}
+        hashes, slots, flags = self.windows(words, sizes)
+        for size, found in hashes.items():
+            keep = np.ones(found.shape, bool)
+            if wanted is not None:
+                keep = wanted[(found >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)]
+                keep[1] &= found[1] != found[0]
+            for reading, at in np.argwhere(keep).tolist():
+                part = slice(at, at + size)
+                values = self.slot_values(words[part], slots[reading, part], flags[part])
+                window = int(found[reading, at])
+                if values.all():
+                    if (values == 1).all():
+                        continue
+                    rest = 64 - _FILTER_BITS
+                    window = window >> rest << rest | xxhash.xxh3_64_intdigest(values.tobytes()) >> _FILTER_BITS
+                yield reading, len(words), at, window, values
+
+
+def template_windows(texts: DataFrame, key: str, templates: Templates, wanted=None) -> DataFrame:
+    """``(key, reading, words, place, window, slots)``; with ``wanted`` only windows its filter lets pass."""
+    maker = Shared(texts.sparkSession, templates)
 
     def run(batches):
         for batch in batches:
-            owners, places, windows, slots = [], [], [], []
+            owners, rows = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                found, usable, words, is_slot = maker.value.windows(text or "")
-                if wanted is not None and len(found):
-                    usable = usable & wanted.value[(found >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)]
-                at = np.flatnonzero(usable)
-                if len(at):
-                    owners.append(np.full(len(at), row, np.int32))
-                    places.append(at)
-                    windows.append(found[at])
-                    slots += [slot_values(words[i:i + size], is_slot[i:i + size]) for i in at]
-            owner = pa.array(np.concatenate(owners) if owners else np.empty(0, np.int32))
+                for window in maker.value.shared(text or "", wanted and wanted.value):
+                    owners.append(row)
+                    rows.append(window)
+            readings, words, places, windows, slots = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_pydict({
-                key: batch.column(key).take(owner),
-                "place": pa.array(np.concatenate(places) if places else [], pa.int64()),
-                "window": pa.array(np.concatenate(windows).view(np.int64) if windows else [], pa.int64()),
-                "slots": list_column(slots)})
+                key: batch.column(key).take(pa.array(owners, pa.int32())),
+                "reading": pa.array(readings, pa.int64()),
+                "words": pa.array(words, pa.int64()),
+                "place": pa.array(places, pa.int64()),
+                "window": pa.array(np.array(windows, np.uint64).view(np.int64)),
+                "slots": list_column(list(slots))})
 
-    return texts.select(F.col(key).cast("long").alias(key), "text").mapInArrow(
-        run, f"{key} long, place long, window long, slots array<long>")
+    return texts.select(F.col(key).cast("long").alias(key), "text").where(f"{key} is not null").mapInArrow(
+        run, f"{key} long, reading long, words long, place long, window long, slots array<long>")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 8, literal: int = 5,
                       least_words: int = 13) -> DataFrame:
     """``(doc_id, item_id, matched_words, first_word, exact)`` per document and item found.
 
-    A document holds an item if ``least_words`` template words in a row agree
-    (all words of a shorter item), with consistently filled slots; ``exact``
-    tells whether every slot kept its value.  ``first_word`` is where the match
-    begins.  Items of fewer than ``size`` words cannot be told from ordinary
-    text and match nothing.
+    A document holds an item if ``least_words`` template words agree (all words
+    of a shorter item), with consistently filled slots.  At least ``literal`` of
+    them must be real words, unless every slot kept its value, which ``exact``
+    tells.  ``first_word`` is where the match begins.  An item of a few common
+    words is found wherever they stand side by side.
 
     Null and empty texts match nothing, as do rows without an id; repeated
     rows and items give one match.  With an empty table on either side there
     are no matches.
     """
-    items = template_windows(benchmark, "item_id", size, literal).distinct()
+    text = ["item_id", "reading", "words"]
+    items = settle(template_windows(benchmark, "item_id", Templates(size)).distinct(), "benchmark-windows")
     # A fixed-size filter of the items' window hashes, whatever the benchmark's
     # size, keeps other windows out of the join; the join itself is exact.
     bits = np.zeros(1 << _FILTER_BITS, bool)
@@ -142,26 +172,34 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 8, lite
     for row in items.select(prefix).distinct().toLocalIterator():
         bits[row.bit] = True
     wanted = Shared(docs.sparkSession, bits)
-    found = template_windows(docs, "doc_id", size, literal, wanted).where("doc_id is not null")
-    lengths = benchmark.select(F.col("item_id").cast("long").alias("item_id"),
-                               F.size(F.split(F.trim("text"), r"\s+")).alias("item_words")) \
-        .groupBy("item_id").agg(F.min("item_words").alias("item_words"))
-    items = items.join(lengths, "item_id").select(
-        "item_id", "item_words", "window", F.col("place").alias("item_place"),
-        F.col("slots").alias("item_slots"))
+    shorter = [row.words for row in items.where(F.col("words") < size).select("words").distinct().collect()]
+    found = template_windows(docs, "doc_id", Templates(size, tuple(shorter)), wanted).select(
+        "doc_id", "place", "window", "slots")
+    # Windows without a real word are only found unchanged, so other matches do without them.
+    real = F.expr("filter(transform(slots, (x, i) -> if(x = 0, place + i, null)), x -> x is not null)")
+    counts = items.groupBy(text).agg(F.count("*").alias("all_windows"),
+                                     F.count_if(F.size(real) > 0).alias("real_windows"))
+    items = items.join(counts, text).select(
+        *text, "all_windows", "real_windows", "window", real.alias("real"),
+        F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     shared = found.join(items, "window").withColumn("shift", F.expr("place - item_place"))
     fillings = F.array_distinct(F.flatten(F.collect_set(
         F.expr("filter(arrays_zip(item_slots, slots), x -> x.item_slots <> 0)"))))
-    matches = shared.groupBy("doc_id", "item_id", "item_words", "shift").agg(
-        F.countDistinct("place").alias("windows"), F.min("place").alias("first_word"),
+    matches = shared.groupBy("doc_id", *text, "all_windows", "real_windows", "shift").agg(
+        F.size(F.collect_set("place")).alias("windows"), F.min("place").alias("first_word"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("real")))).alias("real_words"),
         fillings.alias("filled"))
+    least = least_words - size + 1
     return (matches
-            .withColumn("matched_words", F.col("windows") + size - 1)
-            .where(F.col("matched_words") >= F.least(F.lit(least_words), "item_words"))
+            .withColumn("matched_words", F.col("windows") + F.least(F.lit(size), "words") - 1)
+            .withColumn("exact", F.expr("forall(filled, x -> x.item_slots = x.slots)"))
             .where("size(array_distinct(filled.item_slots)) = size(filled)")
+            .where((F.col("exact") & (F.col("windows") >= F.least(F.lit(least), "all_windows")))
+                   | ((F.col("real_words") >= literal)
+                      & (F.col("windows") >= F.least(F.lit(least), "real_windows"))))
             .groupBy("doc_id", "item_id")
-            .agg(F.max("matched_words").alias("matched_words"), F.min("first_word").alias("first_word"),
-                 F.bool_or(F.expr("forall(filled, x -> x.item_slots = x.slots)")).alias("exact")))
+            .agg(F.max("matched_words").cast("long").alias("matched_words"),
+                 F.min("first_word").alias("first_word"), F.bool_or("exact").alias("exact")))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

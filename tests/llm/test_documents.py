@@ -118,6 +118,21 @@ def test_reworded_questions_are_found(spark):
     assert decontaminate.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_questions_dense_in_slots_and_short_ones_are_found(spark):
+    train = "A train travels 60 km in 2 hours and 90 km in 3 hours. What is its average speed?"
+    other = train.replace("60", "80").replace("90", "70")
+    eggs = "How many eggs are in 3 boxes of 12?"
+    short = "What is 7 times 8?"
+    series = "1 2 4 8 16 32 64 128 256 512 1024 2048 4096"
+    items = spark.createDataFrame([(1, train), (2, eggs), (3, short), (4, series)], "item_id long, text string")
+    filler = brute.prose(random.Random(1), 40)
+    docs = brute.table(spark, [f"{filler} {train} {filler}", f"{filler} {other}", f"{filler} 12) {eggs} {filler}",
+                               f"Exercises\n{eggs}", f"{filler} {short}", "What is 7 times 9?", series,
+                               " ".join(map(str, range(300))), "- " * 40])
+    found = sorted((r.doc_id, r.item_id, r.exact) for r in decontaminate.benchmark_matches(docs, items).collect())
+    assert found == [(0, 1, True), (1, 1, False), (2, 2, True), (3, 2, True), (4, 3, True), (6, 4, True)]
+
+
 def parsed(record: bytes):
     head, _, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.decode().split("\r\n")

@@ -3,10 +3,10 @@
 Texts become templates: numbers, names and units turn into typed placeholders,
 all other words are lower-cased and stripped of punctuation.  Windows of
 template words shared with a benchmark item are joined by hash, and windows at
-the same distance form one match.  A match counts only if its placeholders were
-filled consistently: one value of the item always became the same value of the
-document.  It also needs enough real words, or placeholders that all kept their
-value.
+the same distance form one match.  A match counts if enough of it is copied
+unchanged.  Otherwise it needs enough real words, and each name and unit of the
+item must always have become the same one in the document.  Equal numbers may
+part: three boxes and three bags can turn into four boxes and five bags.
 
 A capital that opens a sentence may belong to a name or to any word, and what
 comes before a question differs from text to text.  So every text has two
@@ -153,11 +153,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 8, lite
                       least_words: int = 13) -> DataFrame:
     """``(doc_id, item_id, matched_words, first_word, exact)`` per document and item found.
 
-    A document holds an item if ``least_words`` template words agree (all words
-    of a shorter item), with consistently filled slots.  At least ``literal`` of
-    them must be real words, unless every slot kept its value, which ``exact``
-    tells.  ``first_word`` is where the match begins.  An item of a few common
-    words is found wherever they stand side by side.
+    A document holds an item if it copies ``least_words`` of its words unchanged
+    (all words of a shorter item), whatever else differs.  It also does if as
+    many template words agree, at least ``literal`` of them real words, and names
+    and units were replaced consistently.  ``exact`` tells whether every slot
+    kept its value, ``first_word`` where the match begins.  An item of a few
+    common words is found wherever they stand side by side.
 
     Null and empty texts match nothing, as do rows without an id; repeated
     rows and items give one match.  With an empty table on either side there
@@ -187,15 +188,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 8, lite
         F.expr("filter(arrays_zip(item_slots, slots), x -> x.item_slots <> 0)"))))
     matches = shared.groupBy("doc_id", *text, "all_windows", "real_windows", "shift").agg(
         F.size(F.collect_set("place")).alias("windows"), F.min("place").alias("first_word"),
+        F.size(F.collect_set(F.expr("if(slots = item_slots, place, null)"))).alias("copied"),
         F.size(F.array_distinct(F.flatten(F.collect_set("real")))).alias("real_words"),
         fillings.alias("filled"))
     least = least_words - size + 1
     return (matches
             .withColumn("matched_words", F.col("windows") + F.least(F.lit(size), "words") - 1)
             .withColumn("exact", F.expr("forall(filled, x -> x.item_slots = x.slots)"))
-            .where("size(array_distinct(filled.item_slots)) = size(filled)")
-            .where((F.col("exact") & (F.col("windows") >= F.least(F.lit(least), "all_windows")))
-                   | ((F.col("real_words") >= literal)
+            .withColumn("renamed", F.expr("filter(filled, x -> x.item_slots % 2 = 0)"))
+            .where((F.col("copied") >= F.least(F.lit(least), "all_windows"))
+                   | (F.expr("size(array_distinct(renamed.item_slots)) = size(renamed)")
+                      & (F.col("real_words") >= literal)
                       & (F.col("windows") >= F.least(F.lit(least), "real_windows"))))
             .groupBy("doc_id", "item_id")
             .agg(F.max("matched_words").cast("long").alias("matched_words"),

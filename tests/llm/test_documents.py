@@ -133,6 +133,19 @@ def test_questions_dense_in_slots_and_short_ones_are_found(spark):
     assert found == [(0, 1, True), (1, 1, False), (2, 2, True), (3, 2, True), (4, 3, True), (6, 4, True)]
 
 
+def test_one_odd_slot_does_not_hide_a_question(spark):
+    story = ("On Monday the baker Alice filled 3 boxes with bread and 3 bags with rolls for the market. "
+             "Later that day the baker Alice sold all of the bread but only a third of the rolls, "
+             "so how many boxes and bags did the baker Alice carry home again?")
+    typo = story.replace("did the baker Alice", "did the baker Alicia")
+    parted = story.replace("3 boxes", "4 boxes").replace("3 bags", "5 bags")
+    filler = brute.prose(random.Random(1), 40)
+    docs = brute.table(spark, [f"{filler} {typo} {filler}", f"{filler} {parted}", filler])
+    items = spark.createDataFrame([(1, story)], "item_id long, text string")
+    found = sorted((r.doc_id, r.exact) for r in decontaminate.benchmark_matches(docs, items).collect())
+    assert found == [(0, False), (1, False)]
+
+
 def parsed(record: bytes):
     head, _, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.decode().split("\r\n")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinerank.llm import (classifier, decontaminate, lattice, packing, rules, similar, substrings,
                           tokens, toxicity)
@@ -34,8 +35,10 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences, each source in its share."""
-    return packing.pack(read_documents(spark, data_dir), tokenizer_json())
+    """Places of all documents in training sequences, with a checksum of each piece's token ids."""
+    pieces = packing.pack(read_documents(spark, data_dir), tokenizer_json())
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*[checksum if name == "ids" else name for name in pieces.columns])
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

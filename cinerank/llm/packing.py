@@ -15,7 +15,6 @@ for another.
 from __future__ import annotations
 
 import json
-import zlib
 from array import array
 from collections import deque
 
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from cinerank.llm.tokens import PRETOKENS, byte_symbols
 from cinerank.llm.words import ChunkMemo, Shared, settle, spaced_chunks
 
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long, source string")
 
 
@@ -161,9 +160,10 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = 1024, end_id: int =
     """Pack all documents into sequences of ``length`` tokens; one row per piece.
 
     A piece is ``length`` tokens of a document from ``start`` on, placed at
-    ``offset`` of sequence ``sequence_id``; ``ids_crc32`` is the checksum of its
-    ids as little-endian 32-bit integers.  Sequences have no gaps, and only the
-    last one of a block (about ``block_tokens`` tokens) may be short.
+    ``offset`` of sequence ``sequence_id``; ``ids`` holds its token ids as
+    little-endian 32-bit integers.  A sequence is the ids of its pieces joined by
+    ``offset``.  Sequences have no gaps, and only the last one of a block (about
+    ``block_tokens`` tokens) may be short.
 
     ``mixture`` gives each source's target weight; by default every sequence
     mirrors the corpus.  No token is dropped to reach it: when a source runs
@@ -199,12 +199,12 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = 1024, end_id: int =
                     dict(sorted(queues.items())), shares, deficits, length, piece):
                 if wide.get(source, (None,))[0] != row:
                     wide[source] = row, memoryview(array("I", array(code, ids[row].as_py())))
-                crc = zlib.crc32(wide[source][1][start:start + n])
-                for column, value in zip(out, (doc_ids[row], start, n, crc, sizes[row],
+                part = wide[source][1][start:start + n].tobytes()
+                for column, value in zip(out, (doc_ids[row], start, n, part, sizes[row],
                                                block << 32 | sequence, offset, source)):
                     column.append(value)
         names = [field.split()[0] for field in PIECES.split(", ")]
-        types = [pa.int64()] * 7 + [pa.string()]
+        types = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3 + [pa.string()]
         return pa.table({name: pa.array(column, kind)
                          for name, column, kind in zip(names, out, types)})
 

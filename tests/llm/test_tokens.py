@@ -1,13 +1,14 @@
 import os
 import random
 import zlib
+from array import array
 
 import pytest
 from tokenizers import Tokenizer
 
 from cinerank.llm import packing, tokens
-from cinerank.llm.jobs import tokenizer_json
-from cinerank.llm.words import spaced_chunks
+from cinerank.llm.jobs import packed_sequences, tokenizer_json
+from cinerank.llm.words import read_documents, spaced_chunks
 from tests.llm import brute
 
 # White space of all kinds, marks, digits, letters and a special string.
@@ -60,7 +61,7 @@ def test_packed_pieces_give_back_every_document(spark, tokenizer, block_tokens):
             assert p.start == at and p.length > 0
             at += p.length
             part = b"".join(i.to_bytes(4, "little") for i in ids[p.start:at])
-            assert p.ids_crc32 == zlib.crc32(part)
+            assert p.ids == part
         assert at == len(ids)
     short = 0
     for places in by_sequence.values():
@@ -73,6 +74,18 @@ def test_packed_pieces_give_back_every_document(spark, tokenizer, block_tokens):
     assert short <= len({s >> 32 for s in by_sequence})
 
 
+def test_sequences_can_be_built_from_the_pieces(spark, tokenizer, tmp_path):
+    texts = ["one fish two fish", "red fish", "blue fish and an old fish"]
+    brute.table(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = read_documents(spark, str(tmp_path))
+    pieces = sorted(packing.pack(docs, tokenizer_json(), length=8).collect(), key=lambda p: (p.sequence_id, p.offset))
+    ids = array("I", b"".join(p.ids for p in pieces)).tolist()
+    assert tokenizer.decode(ids, skip_special_tokens=False).split(tokenizer.id_to_token(0)) == [*texts, ""]
+    sums = {(r.doc_id, r.start): r.ids_crc32 for r in packed_sequences(spark, str(tmp_path)).collect()}
+    whole = {d: b"".join(p.ids for p in pieces if p.doc_id == d) for d in range(3)}
+    assert sums == {(d, 0): zlib.crc32(part) for d, part in whole.items()}
+
+
 def test_sequences_follow_the_mixture(spark):
     rng = random.Random(2)
     docs = brute.table(spark, [brute.prose(rng, 300) for _ in range(120)], sources=("a", "a", "a", "b"))

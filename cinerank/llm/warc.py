@@ -14,6 +14,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +29,7 @@ _LINES = re.compile(r" ?\n[ \n]*")
 _TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title")
 _LANG = re.compile(r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([\w-]+)")
 _LINK = re.compile(r"(?i)<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
+_CHUNK = re.compile(rb"(?:\r\n)?([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"(?i)charset\s*=\s*[\"']?([\w-]+)")
 
 RECORD = ("record_id string, warc_type string, refers_to string, target_uri string, "
@@ -59,6 +61,37 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, headers, body
 
 
+def unchunked(body: bytes) -> bytes:
+    """A chunked body joined; one that was archived joined already stays as it is."""
+    parts, at = [], 0
+    while found := _CHUNK.match(body, at):
+        size = int(found[1], 16)
+        if not size:
+            return b"".join(parts)
+        parts.append(body[found.end():found.end() + size])
+        at = found.end() + size
+    return b"".join(parts) if parts and at >= len(body.rstrip()) else body
+
+
+def inflated(body: bytes, bare: bool) -> bytes:
+    """A gzip or deflate body unpacked, a cut one as far as it goes; any other stays as it is.
+
+    With ``bare`` the compressed data may come without a header.
+    """
+    for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS)[:1 + bare]:
+        parts, rest = [], body
+        try:
+            while rest:
+                member = zlib.decompressobj(window)
+                parts.append(member.decompress(rest))
+                rest = member.unused_data
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return body
+
+
 def decoded(body: bytes, content_type: str) -> str:
     """The body as text in the encoding it names, UTF-8 by default."""
     named = _CHARSET.search(content_type) or _CHARSET.search(body[:1024].decode("latin-1"))
@@ -84,7 +117,12 @@ def derive(source: dict) -> list[dict]:
     status, headers, body = split_response(block)
     by_name = {name.lower(): value for name, value in reversed(headers)}
     content_type = by_name.get("content-type", "")
+    if "chunked" in by_name.get("transfer-encoding", "").lower():
+        body = unchunked(body)
     payload = source["payload_digest"] or digest(body)
+    for coding in reversed(by_name.get("content-encoding", "").lower().split(",")):
+        if coding.strip() in ("gzip", "x-gzip", "deflate"):
+            body = inflated(body, coding.strip() == "deflate")
     page = decoded(body, content_type)
     is_page = "html" in content_type.lower() or not content_type and "<" in page
     about = [("source-status", status), *((f"source-header-{name}", value) for name, value in headers),

@@ -1,3 +1,4 @@
+import gzip
 import random
 import zlib
 
@@ -174,3 +175,22 @@ def test_derived_records_point_back_to_their_response(spark):
     assert text.block.decode() == "First line\nSecond linelink"
     for line in ("source-header-X-Cache: hit", "source-block-digest: sha1:AAA", "title: A & B", "outlink: /x"):
         assert line in about.block.decode().split("\r\n")
+
+
+@pytest.mark.parametrize("coding, pack", [
+    ("gzip", gzip.compress), ("deflate", zlib.compress), ("deflate", lambda page: zlib.compress(page)[2:-4]),
+    ("gzip", bytes), ("identity", bytes)])
+@pytest.mark.parametrize("chunked", [True, False])
+def test_packed_and_chunked_bodies_are_read(coding, pack, chunked):
+    page = b"<html><head><title>Tides</title></head><body><p>High water<p>Low water <a href=/moon>moon</a></body></html>"
+    body = packed = pack(page)
+    if chunked:
+        body = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (packed[:20], packed[20:])) + b"0\r\n\r\n"
+    # made-up response
+    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: {coding}\r\n"
+    head += "Transfer-Encoding: chunked\r\n" if chunked else ""
+    source = dict.fromkeys(("record_id", "target_uri", "date", "block_digest", "payload_digest"))
+    about, text = warc.derive(source | {"block": head.encode() + b"\r\n" + body})
+    assert text["block"].decode() == "High water\nLow water moon"
+    assert {"title: Tides", "outlink: /moon"} <= set(about["block"].decode().split("\r\n"))
+    assert about["payload_digest"] == warc.digest(packed)

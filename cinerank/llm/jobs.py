@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import (classifier, decontaminate, lattice, packing, rules, similar, substrings,
-                          tokens, toxicity)
+from cinerank.llm import (classifier, codebooks, decontaminate, lattice, packing, polytope, rules, similar,
+                          substrings, tokens, toxicity)
 from cinerank.llm.words import read_documents
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -77,3 +77,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words every document loses to earlier documents, and a digest of the rest."""
     return substrings.removal_digest(read_documents(spark, data_dir), length=50)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embedding vectors that point almost the same way."""
+    return polytope.near_vectors(read_documents(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embedding vectors, with their errors and the codebooks' digest."""
+    return codebooks.coded_vectors(read_documents(spark, data_dir, "embeddings"))

@@ -7,13 +7,16 @@ solved through its ratings x ratings system, which has the same solution as the
 factors x factors one and is far smaller for most ids.
 
 Ratings are collected once into lists per id and lists into blocks of about
-equal size.  A block receives each factor it needs once, so factors travel per
+equal size, stored as a table bucketed by block, so that no half step shuffles
+them again.  A block receives each factor it needs once, so factors travel per
 block, not per rating.  The lists of much-rated ids are cut into parts that lie
-in different blocks; each part adds up its share of the factors x factors system
-and a last small step sums the shares and solves.
+in different blocks; each part adds up its share of the factors x factors system,
+and shares are summed a few at a time, level by level, before the last step solves.
 
 Several settings (rank and regularisation) can be trained side by side: they
-share the lists and the jobs, and only their factors differ.  Starting factors
+share the lists and the jobs, each block is read once for all of them, and only
+their factors differ.  Few ratings train whole in one task per setting, with the
+same solver.  Starting factors
 depend on the seed and the id alone, and blocks on the ratings alone, so a model
 does not depend on the size of the cluster.
 """
@@ -21,6 +24,7 @@ does not depend on the size of the cluster.
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -40,11 +44,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PART_RATINGS = 20_000
 # Ratings per block of lists.
 BLOCK_RATINGS = 50_000
+# Up to so many ratings, all rounds of a setting run in one task.
+SMALL_RATINGS = 100_000
+# Shares of one id that one task adds up.
+FAN_IN = 16
 # Numbers gathered at once while solving a batch of ids.
 _BATCH_CELLS = 1 << 22
 
 FACTORS = "setting int, id int, features array<double>"
-_SOLVED = FACTORS + ", n long, gram array<double>, moment array<double>"
+_SHARES = "setting int, id int, part int, n long, gram array<double>, moment array<double>"
+_SOLVED = FACTORS + ", part int, n long, gram array<double>, moment array<double>"
 
 
 class Factors(NamedTuple):
@@ -75,7 +84,7 @@ def rating_lists(ratings: DataFrame, key: str, other: str) -> DataFrame:
              .groupBy("id", "part", "parts")
              .agg(F.sort_array(F.collect_list(F.struct("other", "score"))).alias("rated")))
     return lists.select(F.pmod(F.xxhash64("id", "part"), F.lit(blocks)).cast("int").alias("block"),
-                        "id", "parts", F.col("rated.other").alias("others"),
+                        "id", "part", "parts", F.col("rated.other").alias("others"),
                         F.col("rated.score").alias("scores"))
 
 
@@ -93,72 +102,116 @@ def solve_batch(v: np.ndarray, y: np.ndarray, reg: float) -> np.ndarray:
 
 
 def _solve_block(regs: Sequence[float]):
-    def solve(lists: pd.DataFrame, factors: pd.DataFrame) -> pd.DataFrame:
-        out: dict[str, list] = {name: [] for name in
-                                ("setting", "id", "features", "n", "gram", "moment")}
-
+    def solve_setting(out: dict, lists: pd.DataFrame, factors: pd.DataFrame) -> None:
         def put(*values):
             for column, value in zip(out.values(), values):
                 column.append(value)
 
-        if len(lists) and len(factors):
-            setting = int(factors["setting"].iloc[0])
-            factors = factors.sort_values("id")
-            known = factors["id"].to_numpy()
-            fixed = np.stack(factors["features"].to_numpy()).astype(np.float64)
-            rank = fixed.shape[1]
-            by_length: dict[int, list] = {}
-            for row in lists.itertuples():
-                places = np.searchsorted(known, row.others)
-                usable = places < len(known)
-                usable[usable] = known[places[usable]] == np.asarray(row.others)[usable]
-                places, scores = places[usable], np.asarray(row.scores)[usable]
-                if row.parts > 1:
-                    v = fixed[places]
-                    put(setting, row.id, None, len(places), (v.T @ v).ravel(), v.T @ scores)
-                elif len(places):
-                    by_length.setdefault(len(places), []).append((row.id, places, scores))
-            for n, group in by_length.items():
-                step = max(1, _BATCH_CELLS // (n * rank + min(n, rank) ** 2))
-                for at in range(0, len(group), step):
-                    ids, places, scores = zip(*group[at:at + step])
-                    solved = solve_batch(fixed[np.stack(places)], np.stack(scores), regs[setting])
-                    for one, x in zip(ids, solved):
-                        put(setting, one, x, n, None, None)
+        setting = int(factors["setting"].iloc[0])
+        factors = factors.sort_values("id")
+        known = factors["id"].to_numpy()
+        fixed = np.stack(factors["features"].to_numpy()).astype(np.float64)
+        rank = fixed.shape[1]
+        by_length: dict[int, list] = {}
+        for row in lists.itertuples():
+            places = np.searchsorted(known, row.others)
+            usable = places < len(known)
+            usable[usable] = known[places[usable]] == np.asarray(row.others)[usable]
+            places, scores = places[usable], np.asarray(row.scores)[usable]
+            if row.parts > 1:
+                v = fixed[places]
+                put(setting, row.id, None, row.part, len(places), (v.T @ v).ravel(), v.T @ scores)
+            elif len(places):
+                by_length.setdefault(len(places), []).append((row.id, places, scores))
+        for n, group in by_length.items():
+            step = max(1, _BATCH_CELLS // (n * rank + min(n, rank) ** 2))
+            for at in range(0, len(group), step):
+                ids, places, scores = zip(*group[at:at + step])
+                solved = solve_batch(fixed[np.stack(places)], np.stack(scores), regs[setting])
+                for one, x in zip(ids, solved):
+                    put(setting, one, x, 0, n, None, None)
+
+    def solve(lists: pd.DataFrame, factors: pd.DataFrame) -> pd.DataFrame:
+        out: dict[str, list] = {name: [] for name in
+                                ("setting", "id", "features", "part", "n", "gram", "moment")}
+        if len(lists):
+            for _, of_setting in factors.groupby("setting"):
+                solve_setting(out, lists, of_setting)
         return pd.DataFrame(out)
 
     return solve
 
 
-def _sum_parts(regs: Sequence[float]):
-    def merge(parts: pd.DataFrame) -> pd.DataFrame:
-        setting, one, n = int(parts["setting"].iloc[0]), parts["id"].iloc[0], parts["n"].sum()
-        moment = np.sum(np.stack(parts["moment"].to_numpy()), axis=0)
-        gram = np.sum(np.stack(parts["gram"].to_numpy()), axis=0).reshape(len(moment), -1)
-        gram[np.diag_indices(len(moment))] += regs[setting] * n
+def _add_shares(shares: pd.DataFrame) -> pd.DataFrame:
+    first = shares.iloc[0]
+    return pd.DataFrame({"setting": [first["setting"]], "id": [first["id"]], "part": [first["part"]],
+                         "n": [shares["n"].sum()], "gram": [shares["gram"].sum()],
+                         "moment": [shares["moment"].sum()]})
+
+
+def _solve_shares(regs: Sequence[float]):
+    def solve(shares: pd.DataFrame) -> pd.DataFrame:
+        total = _add_shares(shares).iloc[0]
+        n, moment = int(total["n"]), total["moment"]
+        gram = total["gram"].reshape(len(moment), -1).copy()
+        gram[np.diag_indices(len(moment))] += regs[int(total["setting"])] * n
         found = [np.linalg.solve(gram, moment)] if n else []
-        return pd.DataFrame({"setting": [setting] * len(found), "id": [one] * len(found), "features": found})
+        return pd.DataFrame({"setting": [total["setting"]] * len(found), "id": [total["id"]] * len(found),
+                             "features": found})
+
+    return solve
+
+
+def sum_and_solve(shares: DataFrame, parts: int, regs: Sequence[float]) -> DataFrame:
+    """Solve ids from their shares; no task ever adds more than ``FAN_IN`` shares of one id."""
+    while parts > FAN_IN:
+        shares = (shares.withColumn("part", F.expr(f"cast(part div {FAN_IN} as int)"))
+                  .groupBy("setting", "id", "part").applyInPandas(_add_shares, _SHARES))
+        parts = -(-parts // FAN_IN)
+    return shares.groupBy("setting", "id").applyInPandas(_solve_shares(regs), FACTORS)
+
 
-    return merge
+def settle(df: DataFrame, what: str) -> DataFrame:
+    """Write a result once to the shared folder, so that a lost executor repeats this step at most."""
+    path = fresh_dir(df.sparkSession, f"als-{what}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def solve_lists(lists: DataFrame, fixed: DataFrame, regs: Sequence[float]) -> DataFrame:
+class StoredLists:
+    """Rating lists of one side in a table bucketed by block, and the factors each block needs."""
+
+    def __init__(self, ratings: DataFrame, key: str, other: str):
+        spark = ratings.sparkSession
+        self.table = f"rating_lists_{uuid.uuid4().hex[:12]}"
+        lists = rating_lists(ratings, key, other)
+        blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (lists.repartition(blocks, "block").write.bucketBy(blocks, "block").sortBy("block")
+         .format("parquet").saveAsTable(self.table))
+        self.lists = spark.table(self.table)
+        self.parts = self.lists.agg(F.max("parts")).first()[0] or 1
+        self.needed = settle(self.lists.select(F.col("block").alias("to"), F.explode("others").alias("id"))
+                             .distinct(), "needed")
+
+    def drop(self) -> None:
+        self.lists.sparkSession.sql(f"DROP TABLE {self.table}")
+
+
+def solve_lists(lists: DataFrame, needed: DataFrame, parts: int, fixed: DataFrame,
+                regs: Sequence[float]) -> DataFrame:
     """One half step for every setting: ``(setting, id, features)``.
 
     ``fixed`` holds the other side's factors, ``(setting, id, features)``; ratings
     whose other side has none are ignored.
     """
-    spark = lists.sparkSession
-    needed = lists.select(F.col("block").alias("to"), F.explode("others").alias("id")).distinct()
     sent = fixed.join(needed, "id").select("setting", "to", "id", "features")
-    asked = lists.withColumn("setting", F.explode(F.lit(list(range(len(regs))))))
-    path = fresh_dir(spark, "als-step")
-    (asked.groupBy("setting", "block").cogroup(sent.groupBy("setting", "to"))
-     .applyInPandas(_solve_block(regs), _SOLVED).write.parquet(path))
-    solved = spark.read.schema(_SOLVED).parquet(path)
-    merged = (solved.where("gram is not null").select("setting", "id", "n", "gram", "moment")
-              .groupBy("setting", "id").applyInPandas(_sum_parts(regs), FACTORS))
-    return solved.where("gram is null").select("setting", "id", "features").unionByName(merged)
+    solved = settle(lists.groupBy("block").cogroup(sent.groupBy("to"))
+                    .applyInPandas(_solve_block(regs), _SOLVED), "step")
+    whole = solved.where("gram is null").select("setting", "id", "features")
+    if parts == 1:
+        return whole
+    shares = solved.where("gram is not null").select("setting", "id", "part", "n", "gram", "moment")
+    return whole.unionByName(settle(sum_and_solve(shares, parts, regs), "hot-ids"))
 
 
 def solve_side(ratings: DataFrame, fixed: DataFrame, solve_key: str, other_key: str,
@@ -169,11 +222,38 @@ def solve_side(ratings: DataFrame, fixed: DataFrame, solve_key: str, other_key:
     other side's factor table ``(id, features)``.  Ratings whose other side has
     no factor are ignored; repeated ratings count each time.
     """
-    solved = solve_lists(rating_lists(ratings, solve_key, other_key),
+    lists = settle(rating_lists(ratings, solve_key, other_key), "lists")
+    needed = lists.select(F.col("block").alias("to"), F.explode("others").alias("id")).distinct()
+    solved = solve_lists(lists, needed, lists.agg(F.max("parts")).first()[0] or 1,
                          fixed.select(F.lit(0).alias("setting"), "id", "features"), [reg])
     return solved.select(F.col("id").alias(solve_key), "features")
 
 
+def _train_whole(regs: Sequence[float], rounds: int):
+    """All rounds of one setting in one task: ``(kind, setting, id, features)``."""
+    solve = _solve_block(regs)
+
+    def train(ratings: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
+        def lists(key: str, other: str) -> pd.DataFrame:
+            rows = ratings.sort_values([key, other, "score"])
+            ids, starts = np.unique(rows[key], return_index=True)
+            return pd.DataFrame({"id": ids, "part": 0, "parts": 1,
+                                 "others": pd.Series(np.split(rows[other].to_numpy(), starts[1:]), dtype=object),
+                                 "scores": pd.Series(np.split(rows["score"].to_numpy(), starts[1:]), dtype=object)})
+
+        users = movies.iloc[:0]
+        if len(ratings) and len(movies):
+            by_user, by_movie = lists("uid", "mid"), lists("mid", "uid")
+            for _ in range(rounds):
+                solved = solve(by_user, movies)[list(movies)]
+                users = pd.concat([solved, users[~users["id"].isin(solved["id"])]])
+                solved = solve(by_movie, users)[list(movies)]
+                movies = pd.concat([solved, movies[~movies["id"].isin(solved["id"])]])
+        return pd.concat([users.assign(kind="user"), movies.assign(kind="movie")])
+
+    return train
+
+
 def alternate(ratings: DataFrame, movies: DataFrame, regs: Sequence[float], rounds: int) -> Factors:
     """Alternate half steps from given movie factors ``(setting, id, features)``, users first.
 
@@ -181,23 +261,27 @@ def alternate(ratings: DataFrame, movies: DataFrame, regs: Sequence[float], roun
     written once to the shared folder, so the plan does not grow and a lost
     executor repeats one step, not the history.
     """
-    spark = ratings.sparkSession
-
-    def settle(df: DataFrame, what: str) -> DataFrame:
-        path = fresh_dir(spark, f"als-{what}")
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+    typed = ratings.select(F.col("uid").cast("int").alias("uid"), F.col("mid").cast("int").alias("mid"),
+                           F.col("score").cast("double").alias("score"))
+    if typed.count() <= SMALL_RATINGS:
+        every = typed.withColumn("setting", F.explode(F.lit(list(range(len(regs))))))
+        model = settle(every.groupBy("setting").cogroup(movies.groupBy("setting")).applyInPandas(
+            _train_whole(regs, rounds), FACTORS + ", kind string"), "model")
+        users, trained = (model.where(F.col("kind") == kind).drop("kind") for kind in ("user", "movie"))
+        return Factors(users, trained)
+
+    def half(stored: StoredLists, fixed: DataFrame, before: DataFrame | None) -> DataFrame:
+        solved = solve_lists(stored.lists, stored.needed, stored.parts, fixed, regs)
+        return solved if before is None else solved.unionByName(
+            before.join(solved.select("setting", "id"), ["setting", "id"], "left_anti"))
 
     users = None
-    by_user = settle(rating_lists(ratings, "uid", "mid"), "user-lists")
-    by_movie = settle(rating_lists(ratings, "mid", "uid"), "movie-lists")
+    by_user, by_movie = StoredLists(typed, "uid", "mid"), StoredLists(typed, "mid", "uid")
     for _ in range(rounds):
-        solved = settle(solve_lists(by_user, movies, regs), "users")
-        users = solved if users is None else solved.unionByName(
-            users.join(solved.select("setting", "id"), ["setting", "id"], "left_anti"))
-        solved = settle(solve_lists(by_movie, users, regs), "movies")
-        movies = solved.unionByName(
-            movies.join(solved.select("setting", "id"), ["setting", "id"], "left_anti"))
+        users = half(by_user, movies, users)
+        movies = half(by_movie, users, movies)
+    by_user.drop()
+    by_movie.drop()
     return Factors(users if users is not None else movies.limit(0), movies)
 
 

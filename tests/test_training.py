@@ -50,6 +50,8 @@ def test_hot_movie_is_solved_in_parts(spark, monkeypatch):
     from cinerank.operators import als
     monkeypatch.setattr(als, "PART_RATINGS", 50)
     monkeypatch.setattr(als, "BLOCK_RATINGS", 100)
+    monkeypatch.setattr(als, "SMALL_RATINGS", 0)
+    monkeypatch.setattr(als, "FAN_IN", 2)
     rng = np.random.default_rng(2)
     cells = [(u, 356 if rng.random() < 0.34 else int(rng.integers(40)), float(rng.integers(1, 11)) / 2)
              for u in rng.integers(300, size=1200).tolist()]
@@ -76,3 +78,33 @@ def test_holdout_counts_are_exact(spark):
     expected = evaluate.global_mean_rmse(train, known).first()
     assert found.n == expected.n > 0
     assert found.baseline_rmse == pytest.approx(expected.rmse) and found.rmse > 0
+
+
+def test_one_task_per_setting_trains_the_same_model(planted, monkeypatch):
+    """Few ratings train whole in a task; in blocks, the factors and errors are the same."""
+    from cinerank.operators import als
+    grid = [(3, 0.1), (2, 1.0), (3, 0.01)]
+    whole = als.train_grid(planted, grid, max_iter=2)
+    monkeypatch.setattr(als, "SMALL_RATINGS", 0)
+    monkeypatch.setattr(als, "BLOCK_RATINGS", 200)
+    blocks = als.train_grid(planted, grid, max_iter=2)
+    for one, other in zip(whole, blocks):
+        want = {(r.setting, r.id): r.features for r in one.collect()}
+        got = {(r.setting, r.id): r.features for r in other.collect()}
+        assert set(got) == set(want) and len(got) == other.count()
+        for key, features in want.items():
+            np.testing.assert_allclose(got[key], features, rtol=1e-7, atol=1e-9)
+
+
+def test_half_steps_read_the_lists_where_they_lie(planted):
+    """Once stored by block, rating lists are not shuffled again, whatever the number of settings."""
+    from cinerank.operators import als
+    stored = als.StoredLists(planted, "uid", "mid")
+    factors = als.starting_factors(planted, [2, 3], seed=1)
+    sent = factors.join(stored.needed, "id").select("setting", "to", "id", "features")
+    joined = stored.lists.groupBy("block").cogroup(sent.groupBy("to")).applyInPandas(
+        als._solve_block([0.1, 0.1]), als._SOLVED)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    lists = plan[:plan.index("rating_lists_")].splitlines()[-3:]
+    assert not any("Exchange" in line for line in lists), plan
+    stored.drop()

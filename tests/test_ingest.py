@@ -93,3 +93,25 @@ def test_clustering_parses_the_log_once(spark, monkeypatch):
     monkeypatch.setattr(ingest.TableStore, "scratch", lambda *args: parsed.append(args[2]) or scratch(*args))
     ingest.cluster_ratings_by_key(spark, sf_dir("sf0.001"))
     assert parsed == ["ratings"]
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    """Splits may start inside quotes, inside a record or at its first byte: the rows stay the same."""
+    from cinerank import schemas
+    from cinerank.sources.csv import read_csv, read_records, write_csv
+
+    # made-up names with line breaks, quotes, and one longer than several splits
+    names = ['plain', 'two\nlines', 'a "quoted"\n\n"title",\n', '"', "", None, "\n" * 3, 'x\n"y' * 300, "old\rmac"]
+    rows = [(i, names[i % len(names)], "Drama") for i in range(300)]
+    for header, size in ((True, "999"), (False, "20000")):
+        path = str(tmp_path / f"movies-{header}")
+        write_csv(spark.createDataFrame(rows, schemas.RAW_MOVIE_CATALOG).coalesce(1), path, header=header)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        try:
+            back = read_csv(spark, path, schemas.RAW_MOVIE_CATALOG, header=header)
+            assert sorted(map(tuple, back.collect())) == rows
+            assert read_records(spark, path, header).rdd.getNumPartitions() > 8
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.files.openCostInBytes")

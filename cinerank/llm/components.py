@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def local_groups(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Component number of every row and column of a block of links."""
+    rows, columns = linked.shape
+    by_row, by_column = np.arange(rows), np.full(columns, rows)
+    while True:
+        by_column = np.minimum(by_column, np.where(linked, by_row[:, None], rows).min(axis=0))
+        lower = np.minimum(by_row, np.where(linked, by_column[None, :], rows).min(axis=1))
+        if (lower == by_row).all():
+            return by_row, by_column
+        by_row = lower

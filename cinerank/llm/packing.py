@@ -7,23 +7,27 @@ What a source has earned but not sent is its deficit and carries over to the
 next sequence, so small sources appear in long enough pieces and every
 sequence stays within about a slice per source of the target proportions.
 
-Blocks of documents are packed in parallel.  Deficits carry across blocks too:
-they follow from the token counts of the earlier blocks, so no block waits
-for another.
+Blocks of sequences are packed in parallel.  The tokens of a source form one
+stream, and a schedule says which stretch of it belongs to each block if every
+source flows at its target rate.  Documents are cut where a block ends, so each
+block holds the target mixture, however many there are.  Stretches end at whole
+slices; what a source is ahead or behind by then is the deficit that the next
+block starts with, so no block waits for another.
 """
 
 from __future__ import annotations
 
 import json
 from array import array
-from collections import deque
+from collections import Counter, deque
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.tokens import PRETOKENS, byte_symbols
-from cinerank.llm.words import ChunkMemo, Shared, settle, spaced_chunks
+from cinerank.llm.words import ChunkMemo, Shared, settle, small, spaced_chunks
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long, source string")
@@ -47,6 +51,8 @@ class ChunkEncoder:
 
     # Letters up to here are classed alike by all Unicode versions.
     LATIN = "\u0250"
+    # The faster encoder fails on runs of a million spaces.
+    PLAIN = 10_000
 
     def __init__(self, tokenizer_json: str, end_id: int):
         self.tokenizer_json, self.end_id = tokenizer_json, end_id
@@ -69,55 +75,99 @@ class ChunkEncoder:
 
     def encode_chunk(self, chunk: str) -> bytes:
         """Plain Latin chunks take the faster encoder of the same vocabulary."""
-        if max(chunk, default="") < self.LATIN and not any(token in chunk for token in self.added):
+        if len(chunk) < self.PLAIN and max(chunk, default="") < self.LATIN and not any(token in chunk for token in self.added):
             ids = self.ids
             return array(self.code, [ids[r] for r in self.fast.encode_ordinary(chunk)]).tobytes()
         return array(self.code, self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
 
 def token_streams(docs: DataFrame, tokenizer_json: str, end_id: int = 0) -> tuple[DataFrame, int]:
-    """``(doc_id, source, n_tokens, ids)`` with the closing id, and the bytes per id."""
+    """``(doc_id, source, n_tokens, ids, task, place)`` with the closing id, and the bytes per id.
+
+    ``place`` counts the tokens of the same source that come before in the same task.
+    """
     made = ChunkEncoder(tokenizer_json, end_id)
     encoder, width = Shared(docs.sparkSession, made), made.width
 
     def encode(batches):
+        task, so_far = TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for part in small([batch]):
                 ids = [encoder.value.encode(text or "") for text in part.column("text").to_pylist()]
+                places = []
+                for source, x in zip(part.column("source").to_pylist(), ids):
+                    places.append(so_far[source])
+                    so_far[source] += len(x) // width
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part.column("doc_id"), "source": part.column("source"),
                     "n_tokens": pa.array([len(x) // width for x in ids], pa.int64()),
-                    "ids": pa.array(ids, pa.binary())})
+                    "ids": pa.array(ids, pa.binary()), "task": pa.array([task] * len(ids), pa.int64()),
+                    "place": pa.array(places, pa.int64())})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
                        "text").mapInArrow(
-        encode, "doc_id long, source string, n_tokens long, ids binary"), width
+        encode, "doc_id long, source string, n_tokens long, ids binary, task long, place long"), width
 
 
-def mixture_plan(streams: DataFrame, mixture: dict[str, float] | None) -> DataFrame:
-    """Per block and source: the target share and the deficit left by earlier blocks.
+def schedule(totals: DataFrame, tokens: int, mixture: dict[str, float] | None):
+    """``(source, rate, last, weight)`` and a function: when a source's token at ``x`` is due in the output.
 
-    One small row per block and source; no token moves.
+    A source with a target weight flows at that rate until it runs out; then the
+    others share its place.  Sources without one come last.
+    """
+    if mixture is None:
+        return (totals.select("source", (F.col("n") / tokens).alias("rate"), F.lit(False).alias("last"),
+                              F.lit(None).cast("double").alias("weight")), lambda x: x / F.col("rate"))
+    weights = {source: weight / sum(mixture.values()) for source, weight in mixture.items() if weight > 0}
+    sizes = {row["source"]: row["n"] for row in totals.where(F.col("source").isin(list(weights))).collect()}
+    sent, rate = sum(sizes.values()), F.lit(None).cast("double")
+    for source in sizes:
+        rate = F.when(F.col("source") == source, weights[source]).otherwise(rate)
+    rates = totals.withColumn("rate", rate).select(
+        "source", F.coalesce("rate", F.col("n") / max(tokens - sent, 1)).alias("rate"),
+        F.isnull("rate").alias("last")).withColumn("weight", F.col("rate") * F.when(F.col("last"), 1e-9).otherwise(1.0))
+
+    def due(x: Column) -> Column:
+        clock = x / F.col("rate")
+        shared = F.lit(0.0)
+        for source, n in sizes.items():
+            shared += F.least(F.lit(float(n)), clock * weights[source])
+        return F.when(F.col("last"), clock + float(sent)).otherwise(shared)
+
+    return rates, due
+
+
+def cut_into_blocks(streams: DataFrame, mixture: dict[str, float] | None, width: int, piece: int,
+                    block_tokens: int) -> DataFrame:
+    """Each block's stretches of documents.
+
+    ``(block, source, weight, doc_id, doc_tokens, start, length, ids, late)``, where ``late``
+    is how long after the beginning of the block a stretch is due.
     """
-    counts = settle(streams.groupBy("source", "block").agg(F.sum("n_tokens").alias("n")), "mixture")
-    sources = counts.groupBy("source").agg(F.sum("n").cast("double").alias("weight"))
-    if mixture is not None:
-        share = F.lit(0.0)
-        for source, weight in mixture.items():
-            share = F.when(F.col("source") == source, float(weight)).otherwise(share)
-        sources = sources.withColumn("weight", share)
-    total = sources.agg(F.sum("weight")).first()[0] or 1.0
-    last = counts.agg(F.max("block")).first()[0] or 0
-    grid = sources.select("source", (F.col("weight") / total).alias("share"),
-                          F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"))
-    filled = grid.join(counts, ["source", "block"], "left").na.fill(0, ["n"])
-    earlier = (Window.partitionBy("source").orderBy("block")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    owed = F.col("share") * F.sum("n").over(Window.partitionBy("block")) - F.col("n")
-    return filled.withColumn("owed", owed).select(
-        "block", "source", "share", F.coalesce(F.sum("owed").over(earlier), F.lit(0.0)).alias("deficit"))
+    parts = settle(streams.groupBy("source", "task").agg(F.sum("n_tokens").alias("n")), "stream-parts")
+    totals = parts.groupBy("source").agg(F.sum("n").alias("n"))
+    rates, due = schedule(totals, totals.agg(F.sum("n")).first()[0] or 1, mixture)
+    before = Window.partitionBy("source").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("source", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")) \
+        .join(rates, "source")
+    if parts.count() <= 100_000:  # a few MB at most; more sources are joined as Spark sees fit
+        offsets = F.broadcast(offsets)
+    first = F.expr(f"at div {piece}")
+    slots = F.transform(F.sequence(first, F.expr(f"(at + n_tokens - 1) div {piece}")),
+                        lambda slot: F.floor(due(slot * piece) / block_tokens))
+    begin = F.expr(f"(at div {piece} + array_position(slots, block) - 1) * {piece} - at")
+    until = F.expr(f"(at div {piece} + array_position(slots, blocks[i + 1]) - 1) * {piece} - at")
+    cut = (streams.join(offsets, ["source", "task"]).withColumn("at", F.col("offset") + F.col("place"))
+           .withColumn("slots", slots).withColumn("blocks", F.array_distinct("slots"))
+           .select("*", F.posexplode("blocks").alias("i", "block"))
+           .withColumn("start", F.greatest(begin, F.lit(0)))
+           .withColumn("length", F.when(F.expr("i + 1 < size(blocks)"), until).otherwise(F.col("n_tokens"))
+                       - F.col("start")))
+    return cut.select("block", "source", "weight", "doc_id", F.col("n_tokens").alias("doc_tokens"), "start", "length",
+                      F.expr(f"substring(ids, cast(start * {width} + 1 as int), cast(length * {width} as int))")
+                      .alias("ids"),
+                      (due(F.col("at") + F.col("start")) - F.col("block") * block_tokens).alias("late"))
 
 
 def fill_sequences(queues: dict, shares: dict, deficits: dict, length: int, piece: int):
@@ -174,38 +224,33 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = 1024, end_id: int =
     table gives no sequences.
     """
     encoded, width = token_streams(docs, tokenizer_json, end_id)
-    streams = settle(encoded, "token-streams")
-    tokens = streams.agg(F.sum("n_tokens")).first()[0] or 0
-    blocks = tokens // block_tokens + 1
-    streams = streams.withColumn(
-        "block", F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(blocks)).cast("int"))
-    plan = mixture_plan(streams, mixture)
+    stretches = cut_into_blocks(settle(encoded, "token-streams"), mixture, width, piece, block_tokens)
     code = {2: "H", 4: "I"}[width]
 
-    def fill(rows: pa.Table, targets: pa.Table) -> pa.Table:
-        out = [[] for _ in range(8)]
-        if rows.num_rows:
-            rows = rows.sort_by([("doc_id", "ascending"), ("n_tokens", "ascending")])
-            doc_ids, sizes = rows["doc_id"].to_pylist(), rows["n_tokens"].to_pylist()
-            ids, block = rows["ids"], rows["block"][0].as_py()
-            queues: dict = {}
-            for row, source in enumerate(rows["source"].to_pylist()):
-                queues.setdefault(source, deque()).append([row, 0, sizes[row]])
-            target = {t["source"]: t for t in targets.to_pylist()}
-            shares = {s: target[s]["share"] for s in queues}
-            deficits = {s: target[s]["deficit"] for s in queues}
-            wide: dict = {}  # ids of the documents now being sent, as 32-bit integers
-            for source, row, start, n, sequence, offset in fill_sequences(
-                    dict(sorted(queues.items())), shares, deficits, length, piece):
-                if wide.get(source, (None,))[0] != row:
-                    wide[source] = row, memoryview(array("I", array(code, ids[row].as_py())))
-                part = wide[source][1][start:start + n].tobytes()
-                for column, value in zip(out, (doc_ids[row], start, n, part, sizes[row],
-                                               block << 32 | sequence, offset, source)):
-                    column.append(value)
+    def fill(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("doc_id", "ascending"), ("doc_tokens", "ascending"), ("start", "ascending")])
+        doc_ids, sizes, starts = (rows[name].to_pylist() for name in ("doc_id", "doc_tokens", "start"))
+        ids, block, total = rows["ids"], rows["block"][0].as_py(), sum(rows["length"].to_pylist())
+        queues, shares, late = {}, Counter(), {}
+        for row, (source, weight, n, due) in enumerate(zip(*(rows[name].to_pylist() for name in (
+                "source", "weight", "length", "late")))):
+            queues.setdefault(source, deque()).append([row, 0, n])
+            shares[source] = shares[source] + n / total if weight is None else weight
+            late[source] = min(due, late.get(source, due))
+        # A source is owed its first slice as soon as that is due.
+        deficits = {source: piece - due * shares[source] for source, due in late.items()}
+        out, wide = [[] for _ in range(8)], {}  # ids of the documents now being sent, as 32-bit integers
+        for source, row, sent, n, sequence, offset in fill_sequences(
+                dict(sorted(queues.items())), shares, deficits, length, piece):
+            if wide.get(source, (None,))[0] != row:
+                wide[source] = row, memoryview(array("I", array(code, ids[row].as_py())))
+            part = wide[source][1][sent:sent + n].tobytes()
+            for column, value in zip(out, (doc_ids[row], starts[row] + sent, n, part, sizes[row],
+                                           block << 32 | sequence, offset, source)):
+                column.append(value)
         names = [field.split()[0] for field in PIECES.split(", ")]
         types = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3 + [pa.string()]
         return pa.table({name: pa.array(column, kind)
                          for name, column, kind in zip(names, out, types)})
 
-    return streams.groupBy("block").cogroup(plan.groupBy("block")).applyInArrow(fill, PIECES)
+    return stretches.groupBy("block").applyInArrow(fill, PIECES)

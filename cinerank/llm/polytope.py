@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.components import connected_components
+from cinerank.llm.components import connected_components, local_groups
 from cinerank.llm.vectors import directions, vector_width
 from cinerank.llm.words import settle
 
@@ -175,18 +175,6 @@ def crowd_means(members: DataFrame, width: int) -> DataFrame:
                                               lambda e: e["x"]).alias("mean")))
 
 
-def local_groups(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Component number of every row and column of a block of links."""
-    rows, columns = linked.shape
-    by_row, by_column = np.arange(rows), np.full(columns, rows)
-    while True:
-        by_column = np.minimum(by_column, np.where(linked, by_row[:, None], rows).min(axis=0))
-        lower = np.minimum(by_row, np.where(linked, by_column[None, :], rows).min(axis=1))
-        if (lower == by_row).all():
-            return by_row, by_column
-        by_row = lower
-
-
 def crowd_links(vectors: DataFrame, crowd_of: DataFrame, width: int, cosine: float,
                 block: int = BLOCK) -> DataFrame:
     """``(vec_id, n, mate)``: how many members of its crowd a vector links with, and one of its group."""

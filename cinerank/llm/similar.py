@@ -12,8 +12,9 @@ a threshold.  Three relations between sets keep the join exact and small:
   leader only, the set that shares the most lists with others.  What a member adds to and
   lacks from the leader decides its link with the leader, and two members are
   compared through these small differences instead of their whole sets.
-* **Known answers.**  Links with leaders are joined into groups first; members
-  of one group are not compared again.
+* **Known answers.**  Links with leaders are joined into groups first; a list
+  whose members all are in one group needs no more comparisons.  The others
+  compare their members' differences in blocks of bounded size.
 
 Sets that are equal are one class from the start, so copies cost one row each.
 """
@@ -26,8 +27,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.llm.components import connected_components
-from cinerank.llm.words import ascii_words, settle, utf8
+from cinerank.llm.components import connected_components, local_groups
+from cinerank.llm.words import ascii_words, perhaps_in, settle, utf8
+
+# Members of a list on each side of a comparison in one task.
+BLOCK = 256
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
@@ -100,15 +104,6 @@ class BlockIndex:
         return out
 
 
-def parity(shingles: np.ndarray) -> np.ndarray:
-    """256 bits: whether a set holds an odd number of shingles at each of 256 places.
-
-    Two sets differ in at least as many shingles as these bits differ.
-    """
-    odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
-
-
 def list_column(arrays: list[np.ndarray]) -> pa.Array:
     """Arrays of 64-bit values as one column of signed integers."""
     offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
@@ -157,11 +152,12 @@ def leaders(keys: DataFrame) -> DataFrame:
 def differences(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """What each member adds to its leader's set and what it lacks.
 
-    ``(leader, doc, n, n_leader, added, missing, parity)``, from the texts of the
-    documents named in ``pairs`` only.
+    ``(leader, doc, n, n_leader, differs)``, from the texts of the documents named
+    in ``pairs`` only.
     """
     members = pairs.groupBy("doc").agg(F.collect_set("leader").alias("leaders"))
-    texts = (docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
+    named = perhaps_in(pairs, "doc")
+    texts = (docs.select(F.col("doc_id").cast("long").alias("doc"), "text").where(named("doc"))
              .join(members, "doc"))
 
     def sets(batches):
@@ -179,67 +175,76 @@ def differences(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
 
     def compare(batches):
         for batch in batches:
-            added, missing, bits = [], [], []
-            for own, whole in zip(batch.column("shingles"), batch.column("whole")):
-                own, whole = (x.values.to_numpy().view(np.uint64) for x in (own, whole))
-                added.append(np.setdiff1d(own, whole, assume_unique=True))
-                missing.append(np.setdiff1d(whole, own, assume_unique=True))
-                bits.append(parity(np.concatenate((added[-1], missing[-1]))))
+            differs = [np.setxor1d(own.values.to_numpy(), whole.values.to_numpy(), assume_unique=True)
+                       for own, whole in zip(batch.column("shingles"), batch.column("whole"))]
             yield pa.RecordBatch.from_pydict({
                 "leader": batch.column("leader"), "doc": batch.column("doc"),
                 "n": pa.array([len(x) for x in batch.column("shingles")], pa.int64()),
                 "n_leader": pa.array([len(x) for x in batch.column("whole")], pa.int64()),
-                "added": list_column(added), "missing": list_column(missing),
-                "parity": list_column(bits)})
+                "differs": list_column(differs)})
 
     return settle(rows.where("leader <> doc").join(led, "leader").mapInArrow(
-        compare, "leader long, doc long, n long, n_leader long, "
-                 "added array<long>, missing array<long>, parity array<long>"), "differences")
+        compare, "leader long, doc long, n long, n_leader long, differs array<long>"), "differences")
+
+
+def common_entries(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """How many values each list of ``a`` has in common with each list of ``b``."""
+    values, owners = [x.values.to_numpy() for x in (a, b)], []
+    for x in (a, b):
+        owners.append(np.repeat(np.arange(len(x)), np.diff(x.offsets.to_numpy())))
+    both = np.intersect1d(*values)
+    out = np.zeros((len(a), len(b)), np.float32)
+    for at in range(0, len(both), 20_000):
+        some = both[at:at + 20_000]
+        held = []
+        for x, value, owner in zip((a, b), values, owners):
+            place = np.minimum(np.searchsorted(some, value), len(some) - 1)
+            match = some[place] == value
+            held.append(np.zeros((len(x), len(some)), np.float32))
+            held[-1][owner[match], place[match]] = 1
+        out += held[0] @ held[1].T
+    return out.astype(np.int64)
+
+
+def member_links(found: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
+    """``(a, b)`` links that join members of one leader's list, compared through their differences."""
+    sizes = found.groupBy("leader").agg(F.expr(f"count(*) div {block} + 1").alias("blocks"))
+    placed = found.join(sizes, "leader").withColumn("own", F.pmod(F.xxhash64("doc"), "blocks"))
+
+    def side(across: str, names: str) -> DataFrame:
+        return placed.select("leader", "own", F.explode(F.expr(across)), "doc", "n", "differs").toDF(
+            "leader", *names, "doc", "n", "differs")
+
+    def compare(some: pa.Table, others: pa.Table) -> pa.Table:
+        a = b = np.empty(0, np.int64)
+        if some.num_rows and others.num_rows:
+            one, two = (t["differs"].combine_chunks() for t in (some, others))
+            ids, other_ids = some["doc"].to_numpy(), others["doc"].to_numpy()
+            apart = (np.diff(one.offsets)[:, None] + np.diff(two.offsets)[None, :]) - 2 * common_entries(one, two)
+            total = some["n"].to_numpy()[:, None] + others["n"].to_numpy()[None, :]
+            by_row, by_column = local_groups(apart * (100 + percent) <= (100 - percent) * total)
+            met = by_column < len(ids)
+            a = np.concatenate((ids[by_row], ids[by_column[met]]))
+            b = np.concatenate((ids, other_ids[met]))
+        return pa.table({"a": a[a != b], "b": b[a != b]})
+
+    pairs = side("sequence(own, blocks - 1)", "ij").groupBy("leader", "i", "j").cogroup(
+        side("sequence(0L, own)", "ji").groupBy("leader", "i", "j"))
+    return pairs.applyInArrow(compare, "a long, b long")
 
 
 def similar_links(docs: DataFrame, keys: DataFrame, size: int, percent: int) -> DataFrame:
     """``(a, b)`` links that connect every group of documents with linked sets."""
-    def links(differ: str, sizes: str) -> str:
-        # |A and B| / |A or B| >= t, in terms of the symmetric difference
-        return f"{differ} * {100 + percent} <= {100 - percent} * ({sizes})"
-
-    found = differences(docs, leaders(keys), size).withColumn(
-        "linked", F.expr(links("(size(added) + size(missing))", "n + n_leader")))
-    direct = found.where("linked").select(F.col("leader").alias("a"), F.col("doc").alias("b"))
-
-    # Members of one group so far need no comparison.  Of two members of
-    # different groups one at least doesn't link with the leader: if they link,
-    # their differences overlap so much that they share an entry among the
-    # first few, what they add coming before what they lack.
+    # |A and B| / |A or B| >= t, in terms of the symmetric difference
+    linked = F.expr(f"size(differs) * {100 + percent} <= {100 - percent} * (n + n_leader)")
+    found = differences(docs, leaders(keys), size)
+    direct = found.where(linked).select(F.col("leader").alias("a"), F.col("doc").alias("b"))
     groups = settle(connected_components(direct), "groups")
-    group = F.coalesce("component", "doc").alias("group")
-    members = (found.select("leader", "doc").join(groups, F.col("doc") == F.col("node"), "left")
-               .select("leader", "doc", group))
-    open_lists = (members.groupBy("leader").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    open_lists = (found.select("leader", "doc").join(groups, F.col("doc") == F.col("node"), "left")
+                  .groupBy("leader").agg(F.min(F.coalesce("component", "doc")).alias("low"),
+                                         F.max(F.coalesce("component", "doc")).alias("high"))
                   .where("low < high").select("leader"))
-    reach = F.expr(f"cast(n * {100 - percent} div {percent} as int) + 1")
-    entries = (found.join(open_lists, "leader", "left_semi")
-               .join(groups, F.col("doc") == F.col("node"), "left")
-               .select("leader", "doc", "n", "parity", group, F.size("added").alias("more"),
-                       F.size("missing").alias("less"),
-                       F.posexplode(F.slice(F.concat("added", "missing"), F.lit(1), reach))
-                       .alias("place", "entry"))
-               .withColumn("is_added", F.expr("place < more")).drop("place"))
-    a, b = entries.alias("a"), entries.alias("b")
-    close = links("(a.more + b.more + abs(a.less - b.less))", "a.n + b.n")
-    near = links("(" + " + ".join(f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(4)) + ")",
-                  "a.n + b.n")
-    pairs = (a.join(b, F.expr(
-        "a.leader = b.leader and a.entry = b.entry and a.doc < b.doc "
-        f"and a.group <> b.group and {near} and (a.is_added or {close})"))
-        .select("a.leader", F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct())
-    one = found.select("leader", F.col("doc").alias("a"), F.col("n").alias("na"),
-                       F.concat("added", "missing").alias("da"))
-    two = found.select("leader", F.col("doc").alias("b"), F.col("n").alias("nb"),
-                       F.concat("added", "missing").alias("db"))
-    derived = (pairs.join(one, ["leader", "a"]).join(two, ["leader", "b"])
-               .where(links("(size(da) + size(db) - 2 * size(array_intersect(da, db)))", "na + nb"))
-               .select("a", "b"))
+    derived = member_links(found.join(open_lists, "leader", "left_semi"), percent)
     return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(derived)
 
 
@@ -257,9 +262,15 @@ def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     sets = settle(sketch(docs, size, percent), "shingle-sets")
     classes = settle(sets.where("set_digest is not null and doc_id is not null").groupBy("set_digest")
                      .agg(F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("copies")), "set-classes")
-    one_each = classes.select("set_digest", "doc")
-    keys = (sets.where("size(parts) > 0").withColumnRenamed("doc_id", "doc")
-            .join(one_each, ["set_digest", "doc"], "left_semi")
+    # Only copies, told by their digests, have to leave all but one of their sets.
+    indexed = sets.where("size(parts) > 0 and doc_id is not null").select(
+        F.col("doc_id").alias("doc"), "set_digest", "parts")
+    copied = classes.where("copies > 1")
+    indexed = indexed.withColumn("copied", perhaps_in(copied.select(F.xxhash64("set_digest").alias("mark")), "mark")(
+        F.xxhash64("set_digest")))
+    keys = (indexed.where("not copied").drop("copied").unionByName(
+                indexed.where("copied").drop("copied").join(classes.select("set_digest", "doc"),
+                                                            ["set_digest", "doc"], "left_semi"))
             .select("doc", F.posexplode("parts").alias("part", "keys"))
             .select("doc", "part", "keys.skip", F.explode("keys.keys").alias("key")))
     groups = connected_components(similar_links(docs, keys, size, percent))

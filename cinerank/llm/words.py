@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinerank.sources.raw import table_path
 from cinerank.workspace import fresh_dir
@@ -73,14 +76,19 @@ class ChunkMemo(dict):
     """Results per chunk, computed on first use and kept in bounded memory.
 
     Two generations of at most ``limit`` entries: when the young one is full
-    it becomes the old one, and entries used again move back.
+    it becomes the old one, and entries used again move back.  Long chunks, such
+    as a text without spaces, seldom come again and are not kept.
     """
 
+    LONGEST = 48
+
     def __init__(self, compute, limit: int = 200_000):
         super().__init__()
         self.compute, self.limit, self.old = compute, limit, {}
 
     def __missing__(self, chunk):
+        if len(chunk) > self.LONGEST:
+            return self.compute(chunk)
         value = self.old.get(chunk)
         if value is None:
             value = self.compute(chunk)
@@ -107,3 +115,31 @@ class Shared:
         if isinstance(slot[0], bytes):
             slot[0] = cloudpickle.loads(slot[0])
         return slot[0]
+
+
+# Bits of a filter on ids: 4 MB, whatever the table's size.
+_ID_BITS = 25
+
+
+def perhaps_in(ids: DataFrame, column: str):
+    """A condition on a column that holds for every id of ``ids`` and for few others.
+
+    It keeps most other rows out of a join; the more ids there are, the fewer.
+    """
+    bit = F.shiftrightunsigned(F.xxhash64(F.col(column).cast("long")), 64 - _ID_BITS)
+    found = (ids.select(bit.alias("bit")).groupBy(F.shiftright("bit", 5).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 as int))")).alias("bits")).toPandas())
+    words = np.zeros(1 << (_ID_BITS - 5), np.int64)
+    words[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    shared = Shared(ids.sparkSession, words.astype(np.uint32))
+
+    @F.pandas_udf("boolean")
+    def known(bits: pd.Series) -> pd.Series:
+        bits = bits.to_numpy()
+        return pd.Series((shared.value[bits >> 5] >> (bits & 31).astype(np.uint32)) & 1 == 1)
+
+    def condition(of: str | Column) -> Column:
+        of = F.col(of) if isinstance(of, str) else of
+        return known(F.shiftrightunsigned(F.xxhash64(of.cast("long")), 64 - _ID_BITS))
+
+    return condition

@@ -49,12 +49,11 @@ def test_linked_sets_meet_without_their_most_frequent_keys(percent):
     assert linked > 50
 
 
-def test_parity_bits_never_differ_more_than_the_sets():
-    rng = np.random.default_rng(4)
-    for n in (0, 3, 40, 2000):
-        one, two = (np.unique(rng.integers(0, 3 * n + 1, n).astype(np.uint64)) for _ in range(2))
-        bits = similar.parity(one) ^ similar.parity(two)
-        assert sum(int(x).bit_count() for x in bits.view(np.uint64)) <= len(np.setxor1d(one, two))
+def test_common_entries_equal_set_intersections():
+    rng = random.Random(4)
+    lists = [[rng.sample(range(60), rng.randrange(40)) for _ in range(n)] for n in (7, 5)]
+    found = similar.common_entries(*(similar.list_column([np.array(x, np.int64) for x in some]) for some in lists))
+    assert found.tolist() == [[len(set(a) & set(b)) for b in lists[1]] for a in lists[0]]
 
 
 def test_components_of_a_long_chain(spark):

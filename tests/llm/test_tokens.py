@@ -102,6 +102,31 @@ def test_sequences_follow_the_mixture(spark):
         assert abs(sum(share[s].get("b", 0) for s in full[at:at + 8]) / 512 / 8 - 0.25) < 0.05
 
 
+def test_many_blocks_keep_the_mixture(spark):
+    """A hundred blocks and sources of very different size: every full sequence is near the target."""
+    rng = random.Random(3)
+    sources = [*["a"] * 12, *["b"] * 5, *["c"] * 2, "d"]
+    docs = brute.table(spark, [brute.prose(rng, rng.randrange(20, 900)) for _ in range(900)], sources)
+    pieces = packing.pack(docs, tokenizer_json(), length=1024, piece=64, block_tokens=8192).collect()
+    total, share = {}, {}
+    for p in pieces:
+        total[p.source] = total.get(p.source, 0) + p.length
+        share.setdefault(p.sequence_id, {}).setdefault(p.source, 0)
+        share[p.sequence_id][p.source] += p.length
+    assert len({s >> 32 for s in share}) >= 100
+    full = [s for s in share.values() if sum(s.values()) == 1024]
+    for source, n in total.items():
+        target = n / sum(total.values())
+        far = [s for s in full if abs(s.get(source, 0) / 1024 - target) > 0.15]
+        assert len(far) < 0.02 * len(full), (source, target, len(far), len(full))
+
+
+def test_a_million_spaces_and_two_million_line_breaks(spark, tokenizer):
+    docs = brute.table(spark, [" " * 1_000_000, "\n" * 2_000_000])
+    sizes = {p.doc_id: p.doc_tokens for p in packing.pack(docs, tokenizer_json()).collect()}
+    assert sizes == {0: len(tokenizer.encode(" " * 1_000_000).ids) + 1, 1: len(tokenizer.encode("\n" * 2_000_000).ids) + 1}
+
+
 def test_given_mixture_and_empty_table(spark):
     rng = random.Random(2)
     docs = brute.table(spark, [brute.prose(rng, 300) for _ in range(40)], sources=("a", "b"))

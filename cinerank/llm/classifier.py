@@ -104,7 +104,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: str = "false",
     stats = settle(document_statistics(docs), "document-statistics").withColumn("held_out", split)
     known = (labels.select(F.col("doc_id").cast("long").alias("doc_id"),
                            F.col("quality").cast("double").alias("label"))
-             .where("label is not null").dropDuplicates(["doc_id"]))
+             .where("label is not null").groupBy("doc_id").agg(F.max("label").alias("label")))
     training = (stats.where("not held_out").join(known, "doc_id")
                 .select("label", array_to_vector("features").alias("features")))
     share, kinds = training.agg(F.avg("label"), F.count_distinct("label")).first()

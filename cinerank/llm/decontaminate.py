@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.similar import list_column, mixed
-from cinerank.llm.words import Shared, settle
+from cinerank.llm.words import Shared, settle, without_ids
 
 # Units of measure that a question may swap without changing its template.
 UNITS = """mm cm m km kilometers kilometres meters metres inch inches foot feet yard yards mile miles
@@ -205,7 +205,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 8, lite
                  F.min("first_word").alias("first_word"), F.bool_or("exact").alias("exact")))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item; rows without an id stay."""
-    hits = benchmark_matches(docs, benchmark).select("doc_id").distinct()
-    return docs.join(hits, "doc_id", "left_anti").select(docs.columns)
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, least_words: int = 8) -> DataFrame:
+    """The documents that hold no benchmark item of ``least_words`` matched words or more.
+
+    Shorter items occur in ordinary prose; ``benchmark_matches`` reports them, but
+    they remove nothing.  Rows without an id stay.
+    """
+    hits = benchmark_matches(docs, benchmark).where(F.col("matched_words") >= least_words).select("doc_id")
+    return without_ids(docs, hits)

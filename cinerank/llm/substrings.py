@@ -153,7 +153,7 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("text").alias("_text"))
     joined = docs.join(changed, (docs["doc_id"] == changed["_id"])
                        & (F.xxhash64(docs["text"]) == changed["_version"]), "left")
-    return joined.select(*[F.coalesce("_text", docs["text"]).alias("text") if name == "text"
+    return joined.select(*[F.coalesce(changed["_text"], docs["text"]).alias("text") if name == "text"
                            else docs[name] for name in docs.columns])
 
 

@@ -186,6 +186,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: str = "false",
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled))
     # the limit bounds this table, whatever the corpus
     labelled = docs.join(F.broadcast(chosen), "doc_id").select("label", "text").persist()
+    if labelled.select("label").distinct().count() < 2:
+        labelled.unpersist()
+        return docs.select("doc_id", "held_out", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     matcher = Shared(docs.sparkSession, Matcher(learn_lexicon(labelled)))
     cut = best_cut(densities(labelled.selectExpr("cast(label as int) label", "text"), matcher, "label int"))
     labelled.unpersist()

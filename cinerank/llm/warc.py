@@ -20,15 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|noscript|template|head|svg)\b.*?</\1\s*>")
-_BREAK = re.compile(r"(?i)<(?:/?(?:p|div|br|hr|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer"
-                    r"|main|aside|blockquote|pre|title|figure|form|dt|dd|dl|td|th))\b[^>]*>")
-_TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
+# Patterns are applied from tag to tag, so that a page of unclosed tags is read once.
+_HIDING = re.compile(r"(?i)<(!--|(?:script|style|noscript|template|head|svg)\b)")
+_END = {"!--": re.compile("-->")} | {name: re.compile(rf"(?i)</{name}\s*>") for name in (
+    "script", "style", "noscript", "template", "head", "svg")}
+_TAG = re.compile(r"</?([a-zA-Z!?][^\s/>]*)[^>]*>")
+# Tags that start a new line.
+_BREAKS = set("p div br hr li ul ol tr table h1 h2 h3 h4 h5 h6 article section nav header footer main aside "
+              "blockquote pre title figure form dt dd dl td th".split())
 _GAPS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n[ \n]*")
-_TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title")
-_LANG = re.compile(r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([\w-]+)")
-_LINK = re.compile(r"(?i)<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
+_LANG = re.compile(r"(?i)\blang\s*=\s*[\"']?([\w-]+)")
+_HREF = re.compile(r"(?i)\bhref\s*=\s*")
+_VALUE = re.compile(r"\"([^\"]*)\"|'([^']*)'|([^\s>]+)")
 _CHUNK = re.compile(rb"(?:\r\n)?([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"(?i)charset\s*=\s*[\"']?([\w-]+)")
 
@@ -42,10 +46,43 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def visible(page: str) -> str:
+    """The page without comments, scripts and other elements that are not shown."""
+    kept, at, place, unclosed = [], 0, 0, set()
+    while found := _HIDING.search(page, place):
+        name, place = found[1].lower(), found.end()
+        end = None if name in unclosed else _END[name].search(page, place)
+        if end:
+            kept.append(page[at:found.start()])
+            at = place = end.end()
+        else:
+            unclosed.add(name)
+    return " ".join([*kept, page[at:]])
+
+
 def plain_text(page: str) -> str:
     """Visible text of an HTML page, one line per block."""
-    page = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page).replace("\n", " ")))
-    return _LINES.sub("\n", _GAPS.sub(" ", html.unescape(page))).strip()
+    page = visible(page).replace("\n", " ")
+    tags = page.rfind(">") + 1
+    text = _TAG.sub(lambda tag: "\n" if tag[1].lower() in _BREAKS else "", page[:tags]) + page[tags:]
+    return _LINES.sub("\n", _GAPS.sub(" ", html.unescape(text))).strip()
+
+
+def page_facts(page: str) -> list[tuple[str, str]]:
+    """Title, language and links that a page names."""
+    title, language, links = None, None, []
+    for tag in _TAG.finditer(page, 0, page.rfind(">") + 1):
+        name = tag[1].lower()
+        if name == "a" and (href := _HREF.search(page, tag.start(), tag.end())):
+            if value := _VALUE.match(page, href.end()):
+                links.append(("outlink", html.unescape("".join(value.groups("")))))
+        elif name == "title" and title is None and tag[0][1] != "/":
+            end = page.find("</", tag.end())
+            title = page[tag.end():end] if end >= 0 else ""
+        elif name == "html" and language is None and (found := _LANG.search(tag[0])):
+            language = found[1]
+    named = [("title", html.unescape(title))] if title is not None else []
+    return named + ([("language", language)] if language else []) + links
 
 
 def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
@@ -129,10 +166,7 @@ def derive(source: dict) -> list[dict]:
              ("source-block-digest", source["block_digest"] or digest(block)),
              ("source-payload-digest", payload)]
     if is_page:
-        for name, pattern in (("title", _TITLE), ("language", _LANG)):
-            if found := pattern.search(page):
-                about.append((name, html.unescape(found[1])))
-        about += [("outlink", html.unescape("".join(link))) for link in _LINK.findall(page)]
+        about += page_facts(page)
     metadata = "".join(f"{name}: {one_line(value)}\r\n" for name, value in about if value).encode()
     text = (plain_text(page) if is_page else page if content_type.startswith("text/") else "").encode()
     out = []

@@ -143,3 +143,13 @@ def perhaps_in(ids: DataFrame, column: str):
         return known(F.shiftrightunsigned(F.xxhash64(of.cast("long")), 64 - _ID_BITS))
 
     return condition
+
+
+def without_ids(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not in ``gone``; rows without an id stay.
+
+    Only rows that may be in it are joined, so the other texts aren't shuffled.
+    """
+    gone = settle(gone.select("doc_id").distinct(), "removed-ids")
+    perhaps = perhaps_in(gone, "doc_id")("doc_id")
+    return docs.where(~perhaps).unionByName(docs.where(perhaps).join(gone, "doc_id", "left_anti").select(docs.columns))

@@ -1,5 +1,6 @@
 import gzip
 import random
+import time
 import zlib
 
 import pytest
@@ -85,6 +86,28 @@ def test_toxicity_is_found_in_disguise(spark):
     assert {r.predicted for r in nothing.collect()} == {0}
 
 
+def test_labels_of_one_kind_teach_nothing(spark):
+    docs = brute.table(spark, ["you moron", "a fine day", None])  # a made-up insult
+    for label in (0, 1):
+        labels = labelled(spark, [(0, label), (1, label)])
+        assert {(r.score, r.predicted) for r in toxicity.score_toxicity(docs, labels).collect()} == {(0.0, 0)}
+
+
+def test_conflicting_labels_count_as_the_larger(spark):
+    docs = brute.table(spark, ["some text", "some text"])
+    labels = labelled(spark, [(0, 0), (0, 1), (1, 1)])
+    assert {r.score for r in classifier.score_quality(docs, labels).collect()} == {1.0}
+
+
+def test_a_page_of_unclosed_tags_is_read_once():
+    for tag in ("<script ", "<!-- ", "<a ", "<title>", '<a href="'):
+        started = time.monotonic()
+        page = tag * (1_000_000 // len(tag))
+        warc.plain_text(page + "<p>")
+        warc.page_facts(page + ">")
+        assert time.monotonic() - started < 5
+
+
 def test_exception_phrases_do_not_count():
     matcher = toxicity.Matcher({"trash": 2.0})
     assert matcher.density("put it in the trash can") == 0

@@ -69,7 +69,7 @@ class ChunkEncoder:
             self.tokenizer.no_truncation()
             self.tokenizer.no_padding()
             self.fast, self.ids, self.added = rank_encoding(json.loads(self.tokenizer_json))
-            self.memo = ChunkMemo(self.encode_chunk, limit=400_000)
+            self.memo = ChunkMemo(self.encode_chunk, limit=150_000)
             self.end = array(self.code, [self.end_id]).tobytes()
         return b"".join([*map(self.memo.__getitem__, spaced_chunks(text)), self.end])
 

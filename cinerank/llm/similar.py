@@ -31,7 +31,7 @@ from cinerank.llm.components import connected_components, local_groups
 from cinerank.llm.words import ascii_words, perhaps_in, settle, utf8
 
 # Members of a list on each side of a comparison in one task.
-BLOCK = 256
+BLOCK = 128
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
@@ -194,8 +194,8 @@ def common_entries(a: pa.Array, b: pa.Array) -> np.ndarray:
         owners.append(np.repeat(np.arange(len(x)), np.diff(x.offsets.to_numpy())))
     both = np.intersect1d(*values)
     out = np.zeros((len(a), len(b)), np.float32)
-    for at in range(0, len(both), 20_000):
-        some = both[at:at + 20_000]
+    for at in range(0, len(both), 10_000):
+        some = both[at:at + 10_000]
         held = []
         for x, value, owner in zip((a, b), values, owners):
             place = np.minimum(np.searchsorted(some, value), len(some) - 1)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -128,15 +127,15 @@ def perhaps_in(ids: DataFrame, column: str):
     """
     bit = F.shiftrightunsigned(F.xxhash64(F.col(column).cast("long")), 64 - _ID_BITS)
     found = (ids.select(bit.alias("bit")).groupBy(F.shiftright("bit", 5).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 as int))")).alias("bits")).toPandas())
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 as int))")).alias("bits")).toArrow())
     words = np.zeros(1 << (_ID_BITS - 5), np.int64)
-    words[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    words[found["word"].to_numpy()] = found["bits"].to_numpy()
     shared = Shared(ids.sparkSession, words.astype(np.uint32))
 
-    @F.pandas_udf("boolean")
-    def known(bits: pd.Series) -> pd.Series:
-        bits = bits.to_numpy()
-        return pd.Series((shared.value[bits >> 5] >> (bits & 31).astype(np.uint32)) & 1 == 1)
+    @F.arrow_udf("boolean")
+    def known(bits: pa.Array) -> pa.Array:
+        bits = bits.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[bits >> 5] >> (bits & 31).astype(np.uint32)) & 1 == 1)
 
     def condition(of: str | Column) -> Column:
         of = F.col(of) if isinstance(of, str) else of

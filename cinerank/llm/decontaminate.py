@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.similar import list_column, mixed
-from cinerank.llm.words import Shared, settle, without_ids
+from cinerank.llm.words import Shared, settle, small, without_ids
 
 # Units of measure that a question may swap without changing its template.
 UNITS = """mm cm m km kilometers kilometres meters metres inch inches foot feet yard yards mile miles
@@ -130,7 +130,7 @@ def template_windows(texts: DataFrame, key: str, templates: Templates, wanted=No
     maker = Shared(texts.sparkSession, templates)
 
     def run(batches):
-        for batch in batches:
+        for batch in small(batches):
             owners, rows = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 for window in maker.value.shared(text or "", wanted and wanted.value):

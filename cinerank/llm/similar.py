@@ -193,17 +193,19 @@ def common_entries(a: pa.Array, b: pa.Array) -> np.ndarray:
     for x in (a, b):
         owners.append(np.repeat(np.arange(len(x)), np.diff(x.offsets.to_numpy())))
     both = np.intersect1d(*values)
-    out = np.zeros((len(a), len(b)), np.float32)
-    for at in range(0, len(both), 10_000):
-        some = both[at:at + 10_000]
-        held = []
+    out = np.zeros((len(a), len(b)), np.int64)
+    for at in range(0, len(both), 8192):
+        some = both[at:at + 8192]
+        held = []  # one bit per list and value
         for x, value, owner in zip((a, b), values, owners):
             place = np.minimum(np.searchsorted(some, value), len(some) - 1)
             match = some[place] == value
-            held.append(np.zeros((len(x), len(some)), np.float32))
-            held[-1][owner[match], place[match]] = 1
-        out += held[0] @ held[1].T
-    return out.astype(np.int64)
+            bits = np.zeros((len(x), 8192), bool)
+            bits[owner[match], place[match]] = True
+            held.append(np.packbits(bits, axis=1).view(np.uint64))
+        for row, bits in enumerate(held[0]):
+            out[row] += np.bitwise_count(bits & held[1]).sum(axis=1, dtype=np.int64)
+    return out
 
 
 def member_links(found: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from cinerank.llm.words import ChunkMemo, Shared, spaced_chunks
+from cinerank.llm.words import ChunkMemo, Shared, small, spaced_chunks
 
 # The split pattern of byte-level tokenizers.
 PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -123,7 +123,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 1024) -> Dat
 
     def count(batches):
         count_text = counter.value.count
-        for batch in batches:
+        for batch in small(batches):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             tokens = [count_text(text) for text in texts]
             yield pa.RecordBatch.from_pydict({

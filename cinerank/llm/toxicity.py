@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.words import Shared
+from cinerank.llm.words import Shared, small
 
 # Letters of other scripts, and digits and signs, that pass for Latin letters.
 LOOKALIKES = dict(zip("аеорсухкмтнвіјѕԁһοανρτικυεηωβ", "aeopcyxkmtnbijsdhoavptikuenwb"))
@@ -56,7 +56,7 @@ def learn_lexicon(labelled: DataFrame, least_odds: float = 8.0) -> dict[str, flo
     A longer form of a term stays only if it says clearly more than the term.
     """
     def shrink(batches):
-        for batch in batches:
+        for batch in small(batches):
             marks, terms = [], []
             for text in batch.column("text").to_pylist():
                 folded = fold(text or "")
@@ -135,7 +135,7 @@ def densities(docs: DataFrame, matcher, columns: str) -> DataFrame:
     names = [column.split()[0] for column in columns.split(", ")]
 
     def run(batches):
-        for batch in batches:
+        for batch in small(batches):
             yield pa.RecordBatch.from_pydict({
                 **{name: batch.column(name) for name in names},
                 "density": pa.array([matcher.value.density(text or "")

@@ -247,6 +247,22 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int = 20,
         .select("uid", "rank", "mid", "score")
 
 
+def similar_items(items: DataFrame, k: int = 20) -> DataFrame:
+    """``(uid, rank, mid, score)``: the ``k`` items whose vectors point most nearly the same way.
+
+    ``uid`` is the item the list belongs to and ``score`` the cosine.  Items whose
+    vector is zero are similar to nothing.
+    """
+    doubles = items.select("id", F.col("features").cast("array<double>").alias("features"))
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    units = doubles.withColumn("length", length).where("length > 0").select(
+        "id", F.transform("features", lambda x: x / F.col("length")).alias("features"))
+    # An item is among its own nearest, unless more than k others are exactly as near.
+    nearest = top_k_by_dot(units, units.toDF("id", "features"), k + 1, positive_only=False).where("uid <> mid")
+    return top_k_per_group(nearest.drop("rank"), ["uid"], [F.desc("score"), F.asc("mid")], k).select(
+        "uid", "rank", "mid", "score")
+
+
 def positive_predictions(pred: DataFrame, column: str = "score", above: float = 0.0) -> DataFrame:
     """Rows whose predicted score is strictly above ``above`` (NaN never passes)."""
     c = F.col(column)

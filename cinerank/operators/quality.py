@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinerank.functions.text import trim_control
+
 
 def repeated_rating_pairs(rating_log: DataFrame) -> DataFrame:
     """User-movie pairs with two or more rows, splitting exact repeats from changed scores.
@@ -68,3 +70,23 @@ def validate_records(df: DataFrame, schema: T.StructType) -> DataFrame:
     for check in checks:
         valid = valid & check
     return df.select(*cols, valid.alias("is_valid"))
+
+
+def plain_split_damage(movie_catalog: DataFrame) -> DataFrame:
+    """What loading the catalogue by splitting lines at every comma stores, next to the right values.
+
+    ``status`` is ``rejected`` for a line of fewer than three fields, ``damaged``
+    when a text differs from the right one, else ``ok``.  Empty fields at the end
+    of a line count as missing.
+    """
+    line = F.concat_ws(",", F.col("mid").cast("string"), F.coalesce("name", F.lit("")), F.coalesce("genres", F.lit("")))
+    fields = movie_catalog.select(
+        F.col("mid").cast("int").alias("mid"), trim_control(F.col("name")).alias("right_name"),
+        trim_control(F.col("genres")).alias("right_genres"),
+        F.split(F.regexp_replace(line, r",+\z", ""), ",", -1).alias("fields"))
+    fits = F.size("fields") >= 3
+    split = fields.withColumn("name", F.when(fits, trim_control(F.get("fields", F.lit(1))))) \
+        .withColumn("genres", F.when(fits, trim_control(F.get("fields", F.lit(2)))))
+    same = F.col("name").eqNullSafe(F.col("right_name")) & F.col("genres").eqNullSafe(F.col("right_genres"))
+    return split.select("mid", "name", "genres", "right_name", "right_genres",
+                        F.when(~fits, "rejected").when(same, "ok").otherwise("damaged").alias("status"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerank.functions.dates import local_date
 from cinerank.functions.text import tag_text
 from cinerank.operators.base import catalog_names, movie_stats, with_titles
 from cinerank.operators.ranking import top_k_per_group, nest_ranked
@@ -170,3 +171,20 @@ def movies_with_tags(catalog: DataFrame, tag_log: DataFrame, sep: str = "|") ->
     """Every catalogue row with its movie's tag list; null for untagged movies."""
     return catalog.join(movie_tag_lists(tag_log, sep), "mid", "left") \
         .select("mid", "name", "genres", "tags")
+
+
+def monthly_movie_trends(rating_log: DataFrame) -> DataFrame:
+    """Rating count, mean and place of every movie in every month, next to the count of the month before.
+
+    Months are those of the dates as written.  Ratings are counted before any
+    window, so a hot movie is one row per month.
+    """
+    dated = rating_log.select(F.col("mid").cast("int").alias("mid"), "score",
+                              F.trunc(local_date(F.col("rated_at")), "month").alias("start"))
+    monthly = (dated.where("score is not null and start is not null").groupBy("start", "mid")
+               .agg(F.count(F.lit(1)).alias("count"), F.avg("score").alias("avg")))
+    of_movie = Window.partitionBy("mid").orderBy("start")
+    before = F.when(F.lag("start").over(of_movie) == F.add_months("start", -1), F.lag("count").over(of_movie))
+    place = F.row_number().over(Window.partitionBy("start").orderBy(F.desc("count"), "mid"))
+    return monthly.select(F.date_format("start", "yyyy-MM").alias("month"), "mid", "count", "avg",
+                          F.coalesce(before, F.lit(0)).alias("previous"), place.cast("int").alias("rank"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import als, evaluate, factors
 from cinerank.operators.ranking import flatten_ranked, nest_ranked
+from cinerank.plans.ingest import open_store
 from cinerank.plans.inputs import catalog, loaded_ratings, ratings
 from cinerank.sources import raw
 
@@ -144,3 +145,28 @@ def als_iterations_from_given(spark: SparkSession, data_dir: str, rounds: int =
     """
     return als.refine_factors(loaded_ratings(spark, data_dir),
                               raw.movie_factors(spark, data_dir), rounds, reg)
+
+
+# -- recommendations for movies and new raters -------------------------------------
+
+def similar_movies(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Replace the stored ``movie_recs`` table by each movie's most similar ones; return it flat."""
+    store = open_store(spark, "similar-movies")
+    lists = nest_ranked(factors.similar_items(raw.movie_factors(spark, data_dir), k), "uid", ["mid", "score"])
+    store.write(lists.withColumnRenamed("uid", "mid"), "movie_recs")
+    flat = flatten_ranked(store.read("movie_recs").withColumnRenamed("mid", "movie"), "movie", ["mid", "score"])
+    return flat.select(F.col("movie").alias("mid"), "rank", F.col("mid").alias("similar_mid"), "score")
+
+
+def recommend_new_raters(spark: SparkSession, data_dir: str, k: int = TOP_K, reg: float = 0.1) -> DataFrame:
+    """Best-scoring movies for raters without a stored factor.
+
+    Their factors are solved from their ratings and the stored movie factors;
+    the model is not trained again.
+    """
+    rated = ratings(spark, data_dir)
+    movies = raw.movie_factors(spark, data_dir)
+    new = rated.join(raw.user_factors(spark, data_dir).select(F.col("id").alias("uid")), "uid", "left_anti")
+    users = als.settle(als.solve_side(new, movies, "uid", "mid", reg), "new-raters").toDF("id", "features")
+    candidates = movies.join(factors.distinct_ids(rated, "mid").toDF("id"), "id", "left_semi")
+    return factors.top_k_by_dot(users, candidates, k)

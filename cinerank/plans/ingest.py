@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank import schemas
+from cinerank.functions.dates import local_date
 from cinerank.operators import ingest, quality
 from cinerank.sources import raw
 from cinerank.sources.csv import read_csv, write_csv
@@ -191,3 +192,31 @@ def unknown_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unknown_movie_ratings(
         raw.rating_log(spark, data_dir), raw.tag_log(spark, data_dir),
         raw.movie_catalog(spark, data_dir))
+
+
+def plain_split_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.plain_split_damage(raw.movie_catalog(spark, data_dir))
+
+
+# -- versions --------------------------------------------------------------------
+
+def expire_table_versions(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
+    """Store the ratings year by year as versions of one table, then expire all but the newest.
+
+    Returns ``(version, year, is_kept, is_current, rows)``; ``rows`` counts what can
+    be read back.
+    """
+    store, name = open_store(spark, "expire-versions"), "ratings_of_year"
+    parsed = ingest.parse_ratings(raw.rating_log(spark, data_dir)).where("reason is null")
+    try:
+        dated = store.scratch(parsed.withColumn("year", F.year(local_date(F.col("rated_at")))), "ratings")
+        years = [row.year for row in dated.select("year").distinct().orderBy("year").collect()]
+        written = [store.write(ingest.loaded_ratings(dated.where(F.col("year") == year)), name) for year in years]
+        store.begin(dated.limit(1), name)  # a replacement that was never finished is no version
+    finally:
+        store.drop_scratch()
+    store.expire(name, keep)
+    kept, current = store.versions(name), store.current_path(name)
+    rows = [(i + 1, year, path in kept, path == current, spark.read.parquet(path).count() if path in kept else None)
+            for i, (year, path) in enumerate(zip(years, written))]
+    return spark.createDataFrame(rows, "version int, year int, is_kept boolean, is_current boolean, rows bigint")

@@ -66,3 +66,7 @@ def list_average_scores(spark: SparkSession, data_dir: str, n: int = 100) -> Dat
     """The capped listing of the mean table, in key order (mid, then name, null first)."""
     means = average_scores(spark, data_dir)
     return means.orderBy(F.col("mid").asc(), F.col("name").asc_nulls_first()).limit(n)
+
+
+def monthly_movie_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.monthly_movie_trends(raw.rating_log(spark, data_dir))

@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -49,6 +49,7 @@ class TableStore:
         self.fmt = fmt
         self.options = dict(options or {})
         self._scratch: dict[str, str] = {}
+        self._written: set[str] = set()
         self.rows_per_file = rows_per_file
 
     # -- file system helpers (Hadoop FileSystem through the session) --------
@@ -90,11 +91,32 @@ class TableStore:
 
     def current_path(self, name: str) -> str | None:
         """Folder of the newest committed version of a table, or None."""
+        return next(self._newest_first(name), None)
+
+    def _newest_first(self, name: str) -> Iterator[str]:
         base = self.table_dir(name)
         for version in reversed(self._children(base)):
             if version.startswith("v") and self._committed(version, f"{base}/{version}"):
-                return f"{base}/{version}"
-        return None
+                yield f"{base}/{version}"
+
+    def versions(self, name: str) -> list[str]:
+        """Folders of all committed versions of a table, oldest first."""
+        return [*self._newest_first(name)][::-1]
+
+    def expire(self, name: str, keep: int) -> list[str]:
+        """Delete all but the newest ``keep`` committed versions; returns the deleted folders.
+
+        The current version always stays, and so do unfinished ones and those
+        that another store object wrote: only folders made by this one go.
+        """
+        if keep < 1:
+            raise ValueError("the version in use can't expire")
+        old = [path for path in self.versions(name)[:-keep] if path in self._written]
+        for path in old:
+            fs, p = self._fs_path(path)
+            fs.delete(p, True)
+            self._written.remove(path)
+        return old
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -120,11 +142,17 @@ class TableStore:
         key lookup skip the other files.  Put a second column after a key that
         may be hot, so one key's rows can still spread over several files.
         """
+        path, batch = self.begin(df, name, cluster_by)
+        self._commit(batch)
+        return path
+
+    def begin(self, df: DataFrame, name: str, cluster_by: Sequence[str] | None = None) -> tuple[str, str]:
+        """Write a new version that readers ignore until its batch is committed."""
         batch = _new_batch()
         path = f"{self.table_dir(name)}/{_new_version(batch)}"
         self._write_to(df, path, cluster_by)
-        self._commit(batch)
-        return path
+        self._written.add(path)
+        return path, batch
 
     def write_all(self, tables: Mapping[str, DataFrame | Callable[[dict], DataFrame]],
                   cluster_by: Mapping[str, Sequence[str]] | None = None) -> dict[str, str]:
@@ -152,6 +180,7 @@ class TableStore:
             dst = f"{self.table_dir(name)}/{_new_version(batch)}"
             self._rename(src, dst)
             published[name] = dst
+            self._written.add(dst)
         self._commit(batch)
         return published
 

@@ -98,3 +98,55 @@ def test_nested_lists_have_their_record_types(spark):
                        (factor_model.user_recs_nested(spark, d), schemas.USER_RECS)):
         assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == \
             [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
+def brute_top(scores, k=20):
+    return sorted(scores, key=lambda pair: (-pair[1], pair[0]))[:k]
+
+
+def test_similar_movies_match_brute_force(spark):
+    """Ties, copies of one vector and zero vectors included."""
+    from cinerank.operators import factors
+    rng = np.random.default_rng(3)
+    vectors = {i: rng.integers(-2, 3, 4).astype(float) for i in range(120)} | {200 + i: np.ones(4) * (i + 1) for i in range(30)}
+    vectors[300] = np.zeros(4)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "id int, features array<float>")
+    found = {}
+    for r in factors.similar_items(table).orderBy("uid", "rank").collect():
+        found.setdefault(r.uid, []).append((r["rank"], r.mid, r.score))
+    units = {i: v / np.linalg.norm(v) for i, v in vectors.items() if v.any()}
+    assert set(found) == set(units)
+    for i, rows in found.items():
+        want = brute_top([(j, units[i] @ v) for j, v in units.items() if j != i])
+        assert [rank for rank, _, _ in rows] == list(range(1, 21))
+        assert i not in {mid for _, mid, _ in rows} and len({mid for _, mid, _ in rows}) == 20
+        np.testing.assert_allclose([s for _, _, s in rows], [s for _, s in want], atol=1e-12)
+        np.testing.assert_allclose([units[i] @ units[mid] for _, mid, _ in rows], [s for _, _, s in rows], atol=1e-12)
+
+
+def test_new_raters_match_brute_force(spark):
+    d = sf_dir("sf0.001")
+    _, rated = duck_rows(d, "SELECT uid, mid, score FROM rating_log WHERE score IS NOT NULL")
+    fixed = {m: np.asarray(f, np.float64) for m, f in duck_rows(d, "SELECT mid, features FROM movie_factors")[1]}
+    known = {u for u, in duck_rows(d, "SELECT uid FROM user_factors")[1]}
+    by_user = {}
+    for u, m, s in rated:
+        if u not in known:
+            by_user.setdefault(u, []).append((m, s))
+    candidates = {m for _, m, _ in rated} & set(fixed)
+    want = {}
+    for u, x in brute_solve(by_user, fixed, 0.1).items():
+        if best := brute_top([(m, x @ fixed[m]) for m in candidates if x @ fixed[m] > 0]):
+            want[u] = [s for _, s in best]
+    found = {}
+    for r in factor_model.recommend_new_raters(spark, d).orderBy("uid", "rank").collect():
+        found.setdefault(r.uid, []).append(r.score)
+    assert set(found) == set(want)
+    for u, scores in want.items():
+        np.testing.assert_allclose(found[u], scores, rtol=1e-7)
+
+
+def test_stored_movie_lists_come_back_in_order(spark):
+    rows = factor_model.similar_movies(spark, sf_dir("sf0.001"))
+    assert rows.columns == ["mid", "rank", "similar_mid", "score"]
+    assert rows.where("rank = 1").count() == rows.select("mid").distinct().count() > 0

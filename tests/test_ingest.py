@@ -9,6 +9,7 @@ QUERIES = [
     "load_movies", "load_ratings", "load_tags", "validate_rating_records",
     "clean_rating_file", "clean_tag_file", "cluster_ratings_by_key",
     "reload_base_tables", "load_text_files", "repeated_rating_pairs", "unknown_movie_ratings",
+    "plain_split_damage",
 ]
 
 
@@ -115,3 +116,16 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
         finally:
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
             spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_old_versions_expire_but_never_the_current_one(spark):
+    rows = ingest.expire_table_versions(spark, sf_dir("sf0.001")).orderBy("version").collect()
+    loaded = ingest.load_ratings(spark, sf_dir("sf0.001"))
+    assert [r.version for r in rows] == list(range(1, len(rows) + 1)) and len(rows) > 3
+    assert [r.is_kept for r in rows] == [False] * (len(rows) - 3) + [True] * 3
+    assert [r.is_current for r in rows] == [False] * (len(rows) - 1) + [True]
+    by_year = {r.year: r.n for r in loaded.selectExpr(
+        "year(from_utc_timestamp(timestamp_millis(timestamp), 'America/New_York')) year").groupBy("year")
+        .agg({"*": "count"}).toDF("year", "n").collect()}
+    assert sorted(by_year) == [r.year for r in rows]
+    assert all(r.rows == (by_year[r.year] if r.is_kept else None) for r in rows)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import als, evaluate, factors
+from cinerank.operators import als, corated, evaluate, factors
+from cinerank.operators.indexed import indexed_top_k
 from cinerank.operators.ranking import flatten_ranked, nest_ranked
 from cinerank.plans.ingest import open_store
 from cinerank.plans.inputs import catalog, loaded_ratings, ratings
@@ -60,9 +61,17 @@ def user_top_k_from_factors(spark: SparkSession, data_dir: str, k: int = TOP_K,
 
 
 def approx_user_recs(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Most of each user's best movies, found through index lists of similar movies."""
     _, users, movies = scored_model(spark, data_dir)
-    return factors.top_k_by_dot(users, movies, k, approx=True,
-                                sizes=factor_counts(spark, data_dir))
+    return indexed_top_k(users, movies, k)
+
+
+def unseen_catalogue_recs(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Movies that a user has not rated yet, from the model of the far larger catalogue."""
+    return indexed_top_k(raw.user_factors(spark, data_dir, "wide_user_factors"),
+                         raw.movie_factors(spark, data_dir, "wide_movie_factors"), k,
+                         left_out=raw.rating_log(spark, data_dir).select(F.col("uid").cast("int").alias("uid"),
+                                                                         F.col("mid").cast("int").alias("mid")))
 
 
 def user_recs_nested(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
@@ -129,6 +138,12 @@ def global_mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.global_mean_rmse(train, test)
 
 
+def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out favourites among the first 5, 10 and 20 recommendations, next to the most-rated movies."""
+    train, test = evaluate.train_test(ratings(spark, data_dir))
+    return evaluate.list_quality(train, test, raw.user_factors(spark, data_dir), raw.movie_factors(spark, data_dir))
+
+
 # -- least-squares steps from the stored model ---------------------------------
 
 def user_factor_solve(spark: SparkSession, data_dir: str, reg: float = 0.1) -> DataFrame:
@@ -158,6 +173,11 @@ def similar_movies(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFr
     return flat.select(F.col("movie").alias("mid"), "rank", F.col("mid").alias("similar_mid"), "score")
 
 
+def also_rated_movies(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Each movie's neighbours by shared raters; needs no factors, so new movies have some too."""
+    return corated.also_rated(ratings(spark, data_dir), k)
+
+
 def recommend_new_raters(spark: SparkSession, data_dir: str, k: int = TOP_K, reg: float = 0.1) -> DataFrame:
     """Best-scoring movies for raters without a stored factor.
 

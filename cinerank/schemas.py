@@ -67,6 +67,8 @@ RAW_TABLES = {
     "api_requests": RAW_API_REQUESTS,
     "user_factors": RAW_USER_FACTORS,
     "movie_factors": RAW_MOVIE_FACTORS,
+    "wide_user_factors": RAW_USER_FACTORS,
+    "wide_movie_factors": RAW_MOVIE_FACTORS,
 }
 
 # --- stored tables --------------------------------------------------------

@@ -52,13 +52,13 @@ def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "api_requests")
 
 
-def user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_factors(spark: SparkSession, data_dir: str, table: str = "user_factors") -> DataFrame:
     """The stored user side of a factor model as ``(id int, features array<float>)``."""
-    df = read_raw(spark, data_dir, "user_factors")
+    df = read_raw(spark, data_dir, table)
     return df.select(F.col("uid").cast("int").alias("id"), "features")
 
 
-def movie_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_factors(spark: SparkSession, data_dir: str, table: str = "movie_factors") -> DataFrame:
     """The stored movie side of a factor model as ``(id int, features array<float>)``."""
-    df = read_raw(spark, data_dir, "movie_factors")
+    df = read_raw(spark, data_dir, table)
     return df.select(F.col("mid").cast("int").alias("id"), "features")

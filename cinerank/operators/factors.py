@@ -228,13 +228,14 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int = 20,
     cores = users.sparkSession.sparkContext.defaultParallelism
     nu = max(_block_count(n_users, user_block), min(cores, _block_count(n_users, 256)))
     ni = _block_count(n_items, item_block)
+    # Block numbers have one type on both sides: a long hashes to another partition than an equal int.
     u = users.select(
         "id", "features",
-        F.pmod(F.xxhash64("id"), F.lit(nu)).alias("ub"),
+        F.pmod(F.xxhash64("id"), F.lit(nu)).cast("int").alias("ub"),
         F.explode(F.sequence(F.lit(0), F.lit(ni - 1))).alias("ib"))
     i = items.select(
         "id", "features",
-        F.pmod(F.xxhash64("id"), F.lit(ni)).alias("ib"),
+        F.pmod(F.xxhash64("id"), F.lit(ni)).cast("int").alias("ib"),
         F.explode(F.sequence(F.lit(0), F.lit(nu - 1))).alias("ub"))
     scorer = _block_scorer(k, positive_only, exact_order, approx)
     blocks = u.groupBy("ub", "ib").cogroup(i.groupBy("ub", "ib")).applyInPandas(

@@ -150,3 +150,18 @@ def test_stored_movie_lists_come_back_in_order(spark):
     rows = factor_model.similar_movies(spark, sf_dir("sf0.001"))
     assert rows.columns == ["mid", "rank", "similar_mid", "score"]
     assert rows.where("rank = 1").count() == rows.select("mid").distinct().count() > 0
+
+
+@pytest.mark.parametrize("score", ["top_k_by_dot", "indexed_top_k"])
+def test_blocks_meet_when_partitions_are_not_merged(spark, score):
+    """Adaptive execution merges small partitions, which would hide blocks sent to different tasks."""
+    from cinerank.operators import factors, indexed
+    rng = np.random.default_rng(9)
+    users, movies = (spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(n, 4)))],
+                                           "id int, features array<double>") for n in (2000, 60))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = getattr(factors if score == "top_k_by_dot" else indexed, score)(users, movies, 5, positive_only=False)
+        assert rows.count() == 5 * 2000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -125,7 +125,7 @@ def _merge_top(best_s, best_m, new_s, new_m, k):
     return np.take_along_axis(s, order, axis=1), np.take_along_axis(m, order, axis=1)
 
 
-def _pruned_top(ub: np.ndarray, groups, k: int, exact_order: bool, approx: bool):
+def _pruned_top(ub: np.ndarray, groups, k: int, exact_order: bool):
     """Top ``k`` (scores, movie ids) of each user row over movie groups of falling norm.
 
     ``groups`` are (factors, ids, largest norm) with ids ascending inside a
@@ -148,16 +148,9 @@ def _pruned_top(ub: np.ndarray, groups, k: int, exact_order: bool, approx: bool)
                 break
         u = ub[active]
         kk = min(k, len(ids))
-        if approx:
-            rough = u.astype(np.float32) @ mat.astype(np.float32).T
-            pick = _top_rows(rough.astype(np.float64), min(len(ids), kk))
-            vals = np.zeros(pick.shape)
-            for j in range(u.shape[1]):
-                vals += u[:, j:j + 1] * mat[pick, j]
-        else:
-            sc = _scores(u, mat, exact_order)
-            pick = _top_rows(sc, kk)
-            vals = np.take_along_axis(sc, pick, axis=1)
+        sc = _scores(u, mat, exact_order)
+        pick = _top_rows(sc, kk)
+        vals = np.take_along_axis(sc, pick, axis=1)
         new_s = np.full((rows, kk), -np.inf)
         new_m = np.zeros((rows, kk), dtype=np.int64)
         new_s[active] = vals
@@ -178,7 +171,7 @@ def _norm_groups(m64: np.ndarray, mids: np.ndarray, size: int):
     return groups
 
 
-def _block_scorer(k: int, positive_only: bool, exact_order: bool, approx: bool):
+def _block_scorer(k: int, positive_only: bool, exact_order: bool):
     def score_block(_key, users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return pd.DataFrame({"uid": [], "rank": [], "mid": [], "score": []})
@@ -191,7 +184,7 @@ def _block_scorer(k: int, positive_only: bool, exact_order: bool, approx: bool):
         step = max(1, _SCORE_CELLS // min(len(mids), _GROUP_MOVIES))
         out_u, out_r, out_m, out_s = [], [], [], []
         for start in range(0, len(uids), step):
-            best, picked = _pruned_top(u64[start:start + step], groups, kk, exact_order, approx)
+            best, picked = _pruned_top(u64[start:start + step], groups, kk, exact_order)
             ranks = np.broadcast_to(np.arange(1, kk + 1), best.shape)
             keep = best > 0 if positive_only else np.isfinite(best)
             rows = np.broadcast_to(uids[start:start + step, None], best.shape)
@@ -211,15 +204,12 @@ def _block_scorer(k: int, positive_only: bool, exact_order: bool, approx: bool):
 
 def top_k_by_dot(users: DataFrame, items: DataFrame, k: int = 20,
                  positive_only: bool = True, exact_order: bool = True,
-                 approx: bool = False, user_block: int = USER_BLOCK,
-                 item_block: int = ITEM_BLOCK,
+                 user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK,
                  sizes: tuple[int, int] | None = None) -> DataFrame:
     """Per user, the ``k`` movies with the highest dot product, ranked 1..k.
 
     Ties go to the smaller movie id.  With ``positive_only`` only scores
     ``> 0`` are kept, so a user may get fewer than ``k`` rows or none.
-    ``approx`` ranks with single-precision products and rescores only the
-    picked movies exactly: faster, and a near-tie may swap one movie.
     ``sizes`` gives upper bounds on the user and movie counts for sizing the
     blocks; without it both sides are counted.
     """
@@ -237,7 +227,7 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int = 20,
         "id", "features",
         F.pmod(F.xxhash64("id"), F.lit(ni)).cast("int").alias("ib"),
         F.explode(F.sequence(F.lit(0), F.lit(nu - 1))).alias("ub"))
-    scorer = _block_scorer(k, positive_only, exact_order, approx)
+    scorer = _block_scorer(k, positive_only, exact_order)
     blocks = u.groupBy("ub", "ib").cogroup(i.groupBy("ub", "ib")).applyInPandas(
         scorer, TOP_K_SCHEMA)
     if ni == 1:

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from cinerank.operators import factors
 from cinerank.plans import factor_model, recommend
 from cinerank.plans.sql import reference_sql
 from tests.conftest import sf_dir
@@ -165,3 +166,31 @@ def test_blocks_meet_when_partitions_are_not_merged(spark, score):
         assert rows.count() == 5 * 2000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_users_grouped_by_direction_miss_no_movie(spark):
+    rng = np.random.default_rng(3)
+    def table(n, extra):
+        rows = [(i, [float(x) for x in v]) for i, v in enumerate(np.vstack([rng.normal(size=(n, 4)), extra]))]
+        return spark.createDataFrame(rows, "id int, features array<double>")
+
+    # A zero vector, and movies that are exactly alike.
+    users, movies = table(9000, np.zeros((1, 4))), table(3000, np.ones((30, 4)))
+    for positive_only in (True, False):
+        plain, directed = (
+            {tuple(row) for row in factors.top_k_by_dot(users, movies, 5, positive_only, directed_pairs=pairs).collect()}
+            for pairs in (1 << 62, 0))
+        assert directed == plain and len(plain) == 5 * (9000 if positive_only else 9001)
+    meeting = factors.meeting_blocks(users, movies, 5, directed_pairs=0, item_block=50)
+    assert not meeting.whole
+    cut = {tuple(row) for row in factors.top_k_by_dot(users, movies, 5, item_block=50, directed_pairs=0).collect()}
+    assert cut == {row for row in plain if row[3] > 0}
+
+
+def test_lists_of_many_directions_need_few_movies(spark):
+    users = spark.range(60_000).selectExpr("cast(id as int) id", "array(randn(1), randn(2), randn(3)) features")
+    movies = spark.range(20_000).selectExpr("cast(id as int) id", "array(randn(4), randn(5), randn(6)) features")
+    meeting = factors.meeting_blocks(users, movies, 20, directed_pairs=0)
+    assert meeting.whole and meeting.users.count() == 60_000
+    blocks = meeting.users.select("ub").distinct().count()
+    assert meeting.items.count() < 0.6 * blocks * 20_000

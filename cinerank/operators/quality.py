@@ -6,15 +6,20 @@ from pyspark.sql import types as T
 
 from cinerank.functions.text import trim_control
 
+# Rows of the rating log that one task groups.
+TASK_ROWS = 500_000
 
-def repeated_rating_pairs(rating_log: DataFrame) -> DataFrame:
+
+def repeated_rating_pairs(rating_log: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """User-movie pairs with two or more rows, splitting exact repeats from changed scores.
 
     Whole rows are deduplicated first (``groupBy`` treats nulls as equal), then
-    folded per pair, so ``n_exact`` = rows minus distinct whole rows.
+    folded per pair, so ``n_exact`` = rows minus distinct whole rows.  A task groups
+    about ``task_rows`` rows, however long the log is.
     """
+    tasks = max(rating_log.sparkSession.sparkContext.defaultParallelism, rating_log.count() // task_rows + 1)
     # dealt out by the pair once, both groupings need no further shuffle
-    whole = rating_log.repartition("uid", "mid").groupBy("uid", "mid", "score", "rated_at").agg(F.count(F.lit(1)).alias("n"))
+    whole = rating_log.repartition(tasks, "uid", "mid").groupBy("uid", "mid", "score", "rated_at").agg(F.count(F.lit(1)).alias("n"))
     pairs = whole.groupBy("uid", "mid").agg(
         F.sum("n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),

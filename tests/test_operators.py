@@ -99,3 +99,10 @@ def test_few_distinct_raters_are_estimated_within_two(spark):
     log = spark.range(20_000 * 95).selectExpr("id div 95 as mid", "xxhash64(id) as uid")
     worst = approx_distinct_raters(log).selectExpr("max(abs(raters_estimate - 95))").first()[0]
     assert worst <= 2
+
+
+def test_long_logs_are_grouped_in_more_tasks_not_larger_ones(spark):
+    log = spark.range(4000).selectExpr("id div 2 uid", "id % 2 * (id % 3) mid", "3.5D score", "'2001/1/1' rated_at")
+    few, many = (quality.repeated_rating_pairs(log, rows) for rows in (4000, 40))
+    assert many.rdd.getNumPartitions() == 101 > few.rdd.getNumPartitions()
+    assert sorted(many.collect()) == sorted(few.collect()) != []

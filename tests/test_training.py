@@ -108,3 +108,29 @@ def test_half_steps_read_the_lists_where_they_lie(planted):
     lists = plan[:plan.index("rating_lists_")].splitlines()[-3:]
     assert not any("Exchange" in line for line in lists), plan
     stored.drop()
+
+
+def test_replaced_factors_leave_the_disk(spark, planted, monkeypatch):
+    """More rounds leave no more files, and sending factors in turns changes no model."""
+    import glob
+
+    from cinerank.operators import als
+    from cinerank.workspace import shared_root
+    monkeypatch.setattr(als, "SMALL_RATINGS", 0)
+    monkeypatch.setattr(als, "BLOCK_RATINGS", 1000)
+    folders = shared_root(spark).removeprefix("file:") + "/als-step-*"
+
+    def left(rounds: int) -> tuple[int, dict]:
+        before = len(glob.glob(folders))
+        model = als.train_als(planted, rank=3, max_iter=rounds)
+        return len(glob.glob(folders)) - before, {r.id: r.features for r in model.movies.collect()}
+
+    once, _ = left(1)
+    twice, whole = left(2)
+    assert once == twice == 2
+    monkeypatch.setattr(als, "TURN_BYTES", 2000)
+    monkeypatch.setattr(als, "MOST_TURNS", 2)
+    _, in_turns = left(2)
+    assert set(in_turns) == set(whole)
+    for mid, features in whole.items():
+        np.testing.assert_allclose(in_turns[mid], features, rtol=1e-7, atol=1e-9)

@@ -134,3 +134,13 @@ def test_replaced_factors_leave_the_disk(spark, planted, monkeypatch):
     assert set(in_turns) == set(whole)
     for mid, features in whole.items():
         np.testing.assert_allclose(in_turns[mid], features, rtol=1e-7, atol=1e-9)
+
+
+def test_settings_tuned_in_turn_have_the_same_errors(planted, monkeypatch):
+    from cinerank.operators import als
+    train, test = evaluate.train_test(planted)
+    together = recommend.tune_als(train, test, ranks=(2, 3), reg_params=(1.0, 0.01), max_iter=2).collect()
+    monkeypatch.setattr(als, "GRID_BYTES", 1)
+    apart = recommend.tune_als(train, test, ranks=(2, 3), reg_params=(1.0, 0.01), max_iter=2).collect()
+    assert [r.is_best for r in apart] == [r.is_best for r in together]
+    assert [r.rmse for r in apart] == pytest.approx([r.rmse for r in together], rel=1e-9)

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinerank.operators import factors
 from cinerank.plans import factor_model, recommend
@@ -194,3 +195,19 @@ def test_lists_of_many_directions_need_few_movies(spark):
     assert meeting.whole and meeting.users.count() == 60_000
     blocks = meeting.users.select("ub").distinct().count()
     assert meeting.items.count() < 0.6 * blocks * 20_000
+
+
+def test_movies_of_one_file_are_compared_in_many_tasks(spark, monkeypatch):
+    users, movies = (spark.range(60_000).selectExpr("cast(id as int) id", f"array(randn({n}), randn({n + 1})) features")
+                     .coalesce(1) for n in (1, 3))
+    settle, files = factors.settle, {}
+
+    def settled(df, what):
+        out = settle(df, what)
+        # Every task that had rows left a file.
+        files[what] = out.select(F.input_file_name()).distinct().count()
+        return out
+
+    monkeypatch.setattr(factors, "settle", settled)
+    factors.meeting_blocks(users, movies, 20, directed_pairs=0)
+    assert files["directions"] > 4 and files["possible"] > 4

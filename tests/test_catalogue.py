@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -92,6 +93,22 @@ def test_long_lists_are_split_without_losing_pairs(spark, list_movies):
     assert got == {pair: n for pair, n in want.items() if n}
 
 
+def test_blocks_pass_on_only_the_best_neighbours(spark):
+    """Many movies with few raters, so that most scores are ties within and between blocks."""
+    rng = np.random.default_rng(4)
+    rated = {(int(u), int(m)) for u, m in zip(rng.integers(0, 25, 1500), rng.integers(0, 300, 1500))}
+    table = spark.createDataFrame([(u, m, 4.0) for u, m in rated], "uid int, mid int, score double")
+    raters = {m: {u for u, x in rated if x == m} for _, m in rated}
+    want = {}
+    for a in raters:
+        scores = {b: Fraction(len(raters[a] & raters[b]) ** 2, len(raters[b])) for b in raters if b != a}
+        best = sorted((b for b in scores if scores[b]), key=lambda b: (-scores[b], b))[:3]
+        want |= {(a, rank): b for rank, b in enumerate(best, 1)}
+    assert {(r.mid, r.rank): r.also_mid for r in corated.also_rated(table, 3, list_movies=100).collect()} == want
+    pairs = corated.common_raters(table, 100)
+    assert corated.common_raters(table, 100, k=3).count() < pairs.count() / 5
+
+
 def test_equal_fractions_are_ties(spark):
     """1 of 1 rater and 2 of 4 raters score the same next to a movie; the smaller id comes first."""
     rows = [(1, 10), (2, 10), (1, 30), (1, 20), (2, 20), (3, 20), (4, 20)]

@@ -79,6 +79,21 @@ def test_unseen_movies_of_the_wide_catalogue(spark):
     assert np.mean(recalls) >= 0.9
 
 
+@pytest.mark.parametrize("positive_only", [True, False])
+def test_exact_lists_without_scoring_every_pair(spark, positive_only):
+    """Users with nothing, little, much and everything left out; movies that are exactly alike."""
+    rng = np.random.default_rng(5)
+    users, movies = (spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)],
+                                           "id int, features array<double>")
+                     for vectors in (rng.normal(size=(400, 3)),
+                                     np.vstack([rng.normal(size=(570, 3)), np.ones((30, 3))])))
+    pairs = [(u, int(m)) for u in range(1, 400) for m in rng.permutation(600)[:600 if u == 7 else u % 90]]
+    left_out = spark.createDataFrame(pairs + pairs[:99] + [(5000, 1)], "uid int, mid int")
+    whole, parted = ({tuple(r) for r in indexed.indexed_top_k(users, movies, 5, left_out, 1.0, positive_only,
+                                                              directed_pairs=least).collect()} for least in (None, 0))
+    assert parted == whole and len({row[0] for row in whole}) == 399
+
+
 @pytest.mark.parametrize("list_movies", [3, 4096])
 def test_long_lists_are_split_without_losing_pairs(spark, list_movies):
     """Repeated rows count once; one rater has rated everything."""

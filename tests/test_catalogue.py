@@ -51,6 +51,30 @@ def test_left_out_movies_take_no_place(spark, recall):
     assert len([r for r in rows if r.uid == 2]) == 3 and not [r for r in rows if r.uid == 3]
 
 
+def test_large_catalogue_is_sent_out_once(spark, monkeypatch):
+    """Movies lie in one cell each and users go to few cells, yet lists hold nearly all the best free movies."""
+    monkeypatch.setattr(indexed, "ITEM_BLOCK", 1000)
+    monkeypatch.setattr(indexed, "_CELL_MOVIES", 80)
+    rng = np.random.default_rng(9)
+    tastes = rng.normal(size=(40, 12))
+    vectors = {n: tastes[rng.integers(0, 40, n)] + rng.normal(scale=0.3, size=(n, 12)) for n in (300, 4000)}
+    users, movies = (spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id int, features array<double>")
+                     for x in vectors.values())
+    scores = vectors[300] @ vectors[4000].T
+    out = [(u, int(m)) for u in range(0, 300, 2) for m in np.argsort(-scores[u])[:5 if u else 2500]]
+    left_out = spark.createDataFrame(out, "uid int, mid int")
+    sent = indexed._cell_blocks(users, movies, 10, left_out, 0.97, 300, 4000)
+    assert sent.items.count() == 4000 and sent.users.where("id > 0").count() < 300 * 50 / 4
+    for u, m in out:
+        scores[u, m] = -np.inf
+    found = {}
+    for r in indexed.indexed_top_k(users, movies, 10, left_out).collect():
+        assert r.score == pytest.approx(scores[r.uid, r.mid])
+        found.setdefault(r.uid, []).append(r.score)
+    least = np.maximum(np.sort(scores)[:, -10], 0)
+    assert np.mean([sum(s >= least[u] - 1e-9 for s in found[u]) / 10 for u in range(1, 300)]) >= 0.9
+
+
 def test_no_users_or_movies(spark):
     some = spark.createDataFrame([(1, [1.0])], "id int, features array<float>")
     assert indexed.indexed_top_k(some.limit(0), some).count() == 0

@@ -136,6 +136,22 @@ def test_replaced_factors_leave_the_disk(spark, planted, monkeypatch):
         np.testing.assert_allclose(in_turns[mid], features, rtol=1e-7, atol=1e-9)
 
 
+def test_old_factors_go_before_new_ones_are_written(planted, monkeypatch):
+    from cinerank.operators import als
+    from cinerank.workspace import StepTables
+    monkeypatch.setattr(als, "SMALL_RATINGS", 0)
+    write, held = StepTables.write, []
+
+    def counted(self, df, what):
+        held.append(len(self.written()))
+        return write(self, df, what)
+
+    monkeypatch.setattr(StepTables, "write", counted)
+    model = als.train_als(planted, rank=3, max_iter=2)
+    assert len(held) == 5 and max(held) == 1
+    assert model.users.count() == 120 and model.movies.count() == 60
+
+
 def test_settings_tuned_in_turn_have_the_same_errors(planted, monkeypatch):
     from cinerank.operators import als
     train, test = evaluate.train_test(planted)
